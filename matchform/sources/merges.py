@@ -1,0 +1,96 @@
+"""Merging loads into stored tables in which the latest version of each key wins.
+
+Loads may come in any order, overlap, or be repeated after a stop. Stored rows are narrowed to a
+load's keys before anything else is done with them, so a small load moves little data.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchform.sources.scratch import materialize
+from matchform.sources.tables import Table
+
+
+@dataclass(frozen=True)
+class Revision:
+    """What a load would change in a table, worked out but not yet committed.
+
+    Update the tables that derive from this one first and `commit` last. If the job stops in
+    between, the repeated load finds the same change again and repairs the derived tables.
+    """
+
+    table: Table
+    stored: DataFrame
+    incoming: DataFrame
+
+    @classmethod
+    def of(cls, table: Table, load: DataFrame, order: Sequence[str]) -> "Revision":
+        """Find the rows of `load` that come later in `order` than any other row of their key."""
+        version = F.struct(*order)
+        newest = load.groupBy(*table.key).agg(F.max_by(F.struct(*load.columns), version).alias("row"))
+        newest = materialize(newest.select("row.*"))
+        stored = table.read_or_empty(newest)
+        if not table.version():
+            return cls(table, stored, newest)
+
+        rivals = stored.join(newest, table.key, "left_semi").select(*table.key, version.alias("_held"))
+        wins = F.col("_held").isNull() | (version > F.col("_held"))
+        incoming = newest.join(rivals, table.key, "left").where(wins).select(*load.columns)
+        return cls(table, stored, materialize(incoming))
+
+    def displaced(self) -> DataFrame:
+        """The stored rows that give way."""
+        return self.stored.join(self.incoming, self.table.key, "left_semi")
+
+    def untouched(self) -> DataFrame:
+        """The stored rows that stay."""
+        return self.stored.join(self.incoming, self.table.key, "left_anti")
+
+    def both_versions(self) -> DataFrame:
+        """Every changing row as it was and as it will be."""
+        return self.incoming.unionByName(self.displaced())
+
+    def merged(self) -> DataFrame:
+        """The table as it will be."""
+        return self.incoming.unionByName(self.untouched())
+
+    def commit(self) -> None:
+        self.table.replace(self.incoming)
+
+
+class VersionedRows:
+    """Every distinct version of every key in `history`, and the latest of each in `current`.
+
+    `summaries` are aggregates over a key's versions that `current` carries, such as their number.
+    They are worked out afresh from the history, so a repeated load cannot count twice.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        order: Sequence[str],
+        summaries: dict[str, Column],
+    ):
+        self.history = Table(spark, f"{folder}/history", key=[*key, *order])
+        self.current = Table(spark, f"{folder}/current", key=key)
+        self._order = order
+        self._summaries = summaries
+
+    def merge(self, load: DataFrame) -> None:
+        key = self.current.key
+        is_first = not self.history.version()
+        load = load.distinct() if is_first else materialize(load.distinct())
+        versions = self.history.insert_missing(load).read()
+        if not is_first:
+            versions = versions.join(load, key, "left_semi")
+
+        latest = F.max_by(F.struct(*load.columns), F.struct(*self._order)).alias("row")
+        summaries = (value.alias(name) for name, value in self._summaries.items())
+        rows = versions.groupBy(*key).agg(latest, *summaries).select("row.*", *self._summaries)
+        stored = self.current.read_or_empty(rows).join(load, key, "left_semi")
+        self.current.replace(rows.exceptAll(stored.select(*rows.columns)))
