@@ -1,25 +1,29 @@
 """What stops a job when the data is not fit to go on."""
 
 
-class SchemaError(ValueError):
+class DataError(ValueError):
+    """The common base: the fault lies in the data, so a retry will not help."""
+
+
+class SchemaError(DataError):
     """A feed lacks a declared column, or rows do not fit the table they are merged into."""
 
 
-class RejectedFileError(ValueError):
+class RejectedFileError(DataError):
     """A results file is absent, lacks a required column or holds an unreadable date."""
 
 
-class UnmappedNamesError(ValueError):
+class UnmappedNamesError(DataError):
     """The results name teams that the alias table does not know."""
 
 
-class UnmatchedResultsError(ValueError):
+class UnmatchedResultsError(DataError):
     """Some results found no xG for one team or both."""
 
 
-class PairingError(ValueError):
+class PairingError(DataError):
     """The results feed and the xG feed disagree about who played whom."""
 
 
-class LeakageError(AssertionError):
+class LeakageError(DataError, AssertionError):
     """A pre-match feature would use a game that was not played before the match."""

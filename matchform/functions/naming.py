@@ -13,12 +13,9 @@ def team_slug(name: Column) -> Column:
     return F.translate(F.lower(name), " '", "_")
 
 
-def match_id(match_date: Column, home_team: Column, away_team: Column) -> Column:
+def match_id(match_date: Column, home_slug: Column, away_slug: Column) -> Column:
     """For example `2022-08-06_nottingham_forest_everton`; null if any part is."""
-    joint = F.lit("_")
-    return F.concat(
-        match_date.cast("string"), joint, team_slug(home_team), joint, team_slug(away_team)
-    )
+    return F.concat(match_date.cast("string"), F.lit("_"), home_slug, F.lit("_"), away_slug)
 
 
 def season_code(season: Column) -> Column:

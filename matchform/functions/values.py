@@ -48,7 +48,7 @@ def finite(value: Column) -> Column:
 
 def non_negative(value: Column) -> Column:
     """A count or an amount, or null where the feed marks it unknown with -1 or NaN."""
-    return F.when((value >= 0) & is_finite(value), value)
+    return F.when((value >= 0) & (value < math.inf), value)
 
 
 def difference(left: Column, right: Column) -> Column:

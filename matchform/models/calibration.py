@@ -36,10 +36,9 @@ def raw_forecasts(matches: DataFrame, features: Sequence[str]) -> RawForecasts:
         )
     )
     inputs = F.struct(*features)
-    stretches = train.groupBy("is_late").agg(
-        F.count_distinct("result").alias("n_results"), (F.min(inputs) < F.max(inputs)).alias("varies")
-    )
-    is_enough = stretches.where((F.col("n_results") == len(OUTCOMES)) & F.col("varies")).count() == 2
+    is_varied = (F.count_distinct("result") == len(OUTCOMES)) & (F.min(inputs) < F.max(inputs))
+    stretches = train.groupBy("is_late").agg(is_varied.alias("is_varied"))
+    is_enough = stretches.where("is_varied").count() == 2
     model = OutcomeModel.fit(train.where(~F.col("is_late") & F.lit(is_enough)), features)
 
     def forecasts(rows: DataFrame) -> DataFrame:
@@ -82,10 +81,12 @@ def isotonic_scaling(forecasts: RawForecasts) -> DataFrame:
 
     def mapped(outcome: str) -> DataFrame:
         is_own = F.col("outcome") == outcome
-        points = forecasts.calibration.where(is_own).groupBy("raw_p").agg(
-            F.avg(F.col("happened").cast("double")).alias("label"), F.count("*").alias("weight")
+        points = (
+            forecasts.calibration.where(is_own)
+            .groupBy("raw_p")
+            .agg(F.avg(F.col("happened").cast("double")).alias("label"), F.count("*").alias("n"))
         )
-        steps = IsotonicRegression(featuresCol="raw_p", weightCol="weight", predictionCol="mapped_p")
+        steps = IsotonicRegression(featuresCol="raw_p", weightCol="n", predictionCol="mapped_p")
         return steps.fit(points).transform(forecasts.test.where(is_own))
 
     spark = forecasts.test.sparkSession
@@ -94,6 +95,6 @@ def isotonic_scaling(forecasts: RawForecasts) -> DataFrame:
 
 
 def _rescaled(mapped: DataFrame) -> DataFrame:
-    """Add `calibrated_p`: a match's three values scaled to sum to 1, or a third each if all are 0."""
+    """Add `calibrated_p`: a match's values scaled to sum to 1, or a third each if all are 0."""
     share = F.try_divide("mapped_p", F.sum("mapped_p").over(Window.partitionBy("match_id")))
     return mapped.withColumn("calibrated_p", F.coalesce(share, F.lit(1 / len(OUTCOMES))))

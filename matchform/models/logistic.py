@@ -1,5 +1,6 @@
 """Three-class logistic regression with an L2 penalty, fitted by MLlib."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,7 +24,10 @@ from matchform.sources.folders import CommitLog
 DEFAULT_PENALTY = 1.0
 
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-13
+TOLERANCE = 1e-10
+
+ROWS_PER_PARTITION = 500_000
+MIN_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -103,6 +107,11 @@ def usable(matches: DataFrame, features: Sequence[str]) -> DataFrame:
     return matches.where(has_result()).dropna(subset=list(features))
 
 
+def training_partitions(n_rows: int) -> int:
+    """How many partitions to train on. Every one of them reports back in every step of a fit."""
+    return max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
+
+
 def estimator(penalty: float, total_weight: float, standardize: bool = False) -> LogisticRegression:
     """MLlib's estimator for a penalty on the summed loss; its own penalty applies to the mean."""
     return LogisticRegression(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from matchform.functions.forecasts import for_result, has_result
 from matchform.operators.pools import find_pools
 from matchform.operators.sides import SIDES, join_sides, per_side
+from matchform.session import spread
 from matchform.sources.scratch import materialize
 
 INITIAL_RATING = 1500.0
@@ -90,7 +91,7 @@ def _after(rated: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def _replay_pools(pooled: DataFrame) -> DataFrame:
-    return pooled.groupBy("pool").applyInPandas(_replay, pooled.schema).drop("pool")
+    return spread(pooled, "pool").groupBy("pool").applyInPandas(_replay, pooled.schema).drop("pool")
 
 
 def _replay(pool: pd.DataFrame) -> pd.DataFrame:

@@ -91,8 +91,9 @@ def naive_baselines(matches: DataFrame) -> DataFrame:
 def reliability(matches: DataFrame, forecast: Forecast, group: Sequence[str] = ()) -> DataFrame:
     """Per outcome and tenth of probability, the mean forecast and how often it came true."""
     forecasts = matches.select(*group, "result", per_outcome(p=forecast))
-    bin_no = F.least(F.floor(RELIABILITY_BINS * F.col("p") + TOLERANCE), F.lit(RELIABILITY_BINS - 1))
-    bins = forecasts.groupBy(*group, "outcome", bin_no.cast("int").alias("bin_no")).agg(
+    tenth = F.floor(RELIABILITY_BINS * F.col("p") + TOLERANCE).cast("int")
+    bin_no = F.least(tenth, F.lit(RELIABILITY_BINS - 1)).alias("bin_no")
+    bins = forecasts.groupBy(*group, "outcome", bin_no).agg(
         F.count("*").alias("n_forecasts"),
         F.avg("p").alias("mean_p"),
         F.count_if(F.col("outcome") == F.col("result")).alias("n_happened"),

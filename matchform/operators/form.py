@@ -27,26 +27,28 @@ def xg_margin() -> Column:
     return F.col("xg_for") - F.col("xg_against")
 
 
-def form_lookback(window: int, counted: Column | None = None, **more: Column) -> Lookback:
-    """Form as `xg_diff_roll`, with the evidence that the leakage guard asks for."""
-    measures = {"xg_diff_roll": F.avg(xg_margin()), "last_prior_date": F.max("match_date")}
-    return Lookback(window, measures | more, counted=counted)
-
-
-def days_with_form(team_xg: DataFrame, *lookbacks: Lookback, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per team and match day with that day's xG and the lookbacks before it.
+def days_with_form(
+    team_xg: DataFrame,
+    window: int = DEFAULT_WINDOW,
+    scope: Sequence[str] = (),
+    counted: Column | None = None,
+    **more: Column,
+) -> DataFrame:
+    """One row per team and match day with that day's xG, and the form before it as `xg_diff_roll`.
 
-    It can stand in for `reconcile.team_days`, so one join per side fetches both xG and form.
+    It can stand in for `reconcile.team_days`, so that one join per side fetches both xG and form.
+    `more` names further aggregates over the same games.
     """
-    games = team_xg.select(*scope, "team", "match_date", "game_id", "xg_for", "xg_against")
-    return before_each_day(games, [*scope, "team"], *lookbacks)
+    measures = {"xg_diff_roll": F.avg(xg_margin()), "last_prior_date": F.max("match_date"), **more}
+    days = _days_with(team_xg, [Lookback(window, measures, counted=counted)], scope)
+    return guarded(days, F.col("xg_diff_roll"))
 
 
 def team_form(
     team_xg: DataFrame, window: int = DEFAULT_WINDOW, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Each team's form before every day on which it played. One earlier game is enough."""
-    days = days_with_form(team_xg, form_lookback(window), scope=scope)
+    days = days_with_form(team_xg, window, scope)
     return days.select(*scope, "team", "match_date", "n_prior", "xg_diff_roll")
 
 
@@ -54,8 +56,7 @@ def link_form(
     results: DataFrame, team_xg: DataFrame, window: int = DEFAULT_WINDOW, scope: Sequence[str] = ()
 ) -> DataFrame:
     """`reconcile.link_xg` with both teams' form attached as well."""
-    days = days_with_form(team_xg, form_lookback(window), scope=scope)
-    return reconcile.link_xg(results, days, scope)
+    return reconcile.link_xg(results, days_with_form(team_xg, window, scope), scope)
 
 
 def match_features(linked: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
@@ -63,11 +64,12 @@ def match_features(linked: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame
     return reconcile.joined(linked).select(*reconcile.MATCH_COLUMNS, _form_gap(window))
 
 
-def with_form_gap(matches: DataFrame, team_xg: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+def with_form_gap(
+    matches: DataFrame, team_xg: DataFrame, window: int = DEFAULT_WINDOW
+) -> DataFrame:
     """Append home form minus away form to any frame of played matches, keeping its columns."""
-    days = days_with_form(team_xg, form_lookback(window))
-    form = days.select("team", "match_date", "xg_diff_roll", "last_prior_date")
-    return join_sides(matches, form).select(*matches.columns, _form_gap(window))
+    with_form = join_sides(matches, team_form(team_xg, window))
+    return with_form.select(*matches.columns, _form_gap(window))
 
 
 def window_sweep(
@@ -78,12 +80,14 @@ def window_sweep(
         Lookback(window, {feature_name(window): F.avg(xg_margin())}, size=f"n_prior_{window}")
         for window in windows
     ]
-    linked = reconcile.link_xg(results, days_with_form(team_xg, *lookbacks))
+    linked = reconcile.link_xg(results, _days_with(team_xg, lookbacks))
     gaps = (home_minus_away(name).alias(name) for name in map(feature_name, windows))
     return reconcile.joined(linked).select("match_id", *gaps)
 
 
-def fixture_form(fixtures: DataFrame, team_xg: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+def fixture_form(
+    fixtures: DataFrame, team_xg: DataFrame, window: int = DEFAULT_WINDOW
+) -> DataFrame:
     """Both teams' form as of the date of fixtures that have not been played.
 
     The fixtures join the teams' histories as rows that read the window but take no place in it.
@@ -92,9 +96,8 @@ def fixture_form(fixtures: DataFrame, team_xg: DataFrame, window: int = DEFAULT_
         "game_id", "match_date", per_side(lambda side, _: {"team": F.col(f"{side}_team")})
     )
     history = team_xg.unionByName(asking, allowMissingColumns=True)
-    days = days_with_form(history, form_lookback(window, counted=F.col("xg_for").isNotNull()))
-    form = days.select("team", "match_date", "xg_diff_roll", "last_prior_date")
-    return join_sides(fixtures, form).select(
+    days = days_with_form(history, window, counted=F.col("xg_for").isNotNull())
+    return join_sides(fixtures, days).select(
         *fixtures.columns,
         F.col("home_xg_diff_roll").alias("home_form"),
         F.col("away_xg_diff_roll").alias("away_form"),
@@ -112,5 +115,12 @@ def current_form(team_xg: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     return team_xg.groupBy("team").agg(F.count("*").alias("n_games")).join(form, "team")
 
 
+def _days_with(
+    team_xg: DataFrame, lookbacks: Sequence[Lookback], scope: Sequence[str] = ()
+) -> DataFrame:
+    games = team_xg.select(*scope, "team", *GAME_ORDER, "xg_for", "xg_against")
+    return before_each_day(games, [*scope, "team"], *lookbacks)
+
+
 def _form_gap(window: int) -> Column:
-    return guarded(home_minus_away("xg_diff_roll")).alias(feature_name(window))
+    return home_minus_away("xg_diff_roll").alias(feature_name(window))

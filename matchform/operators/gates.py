@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchform.errors import LeakageError, PairingError, UnmappedNamesError, UnmatchedResultsError
 from matchform.operators import reconcile
 from matchform.operators.form import DEFAULT_WINDOW, team_form, xg_margin
-from matchform.operators.keyed import first_rows
+from matchform.operators.keyed import earliest_per_key, first_rows
 from matchform.operators.ordering import with_position, with_preceding
 from matchform.operators.trailing import GAME_ORDER, require_window
 from matchform.sources.schemas import SEASON
@@ -113,9 +113,7 @@ def games_without_history(team_xg: DataFrame) -> DataFrame:
     That happens when the game is the first row of neither team.
     """
     rows = materialize(team_xg.select("game_id", "team", "match_date", "opponent"))
-    debuts = materialize(
-        rows.groupBy("team").agg(F.min(F.struct(*GAME_ORDER)).alias("game")).select("team", "game.*")
-    )
+    debuts = materialize(earliest_per_key(rows.drop("opponent"), ["team"], GAME_ORDER))
     on_first_day = rows.join(debuts, ["team", "match_date"], "left_semi")
     preceded = with_position(on_first_day, ["game_id"], ["team"]).where(F.col("position") > 1)
     opponent_debuts = debuts.withColumnRenamed("team", "opponent")

@@ -1,10 +1,10 @@
 """Views of what each team had played, for tracing a feature back to its games."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.operators import reconcile
-from matchform.operators.form import DEFAULT_WINDOW, days_with_form, form_lookback, xg_margin
+from matchform.operators.form import DEFAULT_WINDOW, days_with_form, xg_margin
 from matchform.operators.ordering import with_preceding
 from matchform.operators.sides import per_side
 from matchform.operators.trailing import GAME_ORDER
@@ -30,7 +30,7 @@ def contributing_games(
 ) -> DataFrame:
     """The games behind each side's form in every match that has a form gap; `recency` 1 is last."""
     game = F.struct(F.col("match_date").alias("game_date"), "game_id", xg_margin().alias("margin"))
-    days = days_with_form(team_xg, form_lookback(window, games=F.collect_list(game)))
+    days = days_with_form(team_xg, window, games=F.collect_list(game))
     sides = _featured_sides(reconcile.link_xg(results, days), "n_prior", "games")
     listed = sides.select("*", F.posexplode(F.sort_array("games", asc=False)).alias("age", "game"))
     return listed.select(
@@ -88,10 +88,9 @@ def _featured_sides(linked: DataFrame, n_games: str, *others: str) -> DataFrame:
     featured = reconcile.joined(linked).where(
         (F.col(f"home_{n_games}") > 0) & (F.col(f"away_{n_games}") > 0)
     )
-    names = ("team", n_games, *others)
-    return featured.select(
-        "match_id",
-        per_side(
-            lambda side, _: {"side": F.lit(side)} | {name: F.col(f"{side}_{name}") for name in names}
-        ),
-    )
+
+    def view(side: str, _other: str) -> dict[str, Column]:
+        own = {name: F.col(f"{side}_{name}") for name in ("team", n_games, *others)}
+        return {"side": F.lit(side), **own}
+
+    return featured.select("match_id", per_side(view))

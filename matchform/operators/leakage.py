@@ -1,7 +1,7 @@
 """The rule that a match's features use only earlier games, enforced inside the plan.
 
-The check is part of the feature's own expression. It costs no extra pass over the data, and no
-consumer can get a value that has not passed it.
+The check is a filter that passes a row or fails the job. It costs no extra pass over the data, and
+unlike an assertion in a column it cannot be pruned away.
 """
 
 import re
@@ -10,34 +10,32 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.errors import LeakageError
-from matchform.operators.sides import SIDES
 
 _MESSAGE = re.compile(r"Leakage: [^\n]*? match on [\d-]+")
 
 
-def guarded(feature: Column) -> Column:
-    """The feature, failing the job where it rests on no earlier game or on one that is too late.
+def guarded(team_days: DataFrame, form: Column) -> DataFrame:
+    """The rows as they are, unless one's `form` rests on no earlier game or on too late a game.
 
-    Needs `home_last_prior_date` and `away_last_prior_date`, the latest day that went into each
-    side's value, taken over the same rows as the value itself.
+    Each row has a `team`, the `match_date` it is for, and as evidence the `last_prior_date`: the
+    latest day among the very rows that its form was computed from.
     """
-    checked = F.when(feature.isNull(), None)
-    for side in SIDES:
-        latest = F.col(f"{side}_last_prior_date")
-        checked = checked.when(latest.isNull(), _fail(side, "has form but no game before its"))
-        checked = checked.when(
-            latest >= F.col("match_date"), _fail(side, "has form from a game not before its")
-        )
-    return checked.otherwise(feature)
+    latest = F.col("last_prior_date")
+    is_sound = (
+        F.when(latest >= F.col("match_date"), _fail("has form from a game not before its"))
+        .when(latest.isNull() & form.isNotNull(), _fail("has form but no game before its"))
+        .otherwise(True)
+    )
+    return team_days.where(is_sound).drop("last_prior_date")
 
 
 @contextmanager
 def raising_leakage_errors() -> Iterator[None]:
-    """Turn the task failure that a `guarded` feature causes into a `LeakageError`."""
+    """Turn the task failure that a `guarded` row causes into a `LeakageError`."""
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
@@ -46,12 +44,6 @@ def raising_leakage_errors() -> Iterator[None]:
         raise
 
 
-def _fail(side: str, problem: str) -> Column:
-    return F.raise_error(
-        F.concat(
-            F.lit("Leakage: "),
-            F.col(f"{side}_team"),
-            F.lit(f" {problem} match on "),
-            F.col("match_date").cast("string"),
-        )
-    )
+def _fail(problem: str) -> Column:
+    day = F.col("match_date").cast("string")
+    return F.raise_error(F.format_string(f"Leakage: %s {problem} match on %s", "team", day))

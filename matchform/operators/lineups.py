@@ -34,11 +34,12 @@ def squad_depth(player_form: DataFrame) -> DataFrame:
 def lineup_strength(player_form: DataFrame) -> DataFrame:
     """Per team and day, the starters' mean form in each statistic and their lead over the bench."""
     starter = F.col("is_starter")
-    return player_form.groupBy("team", "match_date").agg(
+    days = player_form.groupBy("team", "match_date").agg(
         *(_mean_form(short, starter).alias(f"lineup_{short}") for short in STATISTICS.values()),
         difference(_mean_form("xg", starter), _mean_form("xg", ~starter)).alias("lineup_depth"),
         F.max("last_prior_date").alias("last_prior_date"),
     )
+    return guarded(days, F.coalesce(*(f"lineup_{quality}" for quality in _QUALITIES)))
 
 
 def lineup_features(features: DataFrame, strength: DataFrame, team_feature: str) -> DataFrame:
@@ -47,7 +48,7 @@ def lineup_features(features: DataFrame, strength: DataFrame, team_feature: str)
     A match is complete when it has a valid result, the team feature and every edge.
     """
     edges = {
-        name: guarded(difference(F.col(f"home_lineup_{quality}"), F.col(f"away_lineup_{quality}")))
+        name: difference(F.col(f"home_lineup_{quality}"), F.col(f"away_lineup_{quality}"))
         for name, quality in zip(PLAYER_FEATURES, _QUALITIES)
     }
     known = (F.col(name).isNotNull() for name in (team_feature, *PLAYER_FEATURES))
@@ -59,7 +60,7 @@ def lineup_features(features: DataFrame, strength: DataFrame, team_feature: str)
     return with_holdout(rows)
 
 
-def starter_signs(matches: DataFrame, appearances: DataFrame) -> DataFrame:
+def starter_signs(matches: DataFrame, starts: DataFrame) -> DataFrame:
     """One row per match and starter, with `sign` 1 for the home team and -1 for the away team.
 
     A player listed for both teams cancels out and has no row.
@@ -74,7 +75,6 @@ def starter_signs(matches: DataFrame, appearances: DataFrame) -> DataFrame:
             }
         ),
     )
-    starts = appearances.where("is_starter").select("team", "match_date", "player_id")
     return (
         sides.join(starts, ["team", "match_date"])
         .groupBy("match_id", "player_id")

@@ -1,4 +1,10 @@
-"""Player statistics: validating the feed, and form from the games before each match."""
+"""Player statistics: validating the feed, and form from the games before each match.
+
+This is the largest feed. The operators take it raw, so that choosing each row's latest fetch can
+share a shuffle with the work that follows.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +13,10 @@ from matchform.functions.values import FLOAT_NOISE, non_negative
 from matchform.operators.form import DEFAULT_WINDOW
 from matchform.operators.keyed import latest_per_key
 from matchform.operators.ordering import with_tolerant_rank
-from matchform.operators.trailing import Lookback, with_lookbacks
+from matchform.operators.partitioning import per_key
+from matchform.operators.trailing import Lookback, with_lookbacks, with_lookbacks_in_place
 from matchform.sources.schemas import SEASON
+from matchform.sources.scratch import materialize
 
 # Column of the feed -> its short name in derived columns such as `form_passes`.
 STATISTICS = {
@@ -39,7 +47,17 @@ def valid_appearances(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).withColumns(cleaned).drop("fetched_at", "reason")
 
 
-def minutes_weighted_stats(appearances: DataFrame) -> DataFrame:
+def current_appearances(feed: DataFrame) -> DataFrame:
+    """One valid row per player and game."""
+    return valid_appearances(checked_appearances(feed))
+
+
+def starts(feed: DataFrame) -> DataFrame:
+    """Who started for which team on which day."""
+    return current_appearances(feed).where("is_starter").select("team", "match_date", "player_id")
+
+
+def minutes_weighted_stats(feed: DataFrame) -> DataFrame:
     """One row per game and team: the players' statistics averaged by their minutes."""
     minutes = F.col("minutes_played")
     weighted = (
@@ -48,7 +66,9 @@ def minutes_weighted_stats(appearances: DataFrame) -> DataFrame:
         )
         for name, short in STATISTICS.items()
     )
-    return appearances.groupBy("game_id", "team").agg(
+    return _aggregate(
+        feed,
+        ["game_id", "team"],
         F.min("match_date").alias("match_date"),
         F.count_if(_played()).alias("n_played"),
         F.sum(minutes).alias("total_minutes"),
@@ -64,20 +84,19 @@ def team_stat_form(weighted_stats: DataFrame, window: int = DEFAULT_WINDOW) -> D
     )
 
 
-def player_form(appearances: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+def player_form(feed: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """For every listed player, the mean statistics over the latest games actually played.
 
     Form follows a player from club to club. `last_prior_date` is the latest day that went into it.
     """
     measures = {f"form_{short}": F.avg(name) for name, short in STATISTICS.items()}
     measures["last_prior_date"] = F.max("match_date")
-    lookback = Lookback(window, measures, counted=_played())
-    return with_lookbacks(appearances, ["player_id"], lookback).select(
+    return _with_player_lookbacks(feed, Lookback(window, measures, counted=_played())).select(
         "game_id", "player_id", "match_date", "team", "is_starter", "n_prior", *measures
     )
 
 
-def venue_splits(appearances: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+def venue_splits(feed: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Each player's xG form at home and away before every game, and the one that applies to it."""
     at_home = F.col("is_home")
     lookbacks = [
@@ -85,7 +104,7 @@ def venue_splits(appearances: DataFrame, window: int = DEFAULT_WINDOW) -> DataFr
         for venue, is_there in (("home", at_home), ("away", ~at_home))
     ]
     here = F.when(at_home, F.col("home_form_xg")).otherwise(F.col("away_form_xg"))
-    return with_lookbacks(appearances, ["player_id"], *lookbacks).select(
+    return _with_player_lookbacks(feed, *lookbacks).select(
         "game_id",
         "player_id",
         "is_home",
@@ -97,43 +116,39 @@ def venue_splits(appearances: DataFrame, window: int = DEFAULT_WINDOW) -> DataFr
     )
 
 
-def season_rates(appearances: DataFrame) -> DataFrame:
+def season_rates(feed: DataFrame) -> DataFrame:
     """Each player's output per 90 minutes in a league-season, ranked there by xG."""
     per_90 = (
         F.try_divide(90.0 * F.sum(name), _minutes_with(name)).alias(f"{short}_per90")
         for name, short in STATISTICS.items()
     )
-    rates = (
-        appearances.where(_played())
-        .groupBy(*SEASON, "player_id")
-        .agg(F.count("*").alias("n_games"), F.sum("minutes_played").alias("total_minutes"), *per_90)
-    )
+    totals = (F.count("*").alias("n_games"), F.sum("minutes_played").alias("total_minutes"))
+    rates = _aggregate(feed, ["player_id", *SEASON], *totals, *per_90, among=_played())
+    rates = materialize(rates.select(*SEASON, *rates.drop(*SEASON).columns))
     ranked = with_tolerant_rank(rates, "xg_per90", FLOAT_NOISE, "player_id", SEASON)
     return ranked.withColumnRenamed("rank", "xg_rank")
 
 
-def teammate_correlations(appearances: DataFrame) -> DataFrame:
+def teammate_correlations(feed: DataFrame) -> DataFrame:
     """Per league and statistic, the correlation over all ordered pairs of starters on one side.
 
     No pair is ever formed. A side of n players with mean m and sum of squared deviations s has
     n(n-1) pairs. Around the overall mean M they add n(n-1)(m-M)² to both the covariance and the
     variance, and a further -s to the first and (n-1)s to the second.
     """
-    starters = appearances.where("is_starter").select(
-        "league", "game_id", "team", *(F.col(name).cast("double") for name in STATISTICS)
-    )
     moments = [
         F.struct(
             F.lit(name).alias("statistic"),
             F.count(name).alias("n"),
             F.avg(name).alias("mean"),
             (F.var_pop(name) * F.count(name)).alias("squares"),
-            F.min(name).alias("low"),
-            F.max(name).alias("high"),
+            F.min(name).cast("double").alias("low"),
+            F.max(name).cast("double").alias("high"),
         )
         for name in STATISTICS
     ]
-    sides = starters.groupBy("league", "game_id", "team").agg(F.array(*moments).alias("moments"))
+    side = ["game_id", "team", "league"]
+    sides = _aggregate(feed, side, F.array(*moments).alias("moments"), among=F.col("is_starter"))
 
     n, mean, squares = F.col("n"), F.col("mean"), F.col("squares")
     pairs = n * (n - 1)
@@ -172,6 +187,28 @@ def approximate_coverage(feed: DataFrame) -> DataFrame:
     return both.select("is_total", "league", "n_rows", *estimates)
 
 
+def _aggregate(
+    feed: DataFrame, group: Sequence[str], *totals: Column, among: Column | None = None
+) -> DataFrame:
+    """Validate the feed and aggregate its rows, both in one shuffle on the group's first column."""
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        rows = current_appearances(rows)
+        return (rows if among is None else rows.where(among)).groupBy(*group).agg(*totals)
+
+    return per_key(feed, group[:1], aggregate)
+
+
+def _with_player_lookbacks(feed: DataFrame, *lookbacks: Lookback) -> DataFrame:
+    player = ["player_id"]
+    return per_key(
+        feed.drop(*SEASON, "player_role"),
+        player,
+        lambda rows: with_lookbacks_in_place(current_appearances(rows), player, *lookbacks),
+        for_hot_keys=lambda rows: with_lookbacks(current_appearances(rows), player, *lookbacks),
+    )
+
+
 def _played() -> Column:
     return F.col("minutes_played") > 0
 

@@ -8,48 +8,55 @@ logarithmically many steps, and a league in which all teams meet collapses in on
 
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.operators.sides import join_sides, per_side
+from matchform.operators.sides import join_sides
 from matchform.sources.scratch import materialize
 
+# Once contraction has left no more links than this, one task finishes them off.
+MAX_LINKS_PER_TASK = 100_000
 
-def find_pools(games: DataFrame) -> DataFrame:
-    """Each `team` that is a `home_team` or `away_team` of the games, with a label for its `pool`."""
-    links = _distinct_links(games, "home_team", "away_team")
+_ENDS = ("home_team", "away_team")
+
+
+def find_pools(games: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
+    """Each `team` that is a `home_team` or `away_team` of a game, with a label for its `pool`."""
+    links = _distinct_links(games, *_ENDS)
     steps = []
     for step in count():
-        leaders = materialize(_choose_leaders(links, seed=step))
-        steps.append(leaders)
-        links = _distinct_links(join_sides(links, leaders, on=()), "home_pool", "away_pool")
-        if links.isEmpty():
+        steps.append(materialize(_choose_leaders(links, seed=step)))
+        links = _distinct_links(join_sides(links, steps[-1], on=()), "home_pool", "away_pool")
+        n_links = links.count()
+        if n_links <= max_links_per_task:
             break
+    if n_links:
+        steps.append(links.groupBy().applyInArrow(_merge_links, "team string, pool string"))
 
     # Going backwards joins the small late steps first, and the table of all teams only once.
     pools = steps.pop()
     for leaders in reversed(steps):
-        later = pools.select(F.col("team").alias("pool"), F.col("pool").alias("final"))
-        pools = leaders.join(later, "pool", "left").select(
-            "team", F.coalesce("final", "pool").alias("pool")
-        )
-    return materialize(pools) if steps else pools
+        joined = leaders.join(pools.toDF("pool", "final_pool"), "pool", "left")
+        pools = materialize(joined.select("team", F.coalesce("final_pool", "pool").alias("pool")))
+    return pools
 
 
 def team_pools(team_xg: DataFrame) -> DataFrame:
-    """Each team's pool, named after its first team, with its numbers of teams, games and leagues."""
+    """Each team's pool, named after its first team, with its teams, games and leagues counted."""
     meetings = materialize(
-        team_xg.groupBy(
-            F.col("team").alias("home_team"), F.col("opponent").alias("away_team"), "league"
-        ).agg(F.count_if("is_home").alias("n_games"))
+        team_xg.where("is_home")
+        .groupBy(F.col("team").alias("home_team"), F.col("opponent").alias("away_team"), "league")
+        .agg(F.count("*").alias("n_games"))
     )
     pools = find_pools(meetings)
+    hosted = meetings.join(pools, F.col("home_team") == F.col("team"))
     sizes = (
-        meetings.join(pools, F.col("home_team") == F.col("team"))
+        pools.unionByName(hosted.select("pool", "league", "n_games"), allowMissingColumns=True)
         .groupBy("pool")
         .agg(
             F.min("team").alias("pool_name"),
-            F.count_distinct("team").alias("n_teams"),
+            F.count("team").alias("n_teams"),
             F.sum("n_games").alias("n_games"),
             F.count_distinct("league").alias("n_leagues"),
         )
@@ -58,18 +65,31 @@ def team_pools(team_xg: DataFrame) -> DataFrame:
 
 
 def _distinct_links(rows: DataFrame, one: str, other: str) -> DataFrame:
-    links = rows.where(F.col(one) != F.col(other)).select(
-        F.least(one, other).alias("home_team"), F.greatest(one, other).alias("away_team")
+    links = rows.where(F.col(one) != F.col(other))
+    return materialize(
+        links.select(F.least(one, other), F.greatest(one, other)).toDF(*_ENDS).distinct()
     )
-    return materialize(links.distinct())
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    home, away = (
-        F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("name"))
-        for column in ("home_team", "away_team")
-    )
-    offers = links.select(
-        F.least(home, away).alias("offer"), per_side(lambda side, _: {"team": F.col(f"{side}_team")})
+    ranks = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
+        for end in _ENDS
     )
+    offers = links.select(F.least(*ranks).alias("offer"), F.explode(F.array(*_ENDS)).alias("team"))
     return offers.groupBy("team").agg(F.min("offer")["name"].alias("pool"))
+
+
+def _merge_links(links: pa.Table) -> pa.Table:
+    """Union-find over a bounded number of links."""
+    leaders: dict[str, str] = {}
+
+    def find(team: str) -> str:
+        while (leader := leaders.setdefault(team, team)) != team:
+            leaders[team] = leaders[leader]
+            team = leader
+        return team
+
+    for one, other in zip(*(links[end].to_pylist() for end in _ENDS)):
+        leaders[find(one)] = find(other)
+    return pa.table({"team": list(leaders), "pool": [find(team) for team in leaders]})

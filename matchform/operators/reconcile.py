@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.forecasts import PRICES
-from matchform.functions.naming import match_id
+from matchform.functions.naming import match_id, team_slug
 from matchform.operators.keyed import latest_per_key
 from matchform.operators.results import DELIVERY_ORDER, delivery_fault
 from matchform.operators.sides import SIDES, join_sides
@@ -35,13 +35,13 @@ def with_canonical_names(results: DataFrame, aliases: DataFrame) -> DataFrame:
     An unknown name becomes null, and so does the id. The feed's own spellings stay available as
     `home_feed_name` and `away_feed_name`.
     """
+    known = aliases.select("feed_name", "canonical_name", team_slug(F.col("canonical_name")))
     for side in SIDES:
         team, spelling = f"{side}_team", f"{side}_feed_name"
-        lookup = aliases.withColumnsRenamed({"feed_name": spelling, "canonical_name": team})
+        lookup = known.toDF(spelling, team, f"{side}_slug")
         results = results.withColumnRenamed(team, spelling).join(lookup, spelling, "left")
-    return results.withColumn(
-        "match_id", match_id(F.col("match_date"), F.col("home_team"), F.col("away_team"))
-    )
+    identifier = match_id(F.col("match_date"), F.col("home_slug"), F.col("away_slug"))
+    return results.withColumn("match_id", identifier).drop("home_slug", "away_slug")
 
 
 def names_are_known() -> Column:

@@ -80,7 +80,7 @@ def feature_drift(features: DataFrame, feature: str) -> DataFrame:
             F.max(feature).alias("max_value"),
         )
     )
-    quantiles = (F.col("quantiles")[index].alias(name) for index, name in enumerate(DRIFT_QUANTILES))
+    quantiles = (F.get("quantiles", at).alias(name) for at, name in enumerate(DRIFT_QUANTILES))
     return seasons.select("season", "n_values", "min_value", *quantiles, "max_value")
 
 

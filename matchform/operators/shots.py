@@ -5,15 +5,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchform.operators.partitioning import per_key
+from matchform.operators.players import current_appearances
 from matchform.sources.scratch import materialize
 
 PERIOD_MINUTES = 15
 LAST_PERIOD = 6
 MAX_XG_SPREAD = 0.25 + 1e-9
 
+_GAME = ("game_id",)
 _SIDE = ("game_id", "team")
-# Running totals are subtracted from each other. In decimals that is exact, so they never fall.
-_EXACT = "decimal(36, 24)"
+
+# The xG against a team is the game's total minus its own. Doubles on this grid add and subtract
+# exactly, so that difference never falls, and is zero until another team has shot.
+_GRID = 2.0**-44
 
 
 def valid_shots(feed: DataFrame) -> DataFrame:
@@ -26,35 +31,27 @@ def valid_shots(feed: DataFrame) -> DataFrame:
     return shots.dropDuplicates(["shot_id"]) if feed.isStreaming else shots.distinct()
 
 
-def xg_timeline(shots: DataFrame) -> DataFrame:
+def xg_timeline(feed: DataFrame) -> DataFrame:
     """Per game, team and minute with a shot: the xG so far for and against, and the goals."""
-    minute = ["game_id", "match_minute"]
-    minutes = materialize(
-        _timed(shots)
-        .groupBy(*_SIDE, "match_minute")
-        .agg(
-            F.count("*").alias("n_shots"),
-            F.sum("xg").alias("minute_xg"),
-            F.count_if("is_goal").alias("n_goals"),
+    game_so_far = Window.partitionBy("game_id").orderBy("match_minute")
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        return _with_side_totals(_minutes(rows)).withColumn(
+            "all_xg", F.sum("exact_xg").over(game_so_far)
         )
-    ).withColumn("exact_xg", F.col("minute_xg").cast(_EXACT))
 
-    game_so_far = Window.partitionBy("game_id").orderBy("match_minute")
-    side_so_far = Window.partitionBy(*_SIDE).orderBy("match_minute")
-    games = minutes.groupBy(*minute).agg(F.sum(F.sum("exact_xg")).over(game_so_far).alias("all_xg"))
-    sides = minutes.withColumns(
-        {
-            "own_xg": F.sum("exact_xg").over(side_so_far),
-            "running_goals": F.sum("n_goals").over(side_so_far),
-        }
-    )
-    return sides.join(games, minute).select(
+    def by_join(rows: DataFrame) -> DataFrame:
+        minutes, minute = materialize(_minutes(rows)), ["game_id", "match_minute"]
+        all_xg = F.sum(F.sum("exact_xg")).over(game_so_far).alias("all_xg")
+        return _with_side_totals(minutes).join(minutes.groupBy(*minute).agg(all_xg), minute)
+
+    return per_key(feed, _GAME, in_place, for_hot_keys=by_join).select(
         *_SIDE,
         "match_minute",
         "n_shots",
         "minute_xg",
-        F.col("own_xg").cast("double").alias("running_xg"),
-        (F.col("all_xg") - F.col("own_xg")).cast("double").alias("running_xg_against"),
+        "running_xg",
+        (F.col("all_xg") - F.col("own_xg")).alias("running_xg_against"),
         "running_goals",
     )
 
@@ -75,15 +72,19 @@ def period_totals(shots: DataFrame) -> DataFrame:
     )
 
 
-def source_agreement(team_xg: DataFrame, appearances: DataFrame, shots: DataFrame) -> DataFrame:
+def source_agreement(team_xg: DataFrame, player_feed: DataFrame, shot_feed: DataFrame) -> DataFrame:
     """Each side's xG according to the team, player and shot feeds, and whether they agree.
 
-    The feeds are stacked and summed in one shuffle instead of being joined.
+    The three tables of totals are stacked and grouped, which takes the place of two outer joins.
     """
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("xg").isNotNull()).groupBy(*_SIDE).agg(F.sum("xg").alias("xg"))
+
     sources = {
         "schedule_xg": team_xg.withColumnRenamed("xg_for", "xg"),
-        "player_xg": appearances.where(F.col("xg").isNotNull()),
-        "shot_xg": shots,
+        "player_xg": per_key(player_feed, _GAME, lambda rows: total(current_appearances(rows))),
+        "shot_xg": per_key(shot_feed, _GAME, lambda rows: total(valid_shots(rows))),
     }
     stacked = reduce(
         lambda above, below: above.unionByName(below, allowMissingColumns=True),
@@ -99,5 +100,24 @@ def source_agreement(team_xg: DataFrame, appearances: DataFrame, shots: DataFram
     return totals.withColumns({"n_sources": n_sources, "status": status})
 
 
+def _minutes(feed: DataFrame) -> DataFrame:
+    return (
+        _timed(valid_shots(feed))
+        .groupBy(*_SIDE, "match_minute")
+        .agg(
+            F.count("*").alias("n_shots"),
+            F.sum("xg").alias("minute_xg"),
+            (F.rint(F.sum("xg") / _GRID) * _GRID).alias("exact_xg"),
+            F.count_if("is_goal").alias("n_goals"),
+        )
+    )
+
+
+def _with_side_totals(minutes: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy(*_SIDE).orderBy("match_minute")
+    totals = {"running_xg": "minute_xg", "own_xg": "exact_xg", "running_goals": "n_goals"}
+    return minutes.withColumns({name: F.sum(part).over(so_far) for name, part in totals.items()})
+
+
 def _timed(shots: DataFrame) -> DataFrame:
     return shots.where(F.col("match_minute") >= 0)

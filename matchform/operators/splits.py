@@ -44,8 +44,8 @@ def with_blocks(matches: DataFrame, folds: int = FOLDS) -> DataFrame:
         (F.sum("n_matches").over(calendar) - F.col("n_matches")).alias("n_earlier"),
         F.sum("n_matches").over(everything).alias("n_all"),
     )
-    block = F.expr(f"{folds + 1} * n_earlier div n_all").cast("int")
-    return matches.join(materialize(counted.select("match_date", block.alias("block"))), "match_date")
+    block = F.expr(f"{folds + 1} * n_earlier div n_all").cast("int").alias("block")
+    return matches.join(materialize(counted.select("match_date", block)), "match_date")
 
 
 def expanding_folds(matches: DataFrame, folds: int = FOLDS) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchform.operators.keyed import first_rows
+from matchform.sources.scratch import materialize
 
 GAME_ORDER = ("match_date", "game_id")
 
@@ -48,56 +49,61 @@ def before_each_day(games: DataFrame, entity: Sequence[str], *lookbacks: Lookbac
     No window reaches past a day's last few games, so the others are dropped before the shuffle.
     The rows of one entity are then bounded by the calendar, however many games it has.
     """
-    flags = {
-        f"_counts_for_{lookback.size}": lookback.counted
-        for lookback in lookbacks
-        if lookback.counted is not None
-    }
+    selective = [lookback for lookback in lookbacks if lookback.counted is not None]
+    flags = {f"_counts_for_{lookback.size}": lookback.counted for lookback in selective}
     reach = max(2, *(lookback.length for lookback in lookbacks))
     day = [*entity, "match_date", *flags]
     rows = first_rows(games.withColumns(flags), day, [F.desc("game_id")], reach)
+    if selective:
+        rows = with_lookbacks_in_place(rows, entity, *selective)
 
+    # All rows ahead of a day's first row are strictly earlier, so that row speaks for the day.
     in_time = Window.partitionBy(*entity).orderBy(*GAME_ORDER)
-    rows = _carry_forward(rows, entity, [item for item in lookbacks if item.counted is not None])
+    today = F.col("match_date")
+    columns = {
+        "_opens_day": ~F.lag(today).over(in_time).eqNullSafe(today),
+        "has_several": F.lead(today).over(in_time).eqNullSafe(today),
+    }
     for lookback in lookbacks:
         if lookback.counted is None:
-            rows = rows.withColumns(lookback.over(in_time.rowsBetween(-lookback.length, -1)))
-
-    # All rows ahead of a day's first row are strictly earlier, so that row speaks for the day.
-    today = F.col("match_date")
-    marked = rows.withColumns(
-        {
-            "_opens_day": ~F.lag(today).over(in_time).eqNullSafe(today),
-            "has_several": F.lead(today).over(in_time).eqNullSafe(today),
-        }
-    )
-    return marked.where("_opens_day").select(*games.columns, "has_several", *_names(lookbacks))
+            columns |= lookback.over(in_time.rowsBetween(-lookback.length, -1))
+    days = rows.withColumns(columns).where("_opens_day")
+    return days.select(*games.columns, "has_several", *_names(lookbacks))
 
 
 def with_lookbacks(games: DataFrame, entity: Sequence[str], *lookbacks: Lookback) -> DataFrame:
-    """Every row of `games` with the lookbacks before its day. Reads `games` twice."""
-    day = [*entity, "match_date"]
+    """Every row of `games` with the lookbacks before its day, for entities of any size."""
+    games, day = materialize(games), [*entity, "match_date"]
     days = before_each_day(games, entity, *lookbacks).select(*day, *_names(lookbacks))
     return games.join(days, day)
 
 
-def _names(lookbacks: Sequence[Lookback]) -> list[str]:
-    return [name for lookback in lookbacks for name in (lookback.size, *lookback.measures)]
-
+def with_lookbacks_in_place(
+    games: DataFrame, entity: Sequence[str], *lookbacks: Lookback
+) -> DataFrame:
+    """`with_lookbacks` without the join, for entities whose rows are known to fit into a task.
 
-def _carry_forward(rows: DataFrame, entity: Sequence[str], lookbacks: list[Lookback]) -> DataFrame:
-    """Aggregate among the counted rows alone, then hand each result on to the rows that follow."""
-    if not lookbacks:
-        return rows
-    by_entity = Window.partitionBy(*entity)
-    earlier = by_entity.orderBy(*GAME_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    after_game, before_row, unpacked = {}, {}, {}
+    The counted games are aggregated among themselves. The state after each day's last one is then
+    handed on to the rows of all later days.
+    """
+    by_entity, today = Window.partitionBy(*entity), F.col("match_date")
+    earlier_days = by_entity.orderBy(F.unix_date(today)).rangeBetween(Window.unboundedPreceding, -1)
+    after_day, before_day, unpacked = {}, {}, {}
     for lookback in lookbacks:
-        flag, state = F.col(f"_counts_for_{lookback.size}"), f"_state_of_{lookback.size}"
-        frame = by_entity.orderBy(flag.desc(), *GAME_ORDER).rowsBetween(1 - lookback.length, 0)
-        values = [value.alias(name) for name, value in lookback.over(frame).items()]
-        after_game[state] = F.when(flag, F.struct(*values))
-        before_row[state] = F.last(state, ignorenulls=True).over(earlier)
+        state = f"_state_of_{lookback.size}"
+        counted = F.lit(True) if lookback.counted is None else lookback.counted
+        counted_first = by_entity.orderBy(counted.desc(), *GAME_ORDER)
+        values = lookback.over(counted_first.rowsBetween(1 - lookback.length, 0))
+        next_counted_day = F.lead(F.when(counted, today)).over(counted_first)
+        closes_day = counted & ~next_counted_day.eqNullSafe(today)
+        fields = (value.alias(name) for name, value in values.items())
+        after_day[state] = F.when(closes_day, F.struct(*fields))
+        before_day[state] = F.last(state, ignorenulls=True).over(earlier_days)
+        unpacked[lookback.size] = F.zeroifnull(F.col(state)[lookback.size])
         unpacked |= {name: F.col(state)[name] for name in lookback.measures}
-        unpacked[lookback.size] = F.coalesce(F.col(state)[lookback.size], F.lit(0))
-    return rows.withColumns(after_game).withColumns(before_row).withColumns(unpacked)
+    rows = games.withColumns(after_day).withColumns(before_day).withColumns(unpacked)
+    return rows.select(*games.columns, *unpacked)
+
+
+def _names(lookbacks: Sequence[Lookback]) -> list[str]:
+    return [name for lookback in lookbacks for name in (lookback.size, *lookback.measures)]

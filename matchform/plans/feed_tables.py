@@ -1,13 +1,13 @@
 """Jobs that turn each raw feed into clean stored tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.operators import players, results
+from matchform.operators import players, results, schedule
 from matchform.operators.ordering import with_position
+from matchform.plans.merges import merge_versions
 from matchform.plans.stages import Stages
 from matchform.sources.feeds import Feeds
-from matchform.sources.merges import VersionedRows
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table, write_all
 
@@ -49,15 +49,23 @@ def store_appearances(feeds: Feeds, output: str) -> Table:
     return valid
 
 
-def result_versions(spark: SparkSession, output: str) -> VersionedRows:
-    """The store that keeps one current result per match. Merge `valid_deliveries` into it."""
-    summaries = {"n_versions": F.count("*"), "first_received_at": F.min("received_at")}
-    return VersionedRows(
-        spark, f"{output}/result_versions", results.FEED_MATCH, results.DELIVERY_ORDER, summaries
+def merge_results(load: DataFrame, output: str) -> Table:
+    """Merge rows of the results feed into `result_versions`: one current row per match."""
+    return merge_versions(
+        results.valid_deliveries(load),
+        f"{output}/result_versions",
+        key=results.FEED_MATCH,
+        order=results.DELIVERY_ORDER,
+        summaries={"n_versions": F.count("*"), "first_received_at": F.min("received_at")},
     )
 
 
-def schedule_versions(spark: SparkSession, output: str) -> VersionedRows:
-    """The store that keeps one current row per game. Merge `typed_fetches` into it."""
-    summaries = {"n_fetches": F.count("*")}
-    return VersionedRows(spark, f"{output}/schedule_versions", ["game_id"], ["fetched_at"], summaries)
+def merge_schedule(load: DataFrame, output: str) -> Table:
+    """Merge rows of the fixture list into `schedule_versions`: one current row per game."""
+    return merge_versions(
+        schedule.typed_fetches(load),
+        f"{output}/schedule_versions",
+        key=["game_id"],
+        order=["fetched_at"],
+        summaries={"n_fetches": F.count("*")},
+    )

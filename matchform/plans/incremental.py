@@ -15,8 +15,8 @@ from matchform.operators import form, reconcile, results, schedule
 from matchform.operators.leakage import raising_leakage_errors
 from matchform.operators.sides import join_sides
 from matchform.operators.trailing import require_window
+from matchform.plans.merges import Revision
 from matchform.session import concurrently
-from matchform.sources.merges import Revision
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table
 
@@ -58,13 +58,11 @@ class MatchState:
             partial(Revision.of, self._candidates, known, results.DELIVERY_ORDER),
             partial(Revision.of, self._games, fetches, ["fetched_at"]),
         )
-        touched = deliveries.incoming
+        touched, team_xg = deliveries.incoming, schedule.team_xg(games.merged())
         if self._candidates.version():
             touched = materialize(touched.unionByName(_following(games, deliveries.untouched())))
-        teams = touched.select(F.explode(F.array("home_team", "away_team")).alias("team"))
-        team_xg = schedule.team_xg(games.merged()).join(
-            materialize(teams.distinct()), "team", "left_semi"
-        )
+            teams = touched.select(F.explode(F.array("home_team", "away_team")).alias("team"))
+            team_xg = team_xg.join(materialize(teams.distinct()), "team", "left_semi")
         return MatchUpdate(touched, team_xg, (deliveries, games))
 
 
@@ -72,7 +70,11 @@ class FeatureStore:
     """A stored feature table, `current_features`, that follows the feeds load by load."""
 
     def __init__(
-        self, spark: SparkSession, output: str, aliases: DataFrame, window: int = form.DEFAULT_WINDOW
+        self,
+        spark: SparkSession,
+        output: str,
+        aliases: DataFrame,
+        window: int = form.DEFAULT_WINDOW,
     ):
         self.features = Table(spark, f"{output}/current_features", key=["match_id"])
         self._state = MatchState(spark, f"{output}/feature_state", aliases)

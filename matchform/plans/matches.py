@@ -45,7 +45,7 @@ def build_features(feeds: Feeds, output: str, window: int = form.DEFAULT_WINDOW)
 
 
 def build_lineup_features(feeds: Feeds, output: str, window: int = form.DEFAULT_WINDOW) -> Table:
-    """Write `lineup_features`: team and line-up form per match. Leakage stops the job unpublished."""
+    """Write `lineup_features`: team and line-up form per match. Leakage stops the job."""
     stages = Stages(feeds, window)
     rows = stages.lineups.select(
         "match_id", "match_date", "result", *stages.all_features, "is_complete", "split"

@@ -4,12 +4,13 @@ Loads may come in any order, overlap, or be repeated after a stop. Stored rows a
 load's keys before anything else is done with them, so a small load moves little data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.operators.keyed import latest_per_key
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table
 
@@ -29,16 +30,15 @@ class Revision:
     @classmethod
     def of(cls, table: Table, load: DataFrame, order: Sequence[str]) -> "Revision":
         """Find the rows of `load` that come later in `order` than any other row of their key."""
-        version = F.struct(*order)
-        newest = load.groupBy(*table.key).agg(F.max_by(F.struct(*load.columns), version).alias("row"))
-        newest = materialize(newest.select("row.*"))
+        newest = materialize(latest_per_key(load, table.key, order))
         stored = table.read_or_empty(newest)
         if not table.version():
             return cls(table, stored, newest)
 
-        rivals = stored.join(newest, table.key, "left_semi").select(*table.key, version.alias("_held"))
-        wins = F.col("_held").isNull() | (version > F.col("_held"))
-        incoming = newest.join(rivals, table.key, "left").where(wins).select(*load.columns)
+        version, held = F.struct(*order), F.col("_held")
+        rivals = stored.join(newest, table.key, "left_semi")
+        paired = newest.join(rivals.select(*table.key, version.alias("_held")), table.key, "left")
+        incoming = paired.where(held.isNull() | (version > held)).select(*load.columns)
         return cls(table, stored, materialize(incoming))
 
     def displaced(self) -> DataFrame:
@@ -61,36 +61,30 @@ class Revision:
         self.table.replace(self.incoming)
 
 
-class VersionedRows:
-    """Every distinct version of every key in `history`, and the latest of each in `current`.
+def merge_versions(
+    load: DataFrame,
+    folder: str,
+    key: Sequence[str],
+    order: Sequence[str],
+    summaries: Mapping[str, Column],
+) -> Table:
+    """Keep every distinct version of a key in `history`, and return `current` with the latest.
 
     `summaries` are aggregates over a key's versions that `current` carries, such as their number.
     They are worked out afresh from the history, so a repeated load cannot count twice.
     """
+    history = Table(load.sparkSession, f"{folder}/history", key=[*key, *order])
+    current = Table(load.sparkSession, f"{folder}/current", key=key)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str],
-        order: Sequence[str],
-        summaries: dict[str, Column],
-    ):
-        self.history = Table(spark, f"{folder}/history", key=[*key, *order])
-        self.current = Table(spark, f"{folder}/current", key=key)
-        self._order = order
-        self._summaries = summaries
-
-    def merge(self, load: DataFrame) -> None:
-        key = self.current.key
-        is_first = not self.history.version()
-        load = load.distinct() if is_first else materialize(load.distinct())
-        versions = self.history.insert_missing(load).read()
-        if not is_first:
-            versions = versions.join(load, key, "left_semi")
-
-        latest = F.max_by(F.struct(*load.columns), F.struct(*self._order)).alias("row")
-        summaries = (value.alias(name) for name, value in self._summaries.items())
-        rows = versions.groupBy(*key).agg(latest, *summaries).select("row.*", *self._summaries)
-        stored = self.current.read_or_empty(rows).join(load, key, "left_semi")
-        self.current.replace(rows.exceptAll(stored.select(*rows.columns)))
+    def latest(versions: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*load.columns), F.struct(*order)).alias("row")
+        totals = (summary.alias(name) for name, summary in summaries.items())
+        return versions.groupBy(*key).agg(row, *totals).select("row.*", *summaries)
+
+    if not current.version():
+        return current.write(latest(history.insert_missing(load.distinct()).read()))
+
+    load = materialize(load.distinct())
+    rows = latest(history.insert_missing(load).read().join(load, current.key, "left_semi"))
+    stored = current.read().join(load, current.key, "left_semi")
+    return current.replace(rows.subtract(stored.select(*rows.columns)))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators.downloads import FETCH_ORDER, first_downloads
+from matchform.plans.merges import Revision
 from matchform.session import concurrently
 from matchform.sources import season_csv
 from matchform.sources.landing import LandingZone
-from matchform.sources.merges import Revision
 from matchform.sources.schemas import SEASON
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table
@@ -52,7 +52,7 @@ class SeasonResults:
         self.rejected_files = Table(spark, f"{output}/rejected_files", key=["file_id"])
 
     def load(self, downloads: DataFrame) -> None:
-        """Land the first download of each league-season and load it, as a fetch-once cache would."""
+        """Land and load the first download of each league-season, as a fetch-once cache would."""
         self.refresh(self._landing.land(first_downloads(downloads)))
 
     def refresh(self, downloads: DataFrame) -> None:

@@ -124,7 +124,8 @@ def _judge_runs(verdicts: DataFrame, result_counts: DataFrame, team_counts: Data
         status = status.when(F.col(violations) > 0, name)
         reason = reason.when(F.col(violations) > 0, F.format_string(wording, violations))
 
-    runs = verdicts.join(result_counts, list(SEASON), "left").join(team_counts, list(SEASON), "left")
+    run = list(SEASON)
+    runs = verdicts.join(result_counts, run, "left").join(team_counts, run, "left")
     judged = runs.fillna(0).withColumns({"status": status.otherwise("ok"), "reason": reason})
     loaded = (F.col("status") != "bad_file").cast("bigint")
     published = (F.col("status") == "ok").cast("bigint")

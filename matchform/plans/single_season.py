@@ -54,7 +54,9 @@ def join_feeds(
     return reconcile.matches(linked)
 
 
-def add_form(matches: DataFrame, team_xg: DataFrame, window: int = form.DEFAULT_WINDOW) -> DataFrame:
+def add_form(
+    matches: DataFrame, team_xg: DataFrame, window: int = form.DEFAULT_WINDOW
+) -> DataFrame:
     """Append `xg_diff_<window>`. Raises if a team has two games on one day."""
     gates.require_no_leakage(team_xg, window)
     return form.with_form_gap(matches, team_xg, window)

@@ -19,7 +19,7 @@ MODEL_COLUMNS = ("match_id", "match_date", "result", *PRICES)
 
 @dataclass(frozen=True)
 class Stages:
-    """The stages over one folder of feeds, for one length of the form window. Each is built once."""
+    """The stages over one folder of feeds, for one length of the form window."""
 
     feeds: Feeds
     window: int = form.DEFAULT_WINDOW
@@ -84,17 +84,12 @@ class Stages:
         return splits.with_holdout(self.features.select(*MODEL_COLUMNS, self.feature))
 
     @cached_property
-    def appearances(self) -> DataFrame:
-        return players.valid_appearances(players.checked_appearances(self.feeds.read("appearances")))
-
-    @cached_property
-    def stored_appearances(self) -> DataFrame:
-        """`appearances` for the jobs that read them more than once."""
-        return materialize(self.appearances.drop("league", "season", "player_role"))
+    def player_feed(self) -> DataFrame:
+        return self.feeds.read("appearances")
 
     @cached_property
     def player_form(self) -> DataFrame:
-        return players.player_form(self.stored_appearances, self.window)
+        return players.player_form(self.player_feed, self.window)
 
     @cached_property
     def stored_features(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ready-made questions to a folder of feeds. Each takes `(spark, data_dir)` and returns a DataFrame.
+"""Ready-made questions to a folder of feeds, each from `(spark, data_dir)` to a DataFrame.
 
 A query that stands for a job runs the whole job, with a new folder under `spark.checkpoint.dir` as
 its output. To keep what a job writes, call it in `matchform.plans` or `matchform.streaming`.

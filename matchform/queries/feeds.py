@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.operators import results, schedule
 from matchform.plans import feed_tables, matches
 from matchform.queries.loads import INITIAL_LOAD_END, two_loads
 from matchform.sources.feeds import Feeds
@@ -28,18 +27,20 @@ def scan_league_season(
 
 def upsert_results(spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_END) -> DataFrame:
     """Each match's latest delivery and its number of versions, after merging two loads."""
-    store = feed_tables.result_versions(spark, scratch_folder(spark))
-    for load in two_loads(Feeds(spark, data_dir).read("results_raw"), "received_at", cutoff):
-        store.merge(results.valid_deliveries(load))
-    return store.current.read()
+    initial, later = two_loads(Feeds(spark, data_dir).read("results_raw"), "received_at", cutoff)
+    output = scratch_folder(spark)
+    feed_tables.merge_results(initial, output)
+    return feed_tables.merge_results(later, output).read()
 
 
-def upsert_schedule(spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_END) -> DataFrame:
+def upsert_schedule(
+    spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_END
+) -> DataFrame:
     """Each game's latest fetch and its number of fetches, after merging two loads."""
-    store = feed_tables.schedule_versions(spark, scratch_folder(spark))
-    for load in two_loads(Feeds(spark, data_dir).read("xg_schedule"), "fetched_at", cutoff):
-        store.merge(schedule.typed_fetches(load))
-    return store.current.read()
+    initial, later = two_loads(Feeds(spark, data_dir).read("xg_schedule"), "fetched_at", cutoff)
+    output = scratch_folder(spark)
+    feed_tables.merge_schedule(initial, output)
+    return feed_tables.merge_schedule(later, output).read()
 
 
 def team_xg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def sorted_team_xg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per match: its latest result and prices with both teams' xG, under canonical names."""
+    """Each match's latest result and prices with both teams' xG, under canonical names."""
     return matches.build_matches(Feeds(spark, data_dir), scratch_folder(spark)).read()
 
 

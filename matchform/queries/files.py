@@ -1,4 +1,4 @@
-"""Downloaded season files, and the runs that build features from them one league-season at a time."""
+"""Downloaded season files, and the runs that build each league-season's features from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ def ingest_once(spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_E
 
 
 def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of every league-season that passes all gates, with form starting afresh in each."""
+    """The features of every league-season that passes all gates. Form starts afresh in each."""
     return season_runs.run_seasons(Feeds(spark, data_dir), scratch_folder(spark)).features.read()
 
 

@@ -7,7 +7,7 @@ from matchform.plans.feed_tables import store_appearances
 from matchform.plans.matches import build_lineup_features
 from matchform.plans.stages import Stages
 from matchform.sources.feeds import Feeds
-from matchform.sources.scratch import materialize, scratch_folder
+from matchform.sources.scratch import scratch_folder
 
 
 def load_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,17 +17,17 @@ def load_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_player_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many players and games the raw player feed covers, per league and overall."""
-    return players.approximate_coverage(Feeds(spark, data_dir).read("appearances"))
+    return players.approximate_coverage(Stages.at(spark, data_dir).player_feed)
 
 
 def minutes_weighted_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's player statistics per game, averaged by minutes played."""
-    return players.minutes_weighted_stats(Stages.at(spark, data_dir).appearances)
+    return players.minutes_weighted_stats(Stages.at(spark, data_dir).player_feed)
 
 
 def team_stat_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's minutes-weighted statistics over the five games before each of its games."""
-    return players.team_stat_form(materialize(minutes_weighted_stats(spark, data_dir)))
+    return players.team_stat_form(minutes_weighted_stats(spark, data_dir))
 
 
 def player_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def player_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_venue_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed player's xG form in home games and in away games before this one."""
-    return players.venue_splits(Stages.at(spark, data_dir).stored_appearances)
+    return players.venue_splits(Stages.at(spark, data_dir).player_feed)
 
 
 def squad_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +47,12 @@ def squad_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's output per 90 minutes in each league-season, ranked there by xG."""
-    return players.season_rates(Stages.at(spark, data_dir).appearances)
+    return players.season_rates(Stages.at(spark, data_dir).player_feed)
 
 
 def teammate_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, how strongly the statistics of starters on the same side move together."""
-    return players.teammate_correlations(Stages.at(spark, data_dir).appearances)
+    return players.teammate_correlations(Stages.at(spark, data_dir).player_feed)
 
 
 def lineup_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def feature_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features ranked by how well each separates the three results; the best three are marked."""
+    """The features ranked by how well each separates the results, with the best three marked."""
     stages = Stages.at(spark, data_dir)
     train = splits.training_rows(stages.lineups).where("is_complete")
     return collinearity.rank_by_separation(train, stages.all_features)
@@ -83,11 +83,10 @@ def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xg_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's running xG for and against, and its goals, at every minute in which it shot."""
-    return shots.xg_timeline(shots.valid_shots(Feeds(spark, data_dir).read("shots")))
+    return shots.xg_timeline(Feeds(spark, data_dir).read("shots"))
 
 
 def xg_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the team, player and shot feeds give each side of each game about the same xG."""
     stages = Stages.at(spark, data_dir)
-    valid_shots = shots.valid_shots(stages.feeds.read("shots"))
-    return shots.source_agreement(stages.team_xg, stages.appearances, valid_shots)
+    return shots.source_agreement(stages.team_xg, stages.player_feed, stages.feeds.read("shots"))

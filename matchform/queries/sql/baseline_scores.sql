@@ -10,7 +10,8 @@ WITH decided AS (
            unnest(['bookmaker', 'frequency', 'uniform']) AS forecaster,
            unnest([
                [p_home, p_draw, p_away],
-               (SELECT [avg((result = 'H')::INT), avg((result = 'D')::INT), avg((result = 'A')::INT)]
+               (SELECT [avg((result = 'H')::INT), avg((result = 'D')::INT),
+                        avg((result = 'A')::INT)]
                 FROM decided WHERE split = 'train'),
                [1 / 3, 1 / 3, 1 / 3]
            ]) AS p

@@ -7,7 +7,8 @@ SELECT game_id, team, schedule_xg, player_xg, shot_xg,
             ELSE 'agree' END AS status
 FROM (SELECT game_id, team, xg_for AS schedule_xg FROM team_xg)
 FULL JOIN (
-    SELECT game_id, team, sum(xg) AS player_xg FROM load_appearances WHERE xg IS NOT NULL GROUP BY ALL
+    SELECT game_id, team, sum(xg) AS player_xg
+    FROM load_appearances WHERE xg IS NOT NULL GROUP BY ALL
 ) USING (game_id, team)
 FULL JOIN (SELECT game_id, team, sum(xg) AS shot_xg FROM valid_shots GROUP BY ALL)
     USING (game_id, team)

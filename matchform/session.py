@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,6 +45,16 @@ def build_session(app_name: str = "matchform", local_cores: int | None = None) -
     return builder.getOrCreate()
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by `key` over all cores, for work that is heavy even where the rows are few bytes.
+
+    Left to itself, adaptive execution would merge such partitions by their size.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     in_session = inheritable_thread_target(spark)

@@ -45,7 +45,10 @@ class Feeds:
         _, file_format = self._find(feed) or (None, None)
         if file_format not in ("parquet", "json"):
             raise FileNotFoundError(f"{self.folder} holds no Parquet or JSON feed named {feed}")
-        reader = self.spark.readStream.format(file_format).schema(self.read(feed).schema)
+        # Files that have landed already are checked for their columns; there may be none yet.
+        has_files = Folder(self.spark, self.folder).size_of(f"{feed}.{file_format}") > 0
+        schema = self.read(feed).schema if has_files else FEEDS[feed]
+        reader = self.spark.readStream.format(file_format).schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path for a folder. A pattern matches a single file as well.

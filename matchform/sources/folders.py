@@ -26,6 +26,11 @@ class Folder:
     def size_of(self, name: str) -> int:
         return self._files.getContentSummary(self._locate(name)).getLength()
 
+    def create_subfolder(self, name: str) -> str:
+        """Make sure that the subfolder exists and return its full URI."""
+        self._files.mkdirs(self._locate(name))
+        return self._files.makeQualified(self._locate(name)).toUri().toASCIIString()
+
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._locate(name))
         try:

@@ -1,44 +1,41 @@
-"""A folder in which downloaded season files lie as ordinary files, one per download."""
+"""A folder in which downloaded season files lie as ordinary CSV files, one per download."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.sources.schemas import FEEDS
+from matchform.session import spread
+from matchform.sources.folders import Folder
+from matchform.sources.season_csv import FILE_COLUMNS
 from matchform.sources.tables import Table
 
-SHARDS = 32
-LANDED_SCHEMA = """
-    path string, modificationTime timestamp, length long, content binary,
-    landing string, shard int, file_id long
-"""
-
 
 class LandingZone:
-    """Files lie under `files/landing=…/shard=…/file_id=…`; `catalog` says what each one is.
+    """The files lie under `files`, byte for byte. The table `catalog` says what each one is.
 
-    A file counts as landed once the catalog lists it, so a landing that was cut off is redone.
+    Spark has no writer for whole files, so the tasks write them, each attempt into a subfolder of
+    its own. A file counts as landed once the catalog lists it, and only the attempts that succeed
+    get into the catalog. What a lost executor or a stopped job leaves behind is never used.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._files = f"{folder}/files"
-        self._catalog = Table(spark, f"{folder}/catalog", key=["file_id"])
+        self._folder = Folder(spark, folder)
+        self._catalog = Table(spark, self._folder.path("catalog"), key=["file_id"])
 
     def land(self, downloads: DataFrame) -> DataFrame:
         """Write the downloads that are not here yet; return all of them as read from the folder."""
-        landing = uuid.uuid4().hex
         fresh = downloads.join(self._catalog.read_or_empty(downloads), "file_id", "left_anti")
-        # Casting to string relabels the bytes without decoding them, and the text writer copies
-        # them as they are, followed by one line feed.
-        contents = fresh.hint("rebalance", "file_id").select(
-            F.pmod("file_id", F.lit(SHARDS)).alias("shard"),
-            "file_id",
-            F.col("file_bytes").cast("string"),
-        )
-        contents.write.partitionBy("shard", "file_id").text(f"{self._files}/landing={landing}")
-        self._catalog.replace(fresh.drop("file_bytes").withColumn("landing", F.lit(landing)))
+        fresh = fresh.withColumn("n_bytes", F.length("file_bytes"))
+        entry = fresh.drop("file_bytes").schema.add("landed_as", "string")
+        write = partial(_write_files, self._folder.create_subfolder("files"))
+        self._catalog.replace(spread(fresh, "file_id").mapInArrow(write, entry))
         return self._read(self._catalog.read().join(downloads, "file_id", "left_semi"))
 
     def read(self) -> DataFrame:
@@ -46,10 +43,29 @@ class LandingZone:
         return self._read(self._catalog.read())
 
     def _read(self, catalog: DataFrame) -> DataFrame:
-        if catalog.isEmpty():
-            return self._spark.createDataFrame([], FEEDS["result_files"])
-        landed = self._spark.read.format("binaryFile").schema(LANDED_SCHEMA).load(self._files)
-        without_line_feed = F.substring("content", 1, (F.col("length") - 1).cast("int"))
-        return landed.join(catalog, ["landing", "file_id"]).select(
-            "file_id", "league", "season", "fetched_at", without_line_feed.alias("file_bytes")
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(self._folder.path("files")).select(
+            F.substring_index("path", "/", -2).alias("landed_as"), "content"
+        )
+        # A scan passes over empty files. Any other file that it does not find has been lost.
+        content = F.coalesce(
+            "content",
+            F.when(F.col("n_bytes") == 0, F.lit(b"")),
+            F.raise_error(F.format_string("The landed file %s is missing", "landed_as")),
         )
+        return catalog.join(files, "landed_as", "left").select(
+            *FILE_COLUMNS, content.alias("file_bytes")
+        )
+
+
+def _write_files(uri: str, downloads: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each download's bytes, and pass it on with the name it was `landed_as` instead."""
+    file_system, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    for batch in downloads:
+        subfolder = uuid.uuid4().hex
+        file_system.create_dir(f"{root}/{subfolder}")
+        names = [f"{subfolder}/{file_id}.csv" for file_id in batch["file_id"].to_pylist()]
+        for name, content in zip(names, batch["file_bytes"]):
+            with file_system.open_output_stream(f"{root}/{name}") as file:
+                file.write(content.as_buffer())
+        yield batch.drop_columns("file_bytes").append_column("landed_as", pa.array(names))

@@ -25,12 +25,14 @@ class Table:
     """A stored table. Readers need only the path; the rest is recorded with each commit.
 
     `key` names the unit of change, which may be one row or a whole league-season.
-    `by_season` lays the files out in one folder per league and season.
+    `by_season` gives each league and season a folder; a key must then include both.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str] = (), by_season: bool = False
     ):
+        if by_season and key and not set(SEASON) <= set(key):
+            raise ValueError(f"The key of a table by season must include {SEASON}")
         self.spark = spark
         self.key = list(key)
         self._by_season = by_season
@@ -60,12 +62,12 @@ class Table:
     def read_season(self, league: str, season: str) -> DataFrame:
         """One league-season. In a table laid out by season no other file is opened."""
         note = self._log.require_latest()
-        rows = self._current(note)
-        for column, folder, value in zip(SEASON, SEASON_FOLDERS, (league, season)):
-            rows = rows.where(F.col(column) == value)
-            if note["by_season"]:
-                rows = rows.where(F.col(folder) == _folder_name(F.lit(value)))
-        return rows.drop(*SEASON_FOLDERS)
+        wanted = (F.col("league") == league) & (F.col("season") == season)
+        if not note["by_season"]:
+            return self._current(note).where(wanted)
+        for folder, value in zip(SEASON_FOLDERS, (league, season)):
+            wanted &= F.col(folder) == _folder_name(F.lit(value))
+        return self._current(note, wanted).drop(*SEASON_FOLDERS)
 
     def write(self, rows: DataFrame, label: str | None = None) -> "Table":
         """Make `rows` the whole content of the table."""
@@ -119,16 +121,16 @@ class Table:
     def _rebase(self, note: dict, rows: DataFrame, follows: dict | None) -> None:
         self._log.commit({**note, "base": self._save(note, rows), "patches": []}, follows)
 
-    def _current(self, note: dict) -> DataFrame:
-        base = self._load(note, note["base"]).drop("_cleared")
+    def _current(self, note: dict, wanted: Column | str = "true") -> DataFrame:
+        base = self._load(note, note["base"]).where(wanted).drop("_cleared")
         if not note["patches"]:
             return base
-        patched = self._newest_patch_rows(note)
+        patched = self._newest_patch_rows(note, wanted)
         kept = base.join(patched, note["key"], "left_anti").select(*base.columns)
         return kept.unionByName(patched.where(~F.col("_cleared")).drop("_cleared"))
 
-    def _newest_patch_rows(self, note: dict) -> DataFrame:
-        patches = [self._load(note, name) for name in note["patches"]]
+    def _newest_patch_rows(self, note: dict, wanted: Column | str = "true") -> DataFrame:
+        patches = [self._load(note, name).where(wanted) for name in note["patches"]]
         if len(patches) == 1:
             return patches[0]
         rows = reduce(

@@ -10,10 +10,10 @@ from matchform.operators.results import (
     invalid_deliveries,
     valid_deliveries,
 )
+from matchform.plans.merges import Revision
 from matchform.plans.season_files import SeasonResults
 from matchform.session import concurrently
 from matchform.sources.feeds import Feeds
-from matchform.sources.merges import Revision
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table
 from matchform.streaming.runner import LiveTable, Pace, start

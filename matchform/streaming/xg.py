@@ -7,8 +7,8 @@ from matchform.operators import form, reconcile, schedule, shots
 from matchform.operators.sides import SIDES
 from matchform.operators.trailing import require_window
 from matchform.plans.incremental import MatchState
+from matchform.plans.merges import Revision
 from matchform.sources.feeds import Feeds
-from matchform.sources.merges import Revision
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table
 from matchform.streaming.runner import LiveTable, Pace, start

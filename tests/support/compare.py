@@ -42,8 +42,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     floats = {name for row in expected for name, value in row.items() if isinstance(value, float)}
 
     def order(row: dict) -> list[str]:
-        values = (row[name] for name in sorted(row, key=lambda name: (name in floats, name)))
-        return [f"{value + 1e3:.6f}" if isinstance(value, float) else repr(value) for value in values]
+        return [_sortable(row[name]) for name in sorted(row, key=lambda n: (n in floats, n))]
 
     for found, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert found.keys() == wanted.keys()
@@ -51,7 +50,13 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert not differing, f"{differing} differ between {found} and {wanted}"
 
 
+def _sortable(value) -> str:
+    """Text that is equal for nearly equal floats, also on either side of zero."""
+    return f"{value + math.pi:.5f}" if isinstance(value, float) else repr(value)
+
+
 def _same(one, other, tolerance: float) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(one) and math.isnan(other)
+        return both_nan or math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
     return one == other

@@ -44,15 +44,17 @@ def table(columns: str, rows) -> pa.Table:
 
 def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
     """A DataFrame under a flat schema, or under that of the feed with this name."""
-    return spark.createDataFrame(table(FEEDS.get(columns, columns), rows))
+    columns = FEEDS.get(columns, columns)
+    return spark.createDataFrame(table(columns, rows), columns)
 
 
 def land(folder: Path | str, **feeds: list[dict]) -> str:
-    """Add one Parquet file to each of the named feeds."""
+    """Add one Parquet file to each of the named feeds. A running stream never sees half of it."""
     for feed, rows in feeds.items():
         target = Path(folder) / f"{feed}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table(FEEDS[feed], rows), target / f"{uuid.uuid4().hex}.parquet")
+        pq.write_table(table(FEEDS[feed], rows), target / "_arriving")
+        (target / "_arriving").rename(target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -46,7 +46,8 @@ def messy_feeds(seed: int) -> dict[str, list[dict]]:
 
 
 def _spoil(chance: random.Random, row: dict, rate: float, **faults) -> dict:
-    return row | {name: chance.choice(bad) for name, bad in faults.items() if chance.random() < rate}
+    struck = [name for name in faults if chance.random() < rate]
+    return row | {name: chance.choice(faults[name]) for name in struck}
 
 
 def _is_tidy(row: dict) -> bool:
