@@ -80,6 +80,7 @@ JOBS: dict[str, Callable] = {
     "evaluate": forecasting.evaluate_pooled,
     "forecast-upcoming": forecasting.forecast_upcoming,
     "compare-models": forecasting.compare_players_and_teams,
+    "compare-boosting": forecasting.compare_boosting_and_aggregates,
     "boosted-model": forecasting.forecast_with_boosting,
     "player-effects": forecasting.forecast_from_starters,
     "follow-files": results.follow_season_files,

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchform.functions.generators import rows_of
+
 OUTCOMES = ("H", "D", "A")
 PRICES = ("b365h", "b365d", "b365a")
 PROBABILITIES = ("p_home", "p_draw", "p_away")
@@ -44,14 +46,10 @@ def result_label() -> Column:
 
 def per_outcome(**columns: Sequence[Column]) -> Column:
     """A generator of three rows: `outcome` and that outcome's value of each named triple."""
-    rows = [
-        F.struct(
-            F.lit(outcome).alias("outcome"),
-            *(values[index].alias(name) for name, values in columns.items()),
-        )
+    return rows_of(
+        {"outcome": F.lit(outcome)} | {name: values[index] for name, values in columns.items()}
         for index, outcome in enumerate(OUTCOMES)
-    ]
-    return F.inline(F.array(*rows))
+    )
 
 
 def overround() -> Column:

@@ -8,7 +8,13 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.functions.forecasts import MIN_PROBABILITY, OUTCOMES, per_outcome, stored_forecast
+from matchform.functions.forecasts import (
+    MIN_PROBABILITY,
+    OUTCOMES,
+    PROBABILITIES,
+    per_outcome,
+    stored_forecast,
+)
 from matchform.models.grouped import class_probabilities, fit_per_group
 from matchform.models.logistic import OutcomeModel, usable
 from matchform.operators import splits
@@ -77,7 +83,7 @@ def platt_scaling(forecasts: RawForecasts) -> DataFrame:
 def isotonic_scaling(forecasts: RawForecasts) -> DataFrame:
     """The test forecasts with `mapped_p`, a non-decreasing fit to the hits, and `calibrated_p`."""
     if forecasts.calibration.isEmpty():
-        return _rescaled(forecasts.test.withColumn("mapped_p", F.col("raw_p")).limit(0))
+        return _unscaled(forecasts).limit(0)
 
     def mapped(outcome: str) -> DataFrame:
         is_own = F.col("outcome") == outcome
@@ -94,6 +100,29 @@ def isotonic_scaling(forecasts: RawForecasts) -> DataFrame:
     return _rescaled(reduce(DataFrame.unionByName, parts))
 
 
+def calibrated_holdout(matches: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each test match with its forecast once per `method`: `raw`, `platt` and `isotonic`."""
+    forecasts = raw_forecasts(matches, features)
+    methods = {"raw": _unscaled, "platt": platt_scaling, "isotonic": isotonic_scaling}
+
+    def apply(method: str) -> DataFrame:
+        return methods[method](forecasts).withColumn("method", F.lit(method))
+
+    scaled = concurrently(matches.sparkSession, *(partial(apply, method) for method in methods))
+    triples = (
+        reduce(DataFrame.unionByName, scaled)
+        .groupBy("match_id", "method")
+        .pivot("outcome", list(OUTCOMES))
+        .max("calibrated_p")
+        .toDF("match_id", "method", *PROBABILITIES)
+    )
+    return splits.holdout_rows(matches).join(triples, "match_id")
+
+
+def _unscaled(forecasts: RawForecasts) -> DataFrame:
+    return forecasts.test.withColumns(dict.fromkeys(("mapped_p", "calibrated_p"), F.col("raw_p")))
+
+
 def _rescaled(mapped: DataFrame) -> DataFrame:
     """Add `calibrated_p`: a match's values scaled to sum to 1, or a third each if all are 0."""
     share = F.try_divide("mapped_p", F.sum("mapped_p").over(Window.partitionBy("match_id")))

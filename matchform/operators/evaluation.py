@@ -60,19 +60,14 @@ def model_against_bookmaker(predictions: DataFrame, group: Sequence[str]) -> Dat
 
 def compare_forecasters(matches: DataFrame, rivals: Mapping[str, Forecast]) -> DataFrame:
     """One row of scores for the bookmaker and one per rival, all on the same matches."""
-    forecasts = [
-        F.struct(F.lit(name).alias("forecaster"), F.array(*forecast).alias("p"))
-        for name, forecast in {"bookmaker": bookmaker_forecast(), **rivals}.items()
-    ]
-    stacked = scorable(matches).select("result", F.inline(F.array(*forecasts)))
-    forecast = [F.col("p")[index] for index in range(len(OUTCOMES))]
-    return stacked.groupBy("forecaster").agg(F.count("*").alias("n_test"), *mean_scores(forecast))
+    return _scores_per_forecaster(matches, rivals).drop("log_loss_of")
 
 
 def model_verdict(predictions: DataFrame) -> DataFrame:
     """The scores of `model` and `bookmaker`, and whether the bookmaker has the lower log-loss."""
-    scores = compare_forecasters(predictions, {"model": stored_forecast()})
-    return scores.withColumn("bookmaker_wins", _log_loss_of("bookmaker") < _log_loss_of("model"))
+    scores = _scores_per_forecaster(predictions, {"model": stored_forecast()})
+    bookmaker_wins = F.col("log_loss_of.bookmaker") < F.col("log_loss_of.model")
+    return scores.withColumn("bookmaker_wins", bookmaker_wins).drop("log_loss_of")
 
 
 def naive_baselines(matches: DataFrame) -> DataFrame:
@@ -83,9 +78,9 @@ def naive_baselines(matches: DataFrame) -> DataFrame:
         "frequency": [F.lit(count / max(n_train, 1)) for count in counts],
         "uniform": [F.lit(1 / len(OUTCOMES))] * len(OUTCOMES),
     }
-    scores = compare_forecasters(holdout_rows(matches).where(F.lit(n_train > 0)), rivals)
-    lead = F.col("log_loss") - _log_loss_of("bookmaker")
-    return scores.withColumn("bookmaker_wins", lead > TOLERANCE)
+    scores = _scores_per_forecaster(holdout_rows(matches).where(F.lit(n_train > 0)), rivals)
+    lead = F.col("log_loss") - F.col("log_loss_of.bookmaker")
+    return scores.withColumn("bookmaker_wins", lead > TOLERANCE).drop("log_loss_of")
 
 
 def reliability(matches: DataFrame, forecast: Forecast, group: Sequence[str] = ()) -> DataFrame:
@@ -127,7 +122,19 @@ def confusion(matches: DataFrame, pick: Column) -> DataFrame:
     return counts.select(F.inline("cells")).withColumns(shares)
 
 
-def _log_loss_of(forecaster: str) -> Column:
-    """One forecaster's log-loss, on every row of a table with one row per forecaster."""
-    own = F.when(F.col("forecaster") == forecaster, F.col("log_loss"))
-    return F.max(own).over(Window.partitionBy())
+def _scores_per_forecaster(matches: DataFrame, rivals: Mapping[str, Forecast]) -> DataFrame:
+    """All forecasters scored in one pass. Each row has everyone's log-loss in `log_loss_of`."""
+    forecasts = {"bookmaker": bookmaker_forecast(), **rivals}
+    arrays = (F.array(*forecast).alias(name) for name, forecast in forecasts.items())
+    scores = (
+        F.struct(
+            F.lit(name).alias("forecaster"),
+            F.count("*").alias("n_test"),
+            *mean_scores([F.col(name)[index] for index in range(len(OUTCOMES))]),
+        ).alias(name)
+        for name in forecasts
+    )
+    wide = scorable(matches).select("result", *arrays).agg(*scores)
+    losses = F.struct(*(F.col(name)["log_loss"].alias(name) for name in forecasts))
+    rows = wide.select(F.inline(F.array(*forecasts)), losses.alias("log_loss_of"))
+    return rows.where(F.col("n_test") > 0)

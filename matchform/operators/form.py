@@ -75,14 +75,14 @@ def with_form_gap(
 def window_sweep(
     results: DataFrame, team_xg: DataFrame, windows: Sequence[int] = SWEEP_WINDOWS
 ) -> DataFrame:
-    """The form gap of every match for several window lengths, which share one sort."""
+    """The match table with the form gap for several window lengths, which share one sort."""
     lookbacks = [
         Lookback(window, {feature_name(window): F.avg(xg_margin())}, size=f"n_prior_{window}")
         for window in windows
     ]
     linked = reconcile.link_xg(results, _days_with(team_xg, lookbacks))
     gaps = (home_minus_away(name).alias(name) for name in map(feature_name, windows))
-    return reconcile.joined(linked).select("match_id", *gaps)
+    return reconcile.joined(linked).select(*reconcile.MATCH_COLUMNS, *gaps)
 
 
 def fixture_form(

@@ -6,7 +6,7 @@ strict mode: it raises with the number of violations and the first few, and coll
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from matchform.errors import LeakageError, PairingError, UnmappedNamesError, UnmatchedResultsError
@@ -14,6 +14,7 @@ from matchform.operators import reconcile
 from matchform.operators.form import DEFAULT_WINDOW, team_form, xg_margin
 from matchform.operators.keyed import earliest_per_key, first_rows
 from matchform.operators.ordering import with_position, with_preceding
+from matchform.operators.sides import SIDES, side_without
 from matchform.operators.trailing import GAME_ORDER, require_window
 from matchform.sources.schemas import SEASON
 from matchform.sources.scratch import materialize
@@ -37,6 +38,12 @@ def unmapped_names(results: DataFrame, aliases: DataFrame) -> DataFrame:
     return seen.join(aliases, "feed_name", "left_anti")
 
 
+def unmapped_rows(results: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The deliveries that hold an unknown name, in feed spelling, with the `unknown_side`."""
+    named = reconcile.with_canonical_names(results, aliases).where(~reconcile.names_are_known())
+    return named.select(*_as_delivered(), side_without("team").alias("unknown_side"))
+
+
 def unmapped_name_report(results: DataFrame, aliases: DataFrame) -> DataFrame:
     """`unmapped_names` numbered in sorted order, telling which of them are canonical names."""
     canonical = aliases.select("canonical_name").distinct()
@@ -57,18 +64,15 @@ def require_names_mapped(results: DataFrame, aliases: DataFrame) -> None:
         raise UnmappedNamesError(f"Team names without an alias: {names}{rest}")
 
 
+def unmatched_rows(linked: DataFrame) -> DataFrame:
+    """The deliveries that found no xG, in feed spelling, with the `missing_side`."""
+    missing_side = side_without("xg").alias("missing_side")
+    return reconcile.unmatched(linked).select(*_as_delivered(), missing_side)
+
+
 def unmatched_examples(linked: DataFrame, examples: int = EXAMPLES) -> DataFrame:
-    """Per league-season, the number of results without xG and the first few in feed spelling."""
-    missing = materialize(
-        reconcile.unmatched(linked).select(
-            *SEASON,
-            "row_id",
-            "match_date",
-            F.col("home_feed_name").alias("home_team"),
-            F.col("away_feed_name").alias("away_team"),
-            "missing_side",
-        )
-    )
+    """Per league-season, the number of `unmatched_rows` and the first few of them."""
+    missing = materialize(unmatched_rows(linked))
     counts = missing.groupBy(*SEASON).agg(F.count("*").alias("n_unmatched"))
     first = first_rows(missing, SEASON, ["match_date", "row_id"], examples)
     return first.join(counts, list(SEASON)).select(
@@ -152,6 +156,11 @@ def require_no_leakage(team_xg: DataFrame, window: int = DEFAULT_WINDOW) -> None
     _require_no_team_rows(same_day_leaks(team_xg, window), "follow another game on the same day")
 
 
+def _as_delivered() -> list[str | Column]:
+    spellings = (F.col(f"{side}_feed_name").alias(f"{side}_team") for side in SIDES)
+    return ["row_id", *SEASON, "match_date", *spellings]
+
+
 def _require_no_team_rows(violations: DataFrame, problem: str) -> None:
     count, first = _sample(violations, ["match_date", "game_id", "team"])
     if count:

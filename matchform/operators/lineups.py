@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from matchform.functions.forecasts import has_result
 from matchform.functions.values import difference
 from matchform.operators.leakage import guarded
-from matchform.operators.players import STATISTICS
-from matchform.operators.sides import join_sides, per_side
+from matchform.operators.players import FORM_COLUMNS, STATISTICS, team_stat_lookback
+from matchform.operators.sides import home_minus_away, join_sides, per_side
 from matchform.operators.splits import with_holdout
+from matchform.operators.trailing import before_each_day
+from matchform.sources.scratch import materialize
 
 _QUALITIES = (*STATISTICS.values(), "depth")
 PLAYER_FEATURES = tuple(f"{quality}_edge" for quality in _QUALITIES)
+AGGREGATE_FEATURES = tuple(f"team_{short}_edge" for short in STATISTICS.values())
 
 
 def squad_depth(player_form: DataFrame) -> DataFrame:
@@ -60,6 +63,17 @@ def lineup_features(features: DataFrame, strength: DataFrame, team_feature: str)
     return with_holdout(rows)
 
 
+def with_team_aggregates(matches: DataFrame, weighted_stats: DataFrame, window: int) -> DataFrame:
+    """Add the home side's lead in each minutes-weighted statistic over the teams' latest games.
+
+    These are the player statistics without the knowledge of who is going to play.
+    """
+    days = before_each_day(weighted_stats, ["team"], team_stat_lookback(window))
+    form = materialize(days.select("team", "match_date", *FORM_COLUMNS))
+    leads = (home_minus_away(f).alias(name) for f, name in zip(FORM_COLUMNS, AGGREGATE_FEATURES))
+    return join_sides(matches, form).select(*matches.columns, *leads)
+
+
 def starter_signs(matches: DataFrame, starts: DataFrame) -> DataFrame:
     """One row per match and starter, with `sign` 1 for the home team and -1 for the away team.
 

@@ -78,12 +78,17 @@ def minutes_weighted_stats(feed: DataFrame) -> DataFrame:
 
 def team_stat_form(weighted_stats: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Before each game, the team's mean minutes-weighted statistics over its latest games."""
-    measures = {f"form_{short}": F.avg(f"weighted_{short}") for short in STATISTICS.values()}
-    return with_lookbacks(weighted_stats, ["team"], Lookback(window, measures)).select(
+    return with_lookbacks(weighted_stats, ["team"], team_stat_lookback(window)).select(
         "game_id", "team", "match_date", "n_prior", *FORM_COLUMNS
     )
 
 
+def team_stat_lookback(window: int) -> Lookback:
+    """The means of `minutes_weighted_stats` under the names in `FORM_COLUMNS`."""
+    means = (F.avg(f"weighted_{short}") for short in STATISTICS.values())
+    return Lookback(window, dict(zip(FORM_COLUMNS, means)))
+
+
 def player_form(feed: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """For every listed player, the mean statistics over the latest games actually played.
 

@@ -88,13 +88,8 @@ def joined(linked: DataFrame) -> DataFrame:
 
 
 def unmatched(linked: DataFrame) -> DataFrame:
-    """The linked results that lack xG, with the `missing_side`: home, away or both."""
-    missing_side = (
-        F.when(F.col("away_xg").isNotNull(), "home")
-        .when(F.col("home_xg").isNotNull(), "away")
-        .otherwise("both")
-    )
-    return linked.where(F.col("status") == "no_xg").withColumn("missing_side", missing_side)
+    """The linked results in which a team has no game that day."""
+    return linked.where(F.col("status") == "no_xg")
 
 
 def matches(linked: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.functions.generators import rows_of
+from matchform.operators import reconcile
 from matchform.operators.keyed import first_rows
 from matchform.operators.ordering import with_position
 from matchform.operators.splits import MATCH_ORDER
@@ -34,22 +36,36 @@ def stage_shapes(stages: Mapping[str, DataFrame], features: Sequence[str]) -> Da
     return reduce(DataFrame.unionByName, (shape(name, rows) for name, rows in stages.items()))
 
 
+def feature_coverage(linked: DataFrame, window: int) -> DataFrame:
+    """Per league-season, the matches with a form feature and those with a full window behind it."""
+    fewest_games = F.least("home_n_prior", "away_n_prior")
+    return (
+        reconcile.joined(linked)
+        .groupBy(*SEASON)
+        .agg(
+            F.count("*").alias("n_matches"),
+            F.count_if(fewest_games > 0).alias("n_with_feature"),
+            F.count_if(fewest_games == window).alias("n_with_full_window"),
+        )
+    )
+
+
 def feature_summary(features: DataFrame, feature: str) -> DataFrame:
     """Coverage, moments and exact quartiles of a feature per league-season and over all matches.
 
     Spark's exact percentile gathers a group's values in one task. Here the values are sorted
     across the cluster, and each quartile is read off at its position.
     """
-    own = F.struct(F.lit(False).alias("is_total"), *SEASON)
-    total = F.struct(F.lit(True).alias("is_total"), *(F.lit("all").alias(name) for name in SEASON))
-    group = ["is_total", *SEASON]
+    own = {"is_total": F.lit(False), "league": F.col("league"), "season": F.col("season")}
+    total = {"is_total": F.lit(True), "league": F.lit("all"), "season": F.lit("all")}
+    group = list(own)
     matches = materialize(features.select(*SEASON, "match_id", F.col(feature).alias("value")))
-    scoped = matches.select(F.inline(F.array(own, total)), "match_id", "value")
+    scoped = matches.select(rows_of([own, total]), "match_id", "value")
 
     placed = with_position(scoped.where(F.col("value").isNotNull()), ["value", "match_id"], group)
     # One row that is no match makes sure that the total is reported even for an empty table.
     blanks = scoped.where(F.col("value").isNull()).unionByName(
-        features.sparkSession.range(0, 1, numPartitions=1).select(F.inline(F.array(total))),
+        features.sparkSession.range(0, 1, numPartitions=1).select(rows_of([total])),
         allowMissingColumns=True,
     )
     return (

@@ -5,16 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.functions.generators import rows_of
+
 SIDES = ("home", "away")
 
 
 def per_side(fields: Callable[[str, str], dict[str, Column]]) -> Column:
     """A generator of a home and an away row, each with the `fields(side, other_side)`."""
-    rows = [
-        F.struct(*(value.alias(name) for name, value in fields(side, other).items()))
-        for side, other in (SIDES, SIDES[::-1])
-    ]
-    return F.inline(F.array(*rows))
+    return rows_of([fields("home", "away"), fields("away", "home")])
 
 
 def join_sides(
@@ -34,3 +32,9 @@ def join_sides(
 def home_minus_away(name: str) -> Column:
     """`home_<name>` minus `away_<name>`; null if either is."""
     return F.col(f"home_{name}") - F.col(f"away_{name}")
+
+
+def side_without(name: str) -> Column:
+    """Whose `<side>_<name>` is null: `home`, `away` or `both`."""
+    home, away = (F.col(f"{side}_{name}").isNull() for side in SIDES)
+    return F.when(home & away, "both").when(home, "home").when(away, "away")

@@ -1,12 +1,12 @@
 """Dividing matches into training and test data by time, never at random."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.operators.ordering import with_position
-from matchform.sources.scratch import materialize
 
 MATCH_ORDER = ("match_date", "match_id")
 HOLDOUT_PARTS = 5
@@ -34,18 +34,14 @@ def holdout_rows(matches: DataFrame) -> DataFrame:
 def with_blocks(matches: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add the `block`, from 0 to `folds`: stretches of time with about equally many matches.
 
-    A day is never divided. The running count is taken over one row per calendar day.
+    A day is never divided. The blocks are laid out over the number of matches per calendar day,
+    a short list whatever the data's size, and then applied as a few comparisons of dates.
     """
-    days = matches.groupBy("match_date").agg(F.count("*").alias("n_matches"))
-    calendar = Window.orderBy("match_date")
-    everything = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = days.select(
-        "match_date",
-        (F.sum("n_matches").over(calendar) - F.col("n_matches")).alias("n_earlier"),
-        F.sum("n_matches").over(everything).alias("n_all"),
-    )
-    block = F.expr(f"{folds + 1} * n_earlier div n_all").cast("int").alias("block")
-    return matches.join(materialize(counted.select("match_date", block)), "match_date")
+    days = sorted(matches.groupBy("match_date").count().collect())
+    n_earlier = [0, *accumulate(n_matches for _, n_matches in days)]
+    last_days = {(folds + 1) * n // n_earlier[-1]: day for (day, _), n in zip(days, n_earlier)}
+    blocks = (F.when(F.col("match_date") <= day, block) for block, day in last_days.items())
+    return matches.withColumn("block", F.coalesce(*blocks, F.lit(folds)))
 
 
 def expanding_folds(matches: DataFrame, folds: int = FOLDS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that turn each raw feed into clean stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,14 +10,15 @@ from matchform.operators.ordering import with_position
 from matchform.plans.merges import merge_versions
 from matchform.plans.stages import Stages
 from matchform.sources.feeds import Feeds
+from matchform.sources.schemas import SEASON
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table, write_all
 
 
-def store_typed_results(feeds: Feeds, output: str, by_season: bool = True) -> Table:
+def store_typed_results(feeds: Feeds, output: str, partition_by: Sequence[str] = SEASON) -> Table:
     """Write `typed_results`, and `invalid_results` for the deliveries that cannot name a match."""
     raw = feeds.read("results_raw")
-    typed = Table(feeds.spark, f"{output}/typed_results", by_season=by_season)
+    typed = Table(feeds.spark, f"{output}/typed_results", partition_by=partition_by)
     invalid = Table(feeds.spark, f"{output}/invalid_results")
     write_all({typed: results.typed_results(raw), invalid: results.invalid_deliveries(raw)})
     return typed
@@ -38,7 +41,7 @@ def export_sorted_team_xg(feeds: Feeds, output: str) -> Table:
 def store_appearances(feeds: Feeds, output: str) -> Table:
     """Write `appearances` by league and season, and `rejected_appearances` with the reasons."""
     checked = materialize(players.checked_appearances(feeds.read("appearances")))
-    valid = Table(feeds.spark, f"{output}/appearances", by_season=True)
+    valid = Table(feeds.spark, f"{output}/appearances", partition_by=SEASON)
     rejected = Table(feeds.spark, f"{output}/rejected_appearances")
     write_all(
         {
@@ -57,6 +60,7 @@ def merge_results(load: DataFrame, output: str) -> Table:
         key=results.FEED_MATCH,
         order=results.DELIVERY_ORDER,
         summaries={"n_versions": F.count("*"), "first_received_at": F.min("received_at")},
+        partition_by=["match_date"],
     )
 
 

@@ -89,7 +89,7 @@ class FeatureStore:
         linked = form.link_form(update.candidates, update.team_xg, self._window)
         with raising_leakage_errors():
             fresh = materialize(form.match_features(linked, self._window))
-        stale = self.features.read_or_empty(fresh).join(update.candidates, "match_id", "left_semi")
+        stale = self.features.read_near(fresh).join(update.candidates, "match_id", "left_semi")
         self.features.replace(fresh, clear=update.candidates.join(fresh, "match_id", "left_anti"))
         update.commit()
         return _changes(stale, fresh, form.feature_name(self._window))

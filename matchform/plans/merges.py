@@ -21,6 +21,8 @@ class Revision:
 
     Update the tables that derive from this one first and `commit` last. If the job stops in
     between, the repeated load finds the same change again and repairs the derived tables.
+
+    Of a partitioned table, `stored` and all that follows from it cover the touched partitions.
     """
 
     table: Table
@@ -31,7 +33,7 @@ class Revision:
     def of(cls, table: Table, load: DataFrame, order: Sequence[str]) -> "Revision":
         """Find the rows of `load` that come later in `order` than any other row of their key."""
         newest = materialize(latest_per_key(load, table.key, order))
-        stored = table.read_or_empty(newest)
+        stored = table.read_near(newest)
         if not table.version():
             return cls(table, stored, newest)
 
@@ -67,14 +69,15 @@ def merge_versions(
     key: Sequence[str],
     order: Sequence[str],
     summaries: Mapping[str, Column],
+    partition_by: Sequence[str] = (),
 ) -> Table:
     """Keep every distinct version of a key in `history`, and return `current` with the latest.
 
     `summaries` are aggregates over a key's versions that `current` carries, such as their number.
     They are worked out afresh from the history, so a repeated load cannot count twice.
     """
-    history = Table(load.sparkSession, f"{folder}/history", key=[*key, *order])
-    current = Table(load.sparkSession, f"{folder}/current", key=key)
+    history = Table(load.sparkSession, f"{folder}/history", [*key, *order], partition_by)
+    current = Table(load.sparkSession, f"{folder}/current", key, partition_by)
 
     def latest(versions: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*load.columns), F.struct(*order)).alias("row")
@@ -85,6 +88,5 @@ def merge_versions(
         return current.write(latest(history.insert_missing(load.distinct()).read()))
 
     load = materialize(load.distinct())
-    rows = latest(history.insert_missing(load).read().join(load, current.key, "left_semi"))
-    stored = current.read().join(load, current.key, "left_semi")
-    return current.replace(rows.subtract(stored.select(*rows.columns)))
+    rows = latest(history.insert_missing(load).read_near(load).join(load, current.key, "left_semi"))
+    return current.replace(rows.subtract(current.read_matching(load).select(*rows.columns)))

@@ -33,7 +33,7 @@ def store_first_downloads(downloads: DataFrame, output: str) -> Table:
 
     The bytes are kept as they came, readable or not, and a stored file is never rewritten.
     """
-    store = Table(downloads.sparkSession, f"{output}/raw_files", key=SEASON, by_season=True)
+    store = Table(downloads.sparkSession, f"{output}/raw_files", key=SEASON, partition_by=SEASON)
     return store.insert_missing(first_downloads(downloads))
 
 
@@ -47,7 +47,7 @@ class SeasonResults:
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
         self._landing = LandingZone(spark, f"{output}/landing")
-        self.results = Table(spark, f"{output}/results", key=SEASON, by_season=True)
+        self.results = Table(spark, f"{output}/results", key=SEASON, partition_by=SEASON)
         self.sources = Table(spark, f"{output}/sources", key=SEASON)
         self.rejected_files = Table(spark, f"{output}/rejected_files", key=["file_id"])
 
@@ -93,6 +93,6 @@ class SeasonResults:
         )
 
     def _worth_reading(self, downloads: DataFrame) -> DataFrame:
-        rejected = self.rejected_files.read_or_empty(downloads)
-        stored = self.sources.read_or_empty(downloads)
+        rejected = self.rejected_files.read_near(downloads)
+        stored = self.sources.read_near(downloads)
         return downloads.join(rejected, "file_id", "left_anti").join(stored, "file_id", "left_anti")

@@ -69,7 +69,7 @@ def run_seasons(
 
     passed = linked.join(report.where(F.col("status") == "ok"), list(SEASON), "left_semi")
     runs = SeasonRuns(
-        Table(spark, f"{output}/season_features", key=SEASON, by_season=True),
+        Table(spark, f"{output}/season_features", key=SEASON, partition_by=SEASON),
         Table(spark, f"{output}/season_report", key=SEASON),
     )
     with raising_leakage_errors():

@@ -73,10 +73,13 @@ class Stages:
     def matches(self) -> DataFrame:
         return reconcile.matches(self.linked)
 
+    @cached_property
+    def linked_with_form(self) -> DataFrame:
+        return form.link_form(self.candidates, self.team_xg, self.window)
+
     @cached_property
     def features(self) -> DataFrame:
-        linked = form.link_form(self.candidates, self.team_xg, self.window)
-        return form.match_features(linked, self.window)
+        return form.match_features(self.linked_with_form, self.window)
 
     @cached_property
     def split_features(self) -> DataFrame:

@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from matchform.queries import baselines, features, feeds, files, models, players, quality, streams
+from matchform.queries import (
+    baselines,
+    comparisons,
+    features,
+    feeds,
+    files,
+    models,
+    players,
+    quality,
+    streams,
+)
 
-MODULES = (files, feeds, quality, features, baselines, players, models, streams)
+MODULES = (files, feeds, quality, features, baselines, players, models, comparisons, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -40,7 +40,8 @@ def incremental_features(
 def form_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's form feature for windows of 1, 3, 5, 10 and 20 games."""
     stages = Stages.at(spark, data_dir)
-    return form.window_sweep(stages.candidates, stages.team_xg)
+    swept = form.window_sweep(stages.candidates, stages.team_xg)
+    return swept.select("match_id", *map(form.feature_name, form.SWEEP_WINDOWS))
 
 
 def upcoming_fixture_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,12 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stage_shapes(frames, features=["xg_diff_roll", stages.feature])
 
 
+def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league-season, how many matches have the feature, and how many from five full games."""
+    stages = Stages.at(spark, data_dir)
+    return reports.feature_coverage(stages.linked_with_form, stages.window)
+
+
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, mean, spread and exact quartiles of the feature, per league-season and overall."""
     stages = Stages.at(spark, data_dir)

@@ -11,7 +11,7 @@ from matchform.sources.scratch import scratch_folder
 def typed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery that names a match, once and typed. The others are quarantined."""
     feeds = Feeds(spark, data_dir)
-    return feed_tables.store_typed_results(feeds, scratch_folder(spark), by_season=False).read()
+    return feed_tables.store_typed_results(feeds, scratch_folder(spark), partition_by=()).read()
 
 
 def scan_league_season(
@@ -22,7 +22,7 @@ def scan_league_season(
 ) -> DataFrame:
     """One league-season of the stored typed results, read without opening the others."""
     table = feed_tables.store_typed_results(Feeds(spark, data_dir), scratch_folder(spark))
-    return table.read_season(league, season)
+    return table.read(league=league, season=season)
 
 
 def upsert_results(spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_END) -> DataFrame:
@@ -53,9 +53,9 @@ def sorted_team_xg(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_tables.export_sorted_team_xg(Feeds(spark, data_dir), scratch_folder(spark)).read()
 
 
-def reconcile_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_matches(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each match's latest result and prices with both teams' xG, under canonical names."""
-    return matches.build_matches(Feeds(spark, data_dir), scratch_folder(spark)).read()
+    return matches.build_matches(Feeds(spark, data_dir), scratch_folder(spark), strict).read()
 
 
 def rejected_results(spark: SparkSession, data_dir: str) -> DataFrame:

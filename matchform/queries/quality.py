@@ -48,6 +48,17 @@ def gate_no_leakage(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return gates.same_day_leaks(team_xg)
 
 
+def unmapped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery that the name gate objects to, and on which side the unknown name stands."""
+    stages = Stages.at(spark, data_dir)
+    return gates.unmapped_rows(stages.typed_results, stages.aliases)
+
+
+def unmatched_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result that found no xG, where the join gate shows only five per league-season."""
+    return gates.unmatched_rows(Stages.at(spark, data_dir).linked)
+
+
 def odds_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league-season, the deliveries with bad results or prices, and the bookmaker's margin."""
     return results.price_and_result_audit(Feeds(spark, data_dir).read("results_raw"))

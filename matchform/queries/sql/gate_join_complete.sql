@@ -1,11 +1,8 @@
--- uses: candidates
+-- uses: unmatched_matches
 SELECT league, season,
-       row_number() OVER (PARTITION BY league, season ORDER BY match_date, row_id)::INT
-           AS example_no,
-       row_id, match_date, home_feed_name AS home_team, away_feed_name AS away_team,
-       CASE WHEN n_away_games > 0 THEN 'home' WHEN n_home_games > 0 THEN 'away' ELSE 'both' END
-           AS missing_side,
-       count(*) OVER (PARTITION BY league, season) AS n_unmatched
-FROM candidates
-WHERE n_home_games = 0 OR n_away_games = 0
+       row_number() OVER (of_season ORDER BY match_date, row_id)::INT AS example_no,
+       row_id, match_date, home_team, away_team, missing_side,
+       count(*) OVER of_season AS n_unmatched
+FROM unmatched_matches
+WINDOW of_season AS (PARTITION BY league, season)
 QUALIFY example_no <= 5

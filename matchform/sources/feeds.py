@@ -55,13 +55,11 @@ class Feeds:
         return reader.load(f"{self.folder}/{feed}[.]{file_format}")
 
     def fingerprint(self, feeds: Sequence[str]) -> str:
-        """A digest that changes when files of these feeds come, go or change in size."""
-        folder, digest = Folder(self.spark, self.folder), hashlib.sha256()
-        for feed in feeds:
-            if found := self._find(feed):
-                size = folder.size_of(f"{feed}.{found[1]}")
-                digest.update(repr((size, sorted(self.read(feed).inputFiles()))).encode())
-        return digest.hexdigest()
+        """A digest that changes when files of these feeds come, go or are rewritten."""
+        folder = Folder(self.spark, self.folder)
+        names = [f"{feed}.{file_format}" for feed in feeds for file_format in FORMATS]
+        states = {folder.path(name): folder.state_of(name) for name in names if folder.holds(name)}
+        return hashlib.sha256(repr(states).encode()).hexdigest()
 
     def _find(self, feed: str) -> tuple[str, str] | None:
         folder = Folder(self.spark, self.folder)

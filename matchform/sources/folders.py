@@ -26,6 +26,12 @@ class Folder:
     def size_of(self, name: str) -> int:
         return self._files.getContentSummary(self._locate(name)).getLength()
 
+    def state_of(self, name: str) -> tuple[int, int, int]:
+        """The bytes, the number of files and the modification time of a file or subfolder."""
+        content = self._files.getContentSummary(self._locate(name))
+        modified = self._files.getFileStatus(self._locate(name)).getModificationTime()
+        return content.getLength(), content.getFileCount(), modified
+
     def create_subfolder(self, name: str) -> str:
         """Make sure that the subfolder exists and return its full URI."""
         self._files.mkdirs(self._locate(name))

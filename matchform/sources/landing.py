@@ -31,7 +31,7 @@ class LandingZone:
 
     def land(self, downloads: DataFrame) -> DataFrame:
         """Write the downloads that are not here yet; return all of them as read from the folder."""
-        fresh = downloads.join(self._catalog.read_or_empty(downloads), "file_id", "left_anti")
+        fresh = downloads.join(self._catalog.read_near(downloads), "file_id", "left_anti")
         fresh = fresh.withColumn("n_bytes", F.length("file_bytes"))
         entry = fresh.drop("file_bytes").schema.add("landed_as", "string")
         write = partial(_write_files, self._folder.create_subfolder("files"))

@@ -15,27 +15,33 @@ from pyspark.sql.types import StructType
 from matchform.errors import SchemaError
 from matchform.session import concurrently
 from matchform.sources.folders import CommitLog
-from matchform.sources.schemas import SEASON
 
-SEASON_FOLDERS = ("league_folder", "season_folder")
 MAX_PATCHES = 8
 
+# A load that touches more folders than this gains little from listing them.
+MAX_FOLDERS_IN_FILTER = 1000
+
 
 class Table:
     """A stored table. Readers need only the path; the rest is recorded with each commit.
 
-    `key` names the unit of change, which may be one row or a whole league-season.
-    `by_season` gives each league and season a folder; a key must then include both.
+    `key` names the unit of change, which may be one row or a whole league-season. `partition_by`
+    gives each value of a text column, or each month of `match_date`, a folder of its own. Where
+    there is a key, it must include those columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), by_season: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ):
-        if by_season and key and not set(SEASON) <= set(key):
-            raise ValueError(f"The key of a table by season must include {SEASON}")
+        if key and not set(partition_by) <= set(key):
+            raise ValueError(f"The key {key} must include the partition columns {partition_by}")
         self.spark = spark
         self.key = list(key)
-        self._by_season = by_season
+        self._partition_by = list(partition_by)
         self._log = CommitLog(spark, path)
 
     def version(self) -> int:
@@ -52,27 +58,42 @@ class Table:
         note = self._log.require_latest()
         return [self._log.path(name) for name in (note["base"], *note["patches"])]
 
-    def read(self) -> DataFrame:
-        return self._current(self._log.require_latest()).drop(*SEASON_FOLDERS)
-
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The stored rows, or none in the shape of `like` before the first write."""
-        return self.read() if self.version() else like.limit(0)
-
-    def read_season(self, league: str, season: str) -> DataFrame:
-        """One league-season. In a table laid out by season no other file is opened."""
+    def read(self, **values: object) -> DataFrame:
+        """The rows, or those with the given column values. Other partitions are not opened."""
         note = self._log.require_latest()
-        wanted = (F.col("league") == league) & (F.col("season") == season)
-        if not note["by_season"]:
-            return self._current(note).where(wanted)
-        for folder, value in zip(SEASON_FOLDERS, (league, season)):
-            wanted &= F.col(folder) == _folder_name(F.lit(value))
-        return self._current(note, wanted).drop(*SEASON_FOLDERS)
+        partitions = F.lit(True)
+        for column in values.keys() & note["partition_by"]:
+            partitions &= F.col(_folder(column)) == _folder_name(column, F.lit(values[column]))
+        rows = self._current(note, partitions)
+        for column, value in values.items():
+            rows = rows.where(F.col(column) == value)
+        return rows
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions that `rows` fall into; before the first write, an empty `rows`."""
+        note = self._log.latest()
+        if note is None:
+            return rows.limit(0)
+        if columns := note["partition_by"]:
+            path = F.concat_ws("/", *(_folder_name(column, F.col(column)) for column in columns))
+            touched = [row[0] for row in rows.select(path).distinct().take(MAX_FOLDERS_IN_FILTER)]
+            if len(touched) < MAX_FOLDERS_IN_FILTER:
+                return self._current(note, F.concat_ws("/", *map(_folder, columns)).isin(touched))
+        return self._current(note)
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with `rows`. Few keys do not shuffle the table."""
+        return self.read_near(rows).join(rows, self.key, "left_semi")
 
     def write(self, rows: DataFrame, label: str | None = None) -> "Table":
         """Make `rows` the whole content of the table."""
-        layout = {"key": self.key, "by_season": self._by_season, "schema": rows.schema.jsonValue()}
-        self._rebase({**layout, "label": label}, rows, follows=self._log.latest())
+        note = {
+            "key": self.key,
+            "partition_by": self._partition_by,
+            "schema": rows.schema.jsonValue(),
+            "label": label,
+        }
+        self._rebase(note, rows, follows=self._log.latest())
         return self
 
     def write_once(self, label: str, build: Callable[[], DataFrame]) -> "Table":
@@ -93,6 +114,7 @@ class Table:
         stored = StructType.fromJson(note["schema"])
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
             raise SchemaError(f"{self._log.root} holds {stored.simpleString()}, not {rows.dtypes}")
+
         patch = rows.withColumn("_cleared", F.lit(False))
         if clear is not None:
             cleared = clear.select(*note["key"], F.lit(True).alias("_cleared"))
@@ -104,8 +126,8 @@ class Table:
 
     def insert_missing(self, rows: DataFrame) -> "Table":
         """Add the rows whose key is not stored yet."""
-        stored = self.read_or_empty(rows).select(*self.key).join(rows, self.key, "left_semi")
-        return self.replace(rows.join(stored, self.key, "left_anti").select(*rows.columns))
+        missing = rows.join(self.read_matching(rows), self.key, "left_anti")
+        return self.replace(missing.select(*rows.columns))
 
     def _add_patch(self, note: dict, name: str) -> None:
         """Commit a patch. Many small patches are folded into one, large ones into the base."""
@@ -121,16 +143,16 @@ class Table:
     def _rebase(self, note: dict, rows: DataFrame, follows: dict | None) -> None:
         self._log.commit({**note, "base": self._save(note, rows), "patches": []}, follows)
 
-    def _current(self, note: dict, wanted: Column | str = "true") -> DataFrame:
-        base = self._load(note, note["base"]).where(wanted).drop("_cleared")
-        if not note["patches"]:
-            return base
-        patched = self._newest_patch_rows(note, wanted)
-        kept = base.join(patched, note["key"], "left_anti").select(*base.columns)
-        return kept.unionByName(patched.where(~F.col("_cleared")).drop("_cleared"))
+    def _current(self, note: dict, partitions: Column | str = "true") -> DataFrame:
+        rows = self._load(note, note["base"]).where(partitions)
+        if note["patches"]:
+            patched = self._newest_patch_rows(note, partitions)
+            kept = rows.join(patched, note["key"], "left_anti")
+            rows = kept.unionByName(patched.where(~F.col("_cleared")))
+        return rows.select(*StructType.fromJson(note["schema"]).names)
 
-    def _newest_patch_rows(self, note: dict, wanted: Column | str = "true") -> DataFrame:
-        patches = [self._load(note, name).where(wanted) for name in note["patches"]]
+    def _newest_patch_rows(self, note: dict, partitions: Column | str = "true") -> DataFrame:
+        patches = [self._load(note, name).where(partitions) for name in note["patches"]]
         if len(patches) == 1:
             return patches[0]
         rows = reduce(
@@ -142,19 +164,17 @@ class Table:
 
     def _save(self, note: dict, rows: DataFrame) -> str:
         name = self._log.fresh_name()
-        writer = rows.write
-        if note["by_season"]:
-            folders = {f: _folder_name(F.col(c)) for f, c in zip(SEASON_FOLDERS, SEASON)}
-            # Rebalancing gives an ordinary season one file and spreads a huge one over many tasks.
-            balanced = rows.withColumns(folders).hint("rebalance", *SEASON_FOLDERS)
-            writer = balanced.write.partitionBy(*SEASON_FOLDERS)
-        writer.parquet(self._log.path(name))
+        folders = {_folder(by): _folder_name(by, F.col(by)) for by in note["partition_by"]}
+        if folders:
+            # Rebalancing gives an ordinary partition one file and spreads a huge one over tasks.
+            rows = rows.withColumns(folders).hint("rebalance", *folders)
+        rows.write.parquet(self._log.path(name), partitionBy=list(folders))
         return name
 
     def _load(self, note: dict, name: str) -> DataFrame:
         schema = StructType.fromJson(note["schema"]).add("_cleared", "boolean")
-        for folder in SEASON_FOLDERS if note["by_season"] else ():
-            schema.add(folder, "string")
+        for column in note["partition_by"]:
+            schema.add(_folder(column), "string")
         return self.spark.read.schema(schema).parquet(self._log.path(name))
 
 
@@ -164,7 +184,13 @@ def write_all(contents: Mapping[Table, DataFrame]) -> None:
     concurrently(spark, *(partial(table.write, rows) for table, rows in contents.items()))
 
 
-def _folder_name(value: Column) -> Column:
-    """A short ASCII name for any text. The exact value stays in the rows."""
+def _folder(column: str) -> str:
+    return f"{column}_folder"
+
+
+def _folder_name(column: str, value: Column) -> Column:
+    """The month of a match date, or a short ASCII name for any text. Rows keep the exact value."""
+    if column == "match_date":
+        return F.trunc(value, "month").cast("string")
     readable = F.left(F.regexp_replace(value, "[^A-Za-z0-9-]+", "_"), F.lit(80))
     return F.concat(readable, F.lit("_"), F.hex(F.crc32(value.cast("binary"))))

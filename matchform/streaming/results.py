@@ -20,6 +20,9 @@ from matchform.streaming.runner import LiveTable, Pace, start
 
 LEAGUE_MONTH = ["league", "month_start"]
 
+# Stored results lie in one folder per month, so a batch reads only the months of its matches.
+BY_MONTH = ["match_date"]
+
 
 def follow_season_files(feeds: Feeds, output: str, pace: Pace = Pace()) -> LiveTable:
     """Keep the tables of `SeasonResults` on each league-season's newest usable file."""
@@ -34,7 +37,7 @@ def follow_results(feeds: Feeds, output: str, pace: Pace = Pace()) -> LiveTable:
 
     Deliveries that cannot name a match go to `live_invalid_results` with the reason.
     """
-    current = Table(feeds.spark, f"{output}/live_results", key=FEED_MATCH)
+    current = Table(feeds.spark, f"{output}/live_results", FEED_MATCH, BY_MONTH)
     invalid = Table(feeds.spark, f"{output}/live_invalid_results", key=["row_id"])
 
     def merge(batch: DataFrame) -> None:
@@ -54,7 +57,7 @@ def follow_bookmaker_loss(feeds: Feeds, output: str, pace: Pace = Pace()) -> Liv
     A correction must take back what its match contributed, which a streaming aggregate cannot do.
     So the latest deliveries are stored, and the months that a batch touches are scored again.
     """
-    latest = Table(feeds.spark, f"{output}/monthly_scores_state", key=FEED_MATCH)
+    latest = Table(feeds.spark, f"{output}/monthly_scores_state", FEED_MATCH, BY_MONTH)
     scores = Table(feeds.spark, f"{output}/monthly_scores", key=LEAGUE_MONTH)
 
     def merge(batch: DataFrame) -> None:

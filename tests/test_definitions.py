@@ -12,7 +12,7 @@ QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if definitions.exists(name)]
 
 # Reports that have their fixed rows even when there is nothing to report on.
-ROWS_WITHOUT_DATA = {"approx_player_coverage": 1, "feature_inflation": 6}
+ROWS_WITHOUT_DATA = {"approx_player_coverage": 1, "feature_inflation": 6, "model_confusion": 18}
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from matchform.operators import bootstrap, collinearity
-from matchform.queries import features, models, players
+from matchform.queries import comparisons, features, players
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, defined_frame
 from tests.support.feeds import frame
@@ -46,7 +46,7 @@ def test_the_bootstrap_interval_is_close_to_the_normal_one(spark, sample):
     gaps = by_hand.losses(test, model) - by_hand.losses(test, book)
     mean, error = gaps.mean(), gaps.std(ddof=1) / math.sqrt(len(gaps))
 
-    found = models.log_loss_gap_interval(spark, sample).first()
+    found = comparisons.log_loss_gap_interval(spark, sample).first()
     assert found[:3] == pytest.approx((len(gaps), mean, error), abs=1e-6)
     assert found[3:] == pytest.approx((mean - 1.96 * error, mean + 1.96 * error), abs=error / 2)
 

@@ -1,4 +1,4 @@
-"""Stored tables: atomic changes, patches, and the layout by league and season."""
+"""Stored tables: atomic changes, patches, and partitions."""
 
 import random
 from pathlib import Path
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from matchform.errors import SchemaError
 from matchform.sources import tables
 from matchform.sources.folders import CommitLog
+from matchform.sources.schemas import SEASON
 from matchform.sources.tables import Table
-from tests.support.feeds import frame
+from tests.support.feeds import day, frame
 
 PAIRS = "id bigint, value string"
 SEASON_ROWS = "league string, season string, value int"
@@ -90,17 +91,32 @@ def test_of_two_writers_from_one_state_only_the_first_commits(spark, output):
 def test_any_league_and_season_survives_the_folder_layout(spark, output):
     leagues = ["", " ", "a/b=c%20", "A/B=C%20", "División Baja", "リーグ" * 100, "_x", ".x", "007"]
     rows = [(league, season, 1) for league in leagues for season in ("2022", "2022-01-01")]
-    table = Table(spark, output, by_season=True).write(frame(spark, SEASON_ROWS, rows))
+    table = Table(spark, output, partition_by=SEASON).write(frame(spark, SEASON_ROWS, rows))
     assert content(table.read()) == sorted(rows)
     for league in leagues[:6]:
-        assert content(table.read_season(league, "2022")) == [(league, "2022", 1)]
-    assert table.read_season("absent", "2022").isEmpty()
+        assert content(table.read(league=league, season="2022")) == [(league, "2022", 1)]
+    assert table.read(league="absent").isEmpty()
 
 
 def test_reading_one_season_opens_no_other_file(spark, output):
-    table = Table(spark, output, key=["league", "season"], by_season=True)
+    table = Table(spark, output, key=SEASON, partition_by=SEASON)
     table.write(frame(spark, SEASON_ROWS, [("North", "2022", 1), ("South", "2022", 2)]))
     table.replace(frame(spark, SEASON_ROWS, [("North", "2022", 3), ("South", "2022", 4)]))
     for file in Path(output).glob("data/*/league_folder=South*/*/*.parquet"):
         file.write_bytes(b"corrupted on purpose")
-    assert content(table.read_season("North", "2022")) == [("North", "2022", 3)]
+    assert content(table.read(league="North", season="2022")) == [("North", "2022", 3)]
+
+
+def test_looking_up_keys_opens_only_their_months(spark, output, monkeypatch):
+    def days(*numbers: int):
+        return frame(spark, "match_date date", [(day(number),) for number in numbers])
+
+    table = Table(spark, output, key=["match_date"], partition_by=["match_date"])
+    table.write(days(0, 1, 40, 80))
+    with monkeypatch.context() as too_many_to_list:
+        too_many_to_list.setattr(tables, "MAX_FOLDERS_IN_FILTER", 2)
+        assert table.read_matching(days(0, 40, 80)).count() == 3
+
+    (september,) = Path(output).glob("data/*/match_date_folder=2022-09-01/*.parquet")
+    september.write_bytes(b"corrupted on purpose")
+    assert content(table.read_matching(days(1, 2, 80))) == [(day(1),), (day(80),)]
