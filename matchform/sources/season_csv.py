@@ -33,34 +33,24 @@ def parse_files(files: DataFrame) -> DataFrame:
     Every row tells the file's `missing_columns`; a file that misses any has only its header row.
     Lines without a value in any required column are skipped.
     """
-    lines = files.select(
-        *FILE_COLUMNS, F.split(F.decode("file_bytes", ENCODING), r"\r?\n").alias("lines")
-    )
-    headed = lines.withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquoted))
     required = F.lit(list(REQUIRED_COLUMNS))
-    located = headed.withColumns(
-        {
-            "places": F.transform(required, lambda name: F.array_position("header", name)),
-            "missing_columns": F.array_join(F.array_except(required, "header"), ","),
-        }
-    )
-    split = located.select("*", F.posexplode("lines").alias("line_no", "line")).withColumns(
-        {"is_header": F.col("line_no") == 0, "fields": _fields(F.col("line"))}
+    places = F.transform(required, lambda name: F.array_position("header", name).cast("int") - 1)
+    lines = (
+        files.withColumn("lines", F.split(F.decode("file_bytes", ENCODING), r"\r?\n"))
+        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquoted))
+        .withColumn("missing_columns", F.array_join(F.array_except(required, "header"), ","))
+        .withColumn("places", places)
+        .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .withColumns({"is_header": F.col("line_no") == 0, "fields": _fields(F.col("line"))})
     )
     is_data = ~F.col("is_header") & (F.col("missing_columns") == "")
-    values = [
-        _unquoted(F.get("fields", (F.get("places", index) - 1).cast("int"))).alias(name)
-        for index, name in enumerate(REQUIRED_COLUMNS.values())
-    ]
-    # Behind a generator the fields are split once per line. As plain columns, Spark would copy
-    # the split into the filter below, once for each of the seven values.
-    parsed = split.select(
-        *FILE_COLUMNS,
-        "missing_columns",
-        "is_header",
-        F.inline_outer(F.when(is_data, F.array(F.struct(*values)))),
+    values = F.when(is_data, F.transform("places", lambda at: _unquoted(F.get("fields", at))))
+    # Behind a generator a line is split once. A plain column would be copied into the filter.
+    parsed = lines.withColumn("values", F.explode(F.array(values)))
+    named = (F.get("values", at).alias(name) for at, name in enumerate(REQUIRED_COLUMNS.values()))
+    return parsed.select(*FILE_COLUMNS, "missing_columns", "is_header", *named).where(
+        F.col("is_header") | F.coalesce(*REQUIRED_COLUMNS.values()).isNotNull()
     )
-    return parsed.where(F.col("is_header") | F.coalesce(*REQUIRED_COLUMNS.values()).isNotNull())
 
 
 def text_lines(parsed: DataFrame) -> DataFrame:

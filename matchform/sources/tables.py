@@ -192,5 +192,5 @@ def _folder_name(column: str, value: Column) -> Column:
     """The month of a match date, or a short ASCII name for any text. Rows keep the exact value."""
     if column == "match_date":
         return F.trunc(value, "month").cast("string")
-    readable = F.left(F.regexp_replace(value, "[^A-Za-z0-9-]+", "_"), F.lit(80))
+    readable = F.left(F.url_encode(value), F.lit(64))
     return F.concat(readable, F.lit("_"), F.hex(F.crc32(value.cast("binary"))))
