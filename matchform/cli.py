@@ -123,8 +123,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if the data stopped it."""
-    options = build_parser().parse_args(argv)
+    """Run one job. The exit status is 1 if data was missing or unfit."""
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    if getattr(options, "window", DEFAULT_WINDOW) < 1:
+        parser.error("--window must be at least 1")
     job = JOBS[options.job]
     takes = inspect.signature(job).parameters
     spark = build_session(f"matchform {options.job}", options.local_cores)
@@ -138,7 +141,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             outcome = job(**arguments)
             if isinstance(outcome, LiveTable):
                 outcome.wait()
-    except DataError as error:
+    except (DataError, FileNotFoundError) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0

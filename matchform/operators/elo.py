@@ -9,7 +9,7 @@ at which the earlier one ended. A single day needs no replay at all. Every path
 from datetime import date
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,23 +91,25 @@ def _after(rated: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def _replay_pools(pooled: DataFrame) -> DataFrame:
-    return spread(pooled, "pool").groupBy("pool").applyInPandas(_replay, pooled.schema).drop("pool")
+    return spread(pooled, "pool").groupBy("pool").applyInArrow(_replay, pooled.schema).drop("pool")
 
 
-def _replay(pool: pd.DataFrame) -> pd.DataFrame:
+def _replay(pool: pa.Table) -> pa.Table:
     """Play one pool's matches in date order. The changes of a day take effect at its end."""
-    pool = pool.sort_values(["match_date", "match_id"])
-    numbers, teams = pd.factorize(pd.concat([pool["home_team"], pool["away_team"]]))
-    home, away = numbers.reshape(2, -1)
-    ratings = np.empty(len(teams))
-    ratings[home], ratings[away] = pool["home_elo"], pool["away_elo"]
+    pool = pool.sort_by([("match_date", "ascending"), ("match_id", "ascending")])
+    names = pa.concat_arrays([*pool["home_team"].chunks, *pool["away_team"].chunks])
+    teams = names.dictionary_encode()
+    home, away = teams.indices.to_numpy().reshape(2, -1)
+    home_elo, away_elo = (pool[f"{side}_elo"].to_numpy().copy() for side in SIDES)
+    ratings = np.empty(len(teams.dictionary))
+    ratings[home], ratings[away] = home_elo, away_elo
 
     scores = pool["home_score"].to_numpy()
-    home_elo, away_elo = np.empty(len(pool)), np.empty(len(pool))
-    starts = np.flatnonzero(~pool["match_date"].duplicated())
+    _, starts = np.unique(pool["match_date"].to_numpy(), return_index=True)
     for day in map(slice, starts, [*starts[1:], None]):
         home_elo[day], away_elo[day] = ratings[home[day]], ratings[away[day]]
         gain = K_FACTOR * (scores[day] - expected_score(home_elo[day], away_elo[day]))
         np.add.at(ratings, home[day], gain)
         np.subtract.at(ratings, away[day], gain)
-    return pool.assign(home_elo=home_elo, away_elo=away_elo)
+    columns = {name: pool[name] for name in pool.column_names}
+    return pa.table(columns | {"home_elo": home_elo, "away_elo": away_elo})

@@ -6,7 +6,7 @@ strict mode: it raises with the number of violations and the first few, and coll
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, WindowSpec
 from pyspark.sql import functions as F
 
 from matchform.errors import LeakageError, PairingError, UnmappedNamesError, UnmatchedResultsError
@@ -57,6 +57,7 @@ def unmapped_name_report(results: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def require_names_mapped(results: DataFrame, aliases: DataFrame) -> None:
+    """Raise with the unknown names in sorted order, if there are any."""
     count, first = _sample(unmapped_names(results, aliases), ["feed_name"], NAMES_IN_MESSAGE)
     if count:
         names = [row.feed_name for row in first]
@@ -81,6 +82,7 @@ def unmatched_examples(linked: DataFrame, examples: int = EXAMPLES) -> DataFrame
 
 
 def require_join_complete(linked: DataFrame) -> None:
+    """Raise if any result found no xG. Games without a result are no fault."""
     shown = ["match_date", "home_feed_name", "away_feed_name"]
     count, first = _sample(reconcile.unmatched(linked), shown)
     if count:
@@ -105,6 +107,7 @@ def pairing_faults(linked: DataFrame) -> DataFrame:
 
 
 def require_pairing(linked: DataFrame) -> None:
+    """Raise if there are any `pairing_faults`."""
     count, first = _sample(pairing_faults(linked), ["match_id", "fault"])
     if count:
         listed = "; ".join(f"{match_id} ({fault})" for match_id, fault in first)
@@ -127,6 +130,7 @@ def games_without_history(team_xg: DataFrame) -> DataFrame:
 
 
 def require_history(team_xg: DataFrame) -> None:
+    """Raise, naming games and teams, if there are any `games_without_history`."""
     _require_no_team_rows(games_without_history(team_xg), "would get form without an earlier day")
 
 
@@ -136,7 +140,7 @@ def same_day_leaks(team_xg: DataFrame, window: int = DEFAULT_WINDOW) -> DataFram
     crowded_days = rows.groupBy("team", "match_date").count().where(F.col("count") > 1)
     suspects = rows.join(materialize(crowded_days.select("team").distinct()), "team", "left_semi")
 
-    def audit(in_order):
+    def audit(in_order: WindowSpec) -> dict[str, Column]:
         preceding = in_order.rowsBetween(-window, -1)
         return {
             "days": F.collect_list("match_date").over(preceding),
@@ -153,6 +157,7 @@ def same_day_leaks(team_xg: DataFrame, window: int = DEFAULT_WINDOW) -> DataFram
 
 
 def require_no_leakage(team_xg: DataFrame, window: int = DEFAULT_WINDOW) -> None:
+    """Raise, naming games and teams, if there are any `same_day_leaks`."""
     _require_no_team_rows(same_day_leaks(team_xg, window), "follow another game on the same day")
 
 

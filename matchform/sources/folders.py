@@ -3,6 +3,8 @@
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,8 +58,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path(name)} was created by another writer")
 
-    def discard(self, name: str) -> None:
-        self._files.delete(self._locate(name), True)
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """The path of a new subfolder, which is removed with its content when the block ends."""
+        name = f"matchform-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._locate(name))
+        try:
+            yield self.path(name)
+        finally:
+            self._files.delete(self._locate(name), True)
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -15,6 +15,9 @@ from matchform.sources.folders import Folder
 from matchform.sources.season_csv import FILE_COLUMNS
 from matchform.sources.tables import Table
 
+# A run for a few seasons opens only their subfolders. A larger one scans the whole folder.
+MAX_NAMED_SUBFOLDERS = 1000
+
 
 class LandingZone:
     """The files lie under `files`, byte for byte. The table `catalog` says what each one is.
@@ -43,8 +46,12 @@ class LandingZone:
         return self._read(self._catalog.read())
 
     def _read(self, catalog: DataFrame) -> DataFrame:
+        wanted = catalog.select(F.substring_index("landed_as", "/", 1)).distinct()
+        subfolders = [f"files/{name}" for (name,) in wanted.take(MAX_NAMED_SUBFOLDERS + 1)]
+        if not 0 < len(subfolders) <= MAX_NAMED_SUBFOLDERS:
+            subfolders = ["files"]
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(self._folder.path("files")).select(
+        files = reader.load([self._folder.path(name) for name in subfolders]).select(
             F.substring_index("path", "/", -2).alias("landed_as"), "content"
         )
         # A scan passes over empty files. Any other file that it does not find has been lost.

@@ -41,13 +41,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Frames that rest on those results cannot be read once the block has ended.
     """
-    shared, own_name = Folder(spark, shared_root(spark)), f"matchform-{uuid.uuid4().hex}"
-    outer = _scope.set(shared.path(own_name))
-    try:
-        yield
-    finally:
-        _scope.reset(outer)
-        shared.discard(own_name)
+    with Folder(spark, shared_root(spark)).temporary_subfolder() as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

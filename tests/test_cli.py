@@ -40,3 +40,12 @@ def test_a_query_can_be_shown_and_saved(spark, messy, output, capsys):
 def test_bad_data_gives_a_message_and_status_one(spark, messy, capsys):
     assert cli.main(["check", "--feeds", messy]) == 1
     assert capsys.readouterr().err.startswith("UnmappedNamesError: Team names without an alias")
+
+
+def test_a_missing_feed_and_an_empty_window_are_explained(spark, tmp_path, output, capsys):
+    command = ["features", "--feeds", str(tmp_path), "--output", output]
+    assert cli.main(command) == 1
+    assert "holds no feed named results_raw" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        cli.main([*command, "--window", "0"])
+    assert "at least 1" in capsys.readouterr().err
