@@ -35,13 +35,10 @@ def with_canonical_names(results: DataFrame, aliases: DataFrame) -> DataFrame:
     An unknown name becomes null, and so does the id. The feed's own spellings stay available as
     `home_feed_name` and `away_feed_name`.
     """
-    known = aliases.select("feed_name", "canonical_name", team_slug(F.col("canonical_name")))
-    for side in SIDES:
-        team, spelling = f"{side}_team", f"{side}_feed_name"
-        lookup = known.toDF(spelling, team, f"{side}_slug")
-        results = results.withColumnRenamed(team, spelling).join(lookup, spelling, "left")
+    spelled = results.withColumnsRenamed({f"{side}_team": f"{side}_feed_name" for side in SIDES})
     identifier = match_id(F.col("match_date"), F.col("home_slug"), F.col("away_slug"))
-    return results.withColumn("match_id", identifier).drop("home_slug", "away_slug")
+    named = _look_up_teams(spelled, aliases).withColumn("match_id", identifier)
+    return named.drop("home_slug", "away_slug")
 
 
 def names_are_known() -> Column:
@@ -99,9 +96,11 @@ def matches(linked: DataFrame) -> DataFrame:
 
 def rejected_deliveries(results_raw: DataFrame, aliases: DataFrame, linked: DataFrame) -> DataFrame:
     """Every delivery that is not the source of a match once, as it arrived, with the `reason`."""
-    traced = results_raw.join(linked.select("row_id", "status"), "row_id", "left")
+    # Dropping the copies first thins out a much-repeated row, and the join reuses that shuffle.
+    deliveries = results_raw.dropDuplicates(["row_id"])
+    traced = deliveries.join(linked.select("row_id", "status"), "row_id", "left")
     left_out = traced.where(~F.col("status").eqNullSafe("joined")).withColumns(
-        {"home_team": F.col("hometeam"), "away_team": F.col("awayteam"), "match_date": F.lit(None)}
+        {"home_feed_name": F.col("hometeam"), "away_feed_name": F.col("awayteam")}
     )
     reason = F.coalesce(
         delivery_fault(),
@@ -109,5 +108,13 @@ def rejected_deliveries(results_raw: DataFrame, aliases: DataFrame, linked: Data
         F.col("status"),
         F.lit("superseded"),
     )
-    explained = with_canonical_names(left_out, aliases)
-    return explained.select(*results_raw.columns, reason.alias("reason")).distinct()
+    return _look_up_teams(left_out, aliases).select(*results_raw.columns, reason.alias("reason"))
+
+
+def _look_up_teams(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add `<side>_team` and `<side>_slug` for each `<side>_feed_name`."""
+    known = aliases.select("feed_name", "canonical_name", team_slug(F.col("canonical_name")))
+    for side in SIDES:
+        lookup = known.toDF(f"{side}_feed_name", f"{side}_team", f"{side}_slug")
+        rows = rows.join(lookup, f"{side}_feed_name", "left")
+    return rows

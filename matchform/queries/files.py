@@ -1,9 +1,12 @@
 """Downloaded season files, and the runs that build each league-season's features from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators import downloads
+from matchform.operators.form import DEFAULT_WINDOW
 from matchform.plans import season_files, season_runs
 from matchform.queries.loads import INITIAL_LOAD_END, two_loads
 from matchform.sources.feeds import Feeds
@@ -63,9 +66,16 @@ def ingest_once(spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_E
     return digests.join(skipped, list(SEASON))
 
 
-def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_features(
+    spark: SparkSession,
+    data_dir: str,
+    leagues: Sequence[str] | None = None,
+    seasons: Sequence[str] | None = None,
+    window: int = DEFAULT_WINDOW,
+) -> DataFrame:
     """The features of every league-season that passes all gates. Form starts afresh in each."""
-    return season_runs.run_seasons(Feeds(spark, data_dir), scratch_folder(spark)).features.read()
+    feeds, output = Feeds(spark, data_dir), scratch_folder(spark)
+    return season_runs.run_seasons(feeds, output, leagues, seasons, window).features.read()
 
 
 def season_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
