@@ -67,6 +67,7 @@ class OutcomeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OutcomeModel":
+        """The latest version saved at `path`."""
         log = CommitLog(spark, path)
         note = log.require_latest()
         fitted = note["model"] and LogisticRegressionModel.load(log.path(note["model"]))

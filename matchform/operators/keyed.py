@@ -26,11 +26,3 @@ def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The one row of each key that comes last in `order`."""
     return first_rows(rows, key, [F.desc(column) for column in order], 1).drop("row_no")
-
-
-def number_report_rows(report: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Add `row_no`, from 1 in ascending `order`, to a report with a fixed handful of rows."""
-    entry = F.struct(F.struct(*order).alias("order"), F.struct(*report.columns).alias("row"))
-    listed = report.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    numbered = listed.select(F.posexplode("entries"))
-    return numbered.select("col.row.*", (F.col("pos") + 1).alias("row_no"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.generators import rows_of
 from matchform.operators import reconcile
+from matchform.operators.fixed_rows import with_extra_row
 from matchform.operators.keyed import first_rows
 from matchform.operators.ordering import with_position
 from matchform.operators.splits import MATCH_ORDER
@@ -64,10 +65,7 @@ def feature_summary(features: DataFrame, feature: str) -> DataFrame:
 
     placed = with_position(scoped.where(F.col("value").isNotNull()), ["value", "match_id"], group)
     # One row that is no match makes sure that the total is reported even for an empty table.
-    blanks = scoped.where(F.col("value").isNull()).unionByName(
-        features.sparkSession.range(0, 1, numPartitions=1).select(rows_of([total])),
-        allowMissingColumns=True,
-    )
+    blanks = with_extra_row(scoped.where(F.col("value").isNull()), **total)
     return (
         placed.unionByName(blanks, allowMissingColumns=True)
         .groupBy(*group)

@@ -60,6 +60,7 @@ class Revision:
         return self.incoming.unionByName(self.untouched())
 
     def commit(self) -> None:
+        """Store the incoming rows."""
         self.table.replace(self.incoming)
 
 

@@ -38,6 +38,7 @@ class Stages:
 
     @property
     def all_features(self) -> tuple[str, ...]:
+        """The names of the team form feature and the player features."""
         return (self.feature, *lineups.PLAYER_FEATURES)
 
     @cached_property
@@ -50,6 +51,7 @@ class Stages:
 
     @cached_property
     def typed_results(self) -> DataFrame:
+        """Every delivery that names a match, once."""
         return results.typed_results(self.results_raw)
 
     @cached_property
@@ -59,26 +61,32 @@ class Stages:
 
     @cached_property
     def games(self) -> DataFrame:
+        """The latest fetch of every game, played or not."""
         return schedule.latest_games(self.feeds.read("xg_schedule"))
 
     @cached_property
     def team_xg(self) -> DataFrame:
+        """Two rows per played game."""
         return schedule.team_xg(self.games)
 
     @cached_property
     def linked(self) -> DataFrame:
+        """Every candidate with both teams' games of that day and the `status` of the join."""
         return reconcile.link_xg(self.candidates, reconcile.team_days(self.team_xg))
 
     @cached_property
     def matches(self) -> DataFrame:
+        """The candidates that joined."""
         return reconcile.matches(self.linked)
 
     @cached_property
     def linked_with_form(self) -> DataFrame:
+        """Like `linked`, with both teams' form."""
         return form.link_form(self.candidates, self.team_xg, self.window)
 
     @cached_property
     def features(self) -> DataFrame:
+        """The matches with home form minus away form."""
         return form.match_features(self.linked_with_form, self.window)
 
     @cached_property
@@ -92,6 +100,7 @@ class Stages:
 
     @cached_property
     def player_form(self) -> DataFrame:
+        """Every listed player's form before each game."""
         return players.player_form(self.player_feed, self.window)
 
     @cached_property
