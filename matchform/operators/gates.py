@@ -14,6 +14,7 @@ from matchform.operators import reconcile
 from matchform.operators.form import DEFAULT_WINDOW, team_form, xg_margin
 from matchform.operators.keyed import earliest_per_key, first_rows
 from matchform.operators.ordering import with_position, with_preceding
+from matchform.operators.schedule import of_teams
 from matchform.operators.sides import SIDES, side_without
 from matchform.operators.trailing import GAME_ORDER, require_window
 from matchform.sources.schemas import SEASON
@@ -138,7 +139,7 @@ def same_day_leaks(team_xg: DataFrame, window: int = DEFAULT_WINDOW) -> DataFram
     """Team rows whose preceding rows include a game of the same day, and the size of that leak."""
     rows = materialize(team_xg.select("game_id", "team", "match_date", "xg_for", "xg_against"))
     crowded_days = rows.groupBy("team", "match_date").count().where(F.col("count") > 1)
-    suspects = rows.join(materialize(crowded_days.select("team").distinct()), "team", "left_semi")
+    suspects = of_teams(rows, crowded_days)
 
     def audit(in_order: WindowSpec) -> dict[str, Column]:
         preceding = in_order.rowsBetween(-window, -1)

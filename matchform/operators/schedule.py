@@ -7,6 +7,7 @@ from matchform.functions.values import finite, is_finite, match_day
 from matchform.operators.keyed import latest_per_key
 from matchform.operators.sides import per_side
 from matchform.sources.schemas import SEASON
+from matchform.sources.scratch import materialize
 
 
 def latest_games(schedule: DataFrame) -> DataFrame:
@@ -56,6 +57,16 @@ def team_xg(games: DataFrame) -> DataFrame:
     return played_games(games).select("game_id", *SEASON, _match_date(), views)
 
 
+def of_teams(team_rows: DataFrame, teams: DataFrame) -> DataFrame:
+    """The rows of the teams that occur in `teams`.
+
+    They are written out because the join may leave them partitioned by team. Later steps would
+    reuse that, and handle all of a hot team's games in one task instead of thinning them first.
+    """
+    wanted = materialize(teams.select("team").distinct())
+    return materialize(team_rows.join(wanted, "team", "left_semi"))
+
+
 def _match_date() -> Column:
     return match_day(F.col("kickoff")).alias("match_date")
 

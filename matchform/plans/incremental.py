@@ -62,7 +62,7 @@ class MatchState:
         if self._candidates.version():
             touched = materialize(touched.unionByName(_following(games, deliveries.untouched())))
             teams = touched.select(F.explode(F.array("home_team", "away_team")).alias("team"))
-            team_xg = team_xg.join(materialize(teams.distinct()), "team", "left_semi")
+            team_xg = schedule.of_teams(team_xg, teams)
         return MatchUpdate(touched, team_xg, (deliveries, games))
 
 

@@ -9,7 +9,6 @@ from matchform.operators.trailing import require_window
 from matchform.plans.incremental import MatchState
 from matchform.plans.merges import Revision
 from matchform.sources.feeds import Feeds
-from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table
 from matchform.streaming.runner import LiveTable, Pace, start
 
@@ -41,8 +40,10 @@ def follow_team_form(
 
     def merge(batch: DataFrame) -> None:
         revision = Revision.of(games, batch, ["fetched_at"])
-        touched = materialize(schedule.team_xg(revision.both_versions()).select("team").distinct())
-        history = schedule.team_xg(revision.merged()).join(touched, "team", "left_semi")
+        touched = schedule.team_xg(revision.both_versions()).select("team").distinct()
+        history = schedule.team_xg(revision.merged())
+        if games.version():
+            history = schedule.of_teams(history, touched)
         teams.replace(form.current_form(history, window), clear=touched)
         revision.commit()
 

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from matchform.operators import shots
+from matchform.operators import form, schedule, shots
 from matchform.operators.keyed import latest_per_key
 from matchform.plans.stages import Stages
 
@@ -33,3 +33,9 @@ def test_the_large_feeds_are_shuffled_once(spark, messy):
     stages = Stages.at(spark, messy)
     for rows in (stages.player_form, shots.xg_timeline(stages.feeds.read("shots"))):
         assert executed_plan(rows).count("Exchange") == 1
+
+
+def test_a_teams_days_are_still_thinned_out_after_choosing_teams(spark, messy, many_partitions):
+    team_xg = Stages.at(spark, messy).team_xg
+    plan = executed_plan(form.team_form(schedule.of_teams(team_xg, team_xg.where("is_home"))))
+    assert re.search(r"hashpartitioning\(team#\d+, match_date.*\n.*WindowGroupLimit.*Partial", plan)
