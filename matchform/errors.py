@@ -27,3 +27,10 @@ class PairingError(DataError):
 
 class LeakageError(DataError, AssertionError):
     """A pre-match feature would use a game that was not played before the match."""
+
+
+class ConvergenceError(RuntimeError):
+    """A model fit used up its steps before it reached the optimum."""
+
+    def __init__(self, fit: str, n_steps: int):
+        super().__init__(f"{fit} did not converge in {n_steps} steps")

@@ -1,45 +1,16 @@
-"""Pools: the groups of teams that are linked by chains of games.
+"""Pools: the groups of teams that are linked by chains of games."""
 
-They are found by randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every team
-joins whichever of itself and its opponents has the lowest hash, and the links are redrawn between
-those leaders. A constant share of the teams goes each time, so even a long chain takes only
-logarithmically many steps, and a league in which all teams meet collapses in one.
-"""
-
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.operators.sides import join_sides
+from matchform.operators.components import MAX_LINKS_PER_TASK, connected_components
 from matchform.sources.scratch import materialize
 
-# Once contraction has left no more links than this, one task finishes them off.
-MAX_LINKS_PER_TASK = 100_000
-
-_ENDS = ("home_team", "away_team")
-
 
 def find_pools(games: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
     """Each `team` that is a `home_team` or `away_team` of a game, with a label for its `pool`."""
-    links = _distinct_links(games, *_ENDS)
-    steps = []
-    for step in count():
-        steps.append(materialize(_choose_leaders(links, seed=step)))
-        links = _distinct_links(join_sides(links, steps[-1], on=()), "home_pool", "away_pool")
-        n_links = links.count()
-        if n_links <= max_links_per_task:
-            break
-    if n_links:
-        steps.append(links.groupBy().applyInArrow(_merge_links, "team string, pool string"))
-
-    # Going backwards joins the small late steps first, and the table of all teams only once.
-    pools = steps.pop()
-    for leaders in reversed(steps):
-        joined = leaders.join(pools.toDF("pool", "final_pool"), "pool", "left")
-        pools = materialize(joined.select("team", F.coalesce("final_pool", "pool").alias("pool")))
-    return pools
+    meetings = games.select("home_team", "away_team")
+    return connected_components(meetings, max_links_per_task).toDF("team", "pool")
 
 
 def team_pools(team_xg: DataFrame) -> DataFrame:
@@ -62,34 +33,3 @@ def team_pools(team_xg: DataFrame) -> DataFrame:
         )
     )
     return pools.join(materialize(sizes), "pool").drop("pool")
-
-
-def _distinct_links(rows: DataFrame, one: str, other: str) -> DataFrame:
-    links = rows.where(F.col(one) != F.col(other))
-    return materialize(
-        links.select(F.least(one, other), F.greatest(one, other)).toDF(*_ENDS).distinct()
-    )
-
-
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranks = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
-        for end in _ENDS
-    )
-    offers = links.select(F.least(*ranks).alias("offer"), F.explode(F.array(*_ENDS)).alias("team"))
-    return offers.groupBy("team").agg(F.min("offer")["name"].alias("pool"))
-
-
-def _merge_links(links: pa.Table) -> pa.Table:
-    """Union-find over a bounded number of links."""
-    leaders: dict[str, str] = {}
-
-    def find(team: str) -> str:
-        while (leader := leaders.setdefault(team, team)) != team:
-            leaders[team] = leaders[leader]
-            team = leader
-        return team
-
-    for one, other in zip(*(links[end].to_pylist() for end in _ENDS)):
-        leaders[find(one)] = find(other)
-    return pa.table({"team": list(leaders), "pool": [find(team) for team in leaders]})

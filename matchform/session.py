@@ -1,7 +1,8 @@
 """Spark sessions for the command line and the tests, and running independent work side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -52,14 +53,31 @@ def build_session(app_name: str = "matchform", local_cores: int | None = None) -
     return builder.getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of partitions that keeps all cores busy."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by `key` over all cores, for work that is heavy even where the rows are few bytes.
 
     Left to itself, adaptive execution would merge such partitions by their size.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+    return rows.repartition(parallelism(rows.sparkSession), *key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

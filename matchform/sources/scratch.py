@@ -5,18 +5,20 @@ They are written to shared storage and not cached, so losing an executor loses n
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.session import concurrently
+from matchform.session import concurrently, configured
 from matchform.sources.folders import Folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
+_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back to a temporary one."""
@@ -66,6 +68,19 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
+def keep_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a job of many steps returns, and remove its intermediate results.
+
+    Each step's shuffle files go as soon as the step is written, so the executors' disks have to
+    hold the largest step and not the sum of all.
+    """
+    folder = scratch_folder(spark)
+    with scratch_scope(spark), configured(spark, _FREE_SHUFFLES_EARLY):
+        rows = job()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but keeping the partitions and the order of the rows within them."""
     shared_root(rows.sparkSession)
