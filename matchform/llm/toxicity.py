@@ -1,9 +1,10 @@
 """The severity of toxic texts, by ordinal regression on the words they use.
 
-A text's features are `log(1 + count)` of each word in the model's vocabulary, and its length.
-Spark chooses that vocabulary from the labelled examples by a likelihood-ratio test, so the matrix
-that is fitted has at most `max_examples` rows and `max_terms + 1` columns, however large the
-corpus is. Scoring is one pass over the texts without a shuffle.
+A text's features are `log(1 + count)` of each word in the model's vocabulary, the log of its number
+of marker words, through which rare insults borrow strength from common ones, and its length. Spark
+chooses the vocabulary from the labelled examples by a likelihood-ratio test, so the matrix that is
+fitted has at most `max_examples` rows and `max_terms + 2` columns, however large the corpus is.
+Scoring is one pass over the texts without a shuffle.
 """
 
 from collections.abc import Callable
@@ -25,7 +26,7 @@ from matchform.sources.scratch import materialize, scratch_scope
 MIN_EVIDENCE = 6.63
 
 # A marker is a word found in at least this many examples, nearly all of them flagged.
-MARKER_EXAMPLES = 3
+MARKER_EXAMPLES = 4
 MARKER_PRECISION = 0.9
 
 # A flagged text has grade 1, and one more for each of these numbers of markers that it reaches.
@@ -43,6 +44,7 @@ class SeverityModel:
     grades: np.ndarray
     thresholds: np.ndarray
     terms: np.ndarray
+    is_marker: np.ndarray
     weights: np.ndarray
 
     def predict(self, text: Column) -> Column:
@@ -54,7 +56,7 @@ class SeverityModel:
     def _score(self, texts: pa.Array) -> pa.Array:
         words, offsets = _words(texts)
         n_words = np.diff(offsets)
-        features = _features(_term_counts(words, n_words, self.terms), n_words)
+        features = _features(_term_counts(words, n_words, self.terms), self.is_marker, n_words)
         chances = grade_probabilities(features.times(self.weights), self.thresholds)
         median = self.grades[(chances.cumsum(axis=1) < 0.5).sum(axis=1)]
         results = (chances @ self.grades, median.astype(np.int32), chances @ (self.grades > 0))
@@ -68,10 +70,8 @@ def grade_by_markers(counts: SparseRows, flags: np.ndarray) -> np.ndarray:
 
     The flag decides between 0 and the rest, and the number of marker words among the rest.
     """
-    presence = counts._replace(values=np.ones(len(counts.values)))
-    in_all, in_flagged = (presence.transposed_times(v) for v in (np.ones(len(flags)), flags > 0))
-    is_marker = (in_all >= MARKER_EXAMPLES) & (in_flagged >= MARKER_PRECISION * in_all)
-    return (flags > 0) * (1 + np.digitize(counts.times(is_marker), MARKERS_FOR_NEXT_GRADE))
+    n_markers = counts.times(_markers(counts, flags))
+    return (flags > 0) * (1 + np.digitize(n_markers, MARKERS_FOR_NEXT_GRADE))
 
 
 def fit_severity(
@@ -103,11 +103,12 @@ def fit_severity(
         )
         terms = _telling_terms(examples, max_terms)
         counts, n_words, grades = _collect_counts(examples, terms)
+    is_marker = _markers(counts, grades)
     if not len(grades):
-        return SeverityModel(np.zeros(1, int), np.zeros(0), terms, np.zeros(1))
+        return SeverityModel(np.zeros(1, int), np.zeros(0), terms, is_marker, np.zeros(2))
     levels, ranks = np.unique(grading(counts, grades) if grading else grades, return_inverse=True)
-    weights, thresholds = fit_ordinal(_features(counts, n_words), ranks, penalty)
-    return SeverityModel(levels, thresholds, terms, weights)
+    weights, thresholds = fit_ordinal(_features(counts, is_marker, n_words), ranks, penalty)
+    return SeverityModel(levels, thresholds, terms, is_marker, weights)
 
 
 def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
@@ -134,13 +135,21 @@ def _term_counts(words: np.ndarray, n_words: np.ndarray, terms: np.ndarray) -> S
     return SparseRows((len(n_words), len(terms)), *np.divmod(cells, len(terms)), counts)
 
 
-def _features(counts: SparseRows, n_words: np.ndarray) -> SparseRows:
+def _markers(counts: SparseRows, grades: np.ndarray) -> np.ndarray:
+    presence = counts._replace(values=np.ones(len(counts.values)))
+    in_all, in_toxic = (presence.transposed_times(v) for v in (np.ones(len(grades)), grades > 0))
+    return (in_all >= MARKER_EXAMPLES) & (in_toxic >= MARKER_PRECISION * in_all)
+
+
+def _features(counts: SparseRows, is_marker: np.ndarray, n_words: np.ndarray) -> SparseRows:
+    """A single marker may be innocent, so it counts only by its own weight."""
     n_rows, n_terms = counts.shape
+    totals = [np.maximum(counts.times(is_marker), 1), (1 + n_words) / _TYPICAL_WORDS]
     return SparseRows(
-        (n_rows, n_terms + 1),
-        np.concatenate([counts.rows, np.arange(n_rows)]),
-        np.concatenate([counts.columns, np.full(n_rows, n_terms)]),
-        np.concatenate([np.log1p(counts.values), np.log((1 + n_words) / _TYPICAL_WORDS)]),
+        (n_rows, n_terms + len(totals)),
+        np.concatenate([counts.rows, np.tile(np.arange(n_rows), len(totals))]),
+        np.concatenate([counts.columns, np.repeat(n_terms + np.arange(len(totals)), n_rows)]),
+        np.log(np.concatenate([1 + counts.values, *totals])),
     )
 
 
