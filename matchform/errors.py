@@ -1,12 +1,23 @@
 """What stops a job when the data is not fit to go on."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SCHEMA_FAULT = re.compile(r"\] Unfit feed: (.*?); repair or remove")
+
 
 class DataError(ValueError):
     """The common base: the fault lies in the data, so a retry will not help."""
 
 
 class SchemaError(DataError):
-    """A feed lacks a declared column, or rows do not fit the table they are merged into."""
+    """A feed lacks a column or a key, or rows do not fit the table they are merged into."""
 
 
 class RejectedFileError(DataError):
@@ -14,7 +25,14 @@ class RejectedFileError(DataError):
 
 
 class UnmappedNamesError(DataError):
-    """The results name teams that the alias table does not know."""
+    """The results name teams that the alias table does not know.
+
+    All of them, however many, can be read in sorted order from the Parquet folder `listing`.
+    """
+
+    def __init__(self, message: str, listing: str):
+        super().__init__(f"{message}. All are listed in {listing}")
+        self.listing = listing
 
 
 class UnmatchedResultsError(DataError):
@@ -25,6 +43,10 @@ class PairingError(DataError):
     """The results feed and the xG feed disagree about who played whom."""
 
 
+class LineupError(DataError):
+    """The line-ups of some matches are missing, doubled or inconsistent."""
+
+
 class LeakageError(DataError, AssertionError):
     """A pre-match feature would use a game that was not played before the match."""
 
@@ -34,3 +56,20 @@ class ConvergenceError(RuntimeError):
 
     def __init__(self, fit: str, n_steps: int):
         super().__init__(f"{fit} did not converge in {n_steps} steps")
+
+
+def fails_schema(is_faulty: Column, fault: Column) -> Column:
+    """A filter that passes a sound row and fails the job on a faulty one."""
+    message = F.format_string("Unfit feed: %s; repair or remove that file", fault)
+    return F.when(is_faulty, F.raise_error(message)).otherwise(True)
+
+
+@contextmanager
+def raising_schema_errors() -> Iterator[None]:
+    """Turn the task failure that `fails_schema` causes into a `SchemaError`."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if found := _SCHEMA_FAULT.search(str(error)):
+            raise SchemaError(found[1]) from error
+        raise

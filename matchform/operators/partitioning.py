@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.sources.scratch import materialize
-
 # No real player or game comes near this many rows. A placeholder id or a resent row can.
 HOT_KEY_ROWS = 10_000
 
@@ -28,11 +26,11 @@ def per_key(
     """
     for_hot_keys = for_hot_keys or transform
     hot = rows.groupBy(*key).count().where(F.col("count") > HOT_KEY_ROWS).select(*key)
-    n_hot = hot.count()
-    if n_hot == 0:
+    listed = hot.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if not len(listed):
         return transform(rows.repartition(*key))
-    if n_hot > MAX_BROADCAST_KEYS:
+    if len(listed) > MAX_BROADCAST_KEYS:
         return for_hot_keys(rows)
-    hot = F.broadcast(materialize(hot))
+    hot = F.broadcast(rows.sparkSession.createDataFrame(listed, hot.schema))
     ordinary = transform(rows.join(hot, list(key), "left_anti").repartition(*key))
     return ordinary.unionByName(for_hot_keys(rows.join(hot, list(key), "left_semi")))

@@ -89,5 +89,6 @@ def merge_versions(
         return current.write(latest(history.insert_missing(load.distinct()).read()))
 
     load = materialize(load.distinct())
-    rows = latest(history.insert_missing(load).read_near(load).join(load, current.key, "left_semi"))
+    keys = materialize(load.select(*key).distinct())
+    rows = latest(history.insert_missing(load).read_near(load).join(keys, current.key, "left_semi"))
     return current.replace(rows.subtract(current.read_matching(load).select(*rows.columns)))

@@ -1,6 +1,5 @@
 """The folder of raw feeds, read in batch or as streams against their declared schemas."""
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchform.errors import SchemaError
 from matchform.functions.naming import CACHE_NAME_PATTERN, cached_league
+from matchform.sources import validation
 from matchform.sources.defaults import LOOKUPS
-from matchform.sources.folders import Folder
+from matchform.sources.folders import Folder, tasks_can_open
 from matchform.sources.schemas import FEEDS
 
 FORMATS = ("parquet", "json", "csv")
@@ -22,18 +21,22 @@ CACHE_FOLDER = "result_files"
 class Feeds:
     """A folder with one file or subfolder per feed, named `<feed>.parquet`, `.json` or `.csv`.
 
-    Season files may instead lie in a subfolder `result_files` under their cache names. League
-    codes and team aliases fall back to the built-in tables.
+    Season files may instead lie in a subfolder `result_files` under their cache names. Only with
+    `builtin_lookups` do missing league codes and team aliases fall back to the built-in tables.
     """
 
     spark: SparkSession
     folder: str
+    builtin_lookups: bool = False
 
     def read(self, feed: str) -> DataFrame:
-        """The feed with exactly its declared columns. A missing column is an error."""
+        """The feed with exactly its declared columns.
+
+        A file without one of them raises at once, and a row without its keys once it is read.
+        """
         if found := self._find(feed):
             return read_feed(self.spark, feed, *found)
-        if feed in LOOKUPS:
+        if feed in LOOKUPS and self.builtin_lookups:
             return self.spark.createDataFrame(list(LOOKUPS[feed].items()), FEEDS[feed])
         folder = Folder(self.spark, self.folder)
         if feed == "result_files" and folder.holds(CACHE_FOLDER):
@@ -41,25 +44,25 @@ class Feeds:
         raise FileNotFoundError(f"{self.folder} holds no feed named {feed}")
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
-        """The feed as a stream of the Parquet or JSON files that land in it."""
+        """The feed as a stream of the Parquet or JSON files that land in it, each one checked."""
         _, file_format = self._find(feed) or (None, None)
         if file_format not in ("parquet", "json"):
             raise FileNotFoundError(f"{self.folder} holds no Parquet or JSON feed named {feed}")
-        # Files that have landed already are checked for their columns; there may be none yet.
-        has_files = Folder(self.spark, self.folder).size_of(f"{feed}.{file_format}") > 0
-        schema = self.read(feed).schema if has_files else FEEDS[feed]
-        reader = self.spark.readStream.format(file_format).schema(schema)
+        reader = self.spark.readStream.format(file_format).schema(self.read(feed).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path for a folder. A pattern matches a single file as well.
-        return reader.load(f"{self.folder}/{feed}[.]{file_format}")
+        rows = reader.load(f"{self.folder}/{feed}[.]{file_format}")
+        if tasks_can_open(Folder(self.spark, self.folder).uri(feed)):
+            rows = validation.with_files_checked(rows, feed, file_format)
+        return validation.with_keys_checked(rows, feed)
 
     def fingerprint(self, feeds: Sequence[str]) -> str:
-        """A digest that changes when files of these feeds come, go or are rewritten."""
-        folder = Folder(self.spark, self.folder)
-        names = [f"{feed}.{file_format}" for feed in feeds for file_format in FORMATS]
-        states = {folder.path(name): folder.state_of(name) for name in names if folder.holds(name)}
-        return hashlib.sha256(repr(states).encode()).hexdigest()
+        """A digest of the path, size and modification time of every file of these feeds."""
+        paths = [path for path, _ in filter(None, map(self._find, feeds))]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
 
     def _find(self, feed: str) -> tuple[str, str] | None:
         folder = Folder(self.spark, self.folder)
@@ -70,26 +73,17 @@ class Feeds:
 
 
 def read_feed(spark: SparkSession, feed: str, path: str, file_format: str) -> DataFrame:
-    """Read one export of a feed by column name, with the declared types.
-
-    JSON leaves out null fields, so there a missing column cannot be told from an empty one.
-    """
+    """Read one export of a feed by column name, with the declared types."""
     schema = StructType.fromDDL(FEEDS[feed])
     if file_format == "csv":
         # A declared schema would bind CSV columns by position.
-        text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-        require_columns(text, feed, schema.names)
-        return text.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
-    if file_format == "parquet":
-        # A declared schema alone would fill a missing column with nulls.
-        require_columns(spark.read.parquet(path), feed, schema.names)
-    return spark.read.format(file_format).schema(schema).load(path)
-
-
-def require_columns(rows: DataFrame, name: str, columns: Sequence[str]) -> None:
-    present = {column.lower() for column in rows.columns}
-    if missing := [column for column in columns if column not in present]:
-        raise SchemaError(f"{name} lacks the columns {missing}")
+        rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    else:
+        rows = spark.read.format(file_format).schema(schema).load(path)
+    validation.require_columns(spark, feed, rows.inputFiles(), file_format)
+    if file_format == "csv":
+        rows = rows.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
+    return validation.with_keys_checked(rows, feed)
 
 
 def read_cached_files(folder: str, league_codes: DataFrame) -> DataFrame:

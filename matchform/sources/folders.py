@@ -1,13 +1,26 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_ARROW_SCHEMES = ("file:", "gs:", "hdfs:", "s3:", "s3a:")
+
+
+def tasks_can_open(uri: str) -> bool:
+    """Whether Python code in a task can reach this file system, as Spark's own readers can."""
+    return uri.startswith(_ARROW_SCHEMES)
+
+
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
 
 class Folder:
     """A folder on a Hadoop file system. Names passed to its methods are relative to it."""
@@ -28,16 +41,13 @@ class Folder:
     def size_of(self, name: str) -> int:
         return self._files.getContentSummary(self._locate(name)).getLength()
 
-    def state_of(self, name: str) -> tuple[int, int, int]:
-        """The bytes, the number of files and the modification time of a file or subfolder."""
-        content = self._files.getContentSummary(self._locate(name))
-        modified = self._files.getFileStatus(self._locate(name)).getModificationTime()
-        return content.getLength(), content.getFileCount(), modified
+    def uri(self, name: str) -> str:
+        return self._files.makeQualified(self._locate(name)).toUri().toASCIIString()
 
     def create_subfolder(self, name: str) -> str:
         """Make sure that the subfolder exists and return its full URI."""
         self._files.mkdirs(self._locate(name))
-        return self._files.makeQualified(self._locate(name)).toUri().toASCIIString()
+        return self.uri(name)
 
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._locate(name))
@@ -79,6 +89,10 @@ class CommitLog(Folder):
     data that no note mentions, so readers go on seeing the last complete state.
     """
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._written: dict[str, int] = {}
+
     def version(self) -> int:
         """How many commits there have been. Found by bisection, since streams make very many."""
 
@@ -106,9 +120,20 @@ class CommitLog(Folder):
         version = follows["version"] + 1 if follows else 1
         self.create_json(self._note_name(version), {**note, "version": version})
 
-    @staticmethod
-    def fresh_name() -> str:
-        return f"data/{uuid.uuid4().hex}"
+    def fresh_name(self) -> str:
+        """A name for the data of the next commit."""
+        name = f"data/{uuid.uuid4().hex}"
+        self._written[name] = self.version() + 1
+        return name
+
+    def remove_own(self, before: int, uses: Callable[[dict], Collection[str]]) -> None:
+        """Remove the data that this object named for commits before number `before`, unless that
+        commit's note still `uses` it. Nothing that was found here is ever removed."""
+        if older := [name for name, version in self._written.items() if version < before]:
+            in_use = uses(self.read_json(self._note_name(before)))
+            for name in (name for name in older if name not in in_use):
+                self._files.delete(self._locate(name), True)
+                del self._written[name]
 
     @staticmethod
     def _note_name(version: int) -> str:

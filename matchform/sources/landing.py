@@ -1,17 +1,15 @@
 """A folder in which downloaded season files lie as ordinary CSV files, one per download."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.session import spread
-from matchform.sources.folders import Folder
+from matchform.sources.folders import Folder, open_in_task
 from matchform.sources.season_csv import FILE_COLUMNS
 from matchform.sources.tables import Table
 
@@ -67,7 +65,7 @@ class LandingZone:
 
 def _write_files(uri: str, downloads: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each download's bytes, and pass it on with the name it was `landed_as` instead."""
-    file_system, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    file_system, root = open_in_task(uri)
     for batch in downloads:
         subfolder = uuid.uuid4().hex
         file_system.create_dir(f"{root}/{subfolder}")

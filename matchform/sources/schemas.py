@@ -31,3 +31,19 @@ FEEDS = {
         received_at timestamp_ntz
     """,
 }
+
+# The columns that say what a row is about and when it came. A row without one is an error.
+NEVER_NULL = {
+    "league_codes": ("league", "league_code"),
+    "team_aliases": ("feed_name", "canonical_name"),
+    "load_requests": ("request_id", "requested_at"),
+    "result_files": ("file_id", *SEASON, "fetched_at"),
+    "results_raw": ("row_id", *SEASON, "received_at"),
+    "xg_schedule": ("game_id", *SEASON, "fetched_at"),
+    "appearances": ("game_id", "player_id", *SEASON, "fetched_at"),
+    "shots": ("shot_id", "game_id", "league", "received_at"),
+}
+
+
+def column_names(feed: str) -> list[str]:
+    return [column.split()[0] for column in FEEDS[feed].split(",")]

@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.errors import raising_schema_errors
 from matchform.session import concurrently, configured
 from matchform.sources.folders import Folder
 
@@ -37,6 +38,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scope.get() or shared_root(spark)}/matchform-{uuid.uuid4().hex}"
 
 
+def report_folder(spark: SparkSession, subject: str) -> str:
+    """A new path on shared storage outside any scope, for evidence that must outlast a failure."""
+    return f"{shared_root(spark)}/{subject}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the intermediate results of a block in a new folder, and remove it afterwards.
@@ -59,7 +65,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    with raising_schema_errors():
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

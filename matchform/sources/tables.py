@@ -6,13 +6,14 @@ and a change counts from the moment its commit note exists. One writer at a time
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchform.errors import SchemaError
+from matchform.errors import SchemaError, raising_schema_errors
 from matchform.session import concurrently
 from matchform.sources.folders import CommitLog
 
@@ -21,13 +22,21 @@ MAX_PATCHES = 8
 # A load that touches more folders than this gains little from listing them.
 MAX_FOLDERS_IN_FILTER = 1000
 
+# These columns have too many values for a folder each, so they are hashed into a few.
+HASHED_COLUMNS = ("game_id", "team")
+HASH_FOLDERS = 16
+
+# A writer that keeps running removes its own superseded data once it is this many commits old.
+RETAINED_COMMITS = 100
+
 
 class Table:
     """A stored table. Readers need only the path; the rest is recorded with each commit.
 
     `key` names the unit of change, which may be one row or a whole league-season. `partition_by`
-    gives each value of a text column, or each month of `match_date`, a folder of its own. Where
-    there is a key, it must include those columns.
+    gives each value of a text column, or each month of `match_date`, a folder of its own. Rows
+    partitioned by one of the `HASHED_COLUMNS` are also sorted by it, so that a lookup skips most
+    pages of the files it opens. Where there is a key, it must include the partition columns.
     """
 
     def __init__(
@@ -55,8 +64,13 @@ class Table:
 
     def folders(self) -> list[str]:
         """The data folders in use, base first. All others under `data/` may be expired."""
-        note = self._log.require_latest()
-        return [self._log.path(name) for name in (note["base"], *note["patches"])]
+        return [self._log.path(name) for name in _data_names(self._log.require_latest())]
+
+    def expire(self, retained: int = RETAINED_COMMITS) -> None:
+        """Remove the data that this object wrote and none of the last `retained` commits uses."""
+        if retained < 1:
+            raise ValueError("The latest commit must be retained")
+        self._log.remove_own(self.version() - retained + 1, _data_names)
 
     def read(self, **values: object) -> DataFrame:
         """The rows, or those with the given column values. Other partitions are not opened."""
@@ -69,21 +83,32 @@ class Table:
             rows = rows.where(F.col(column) == value)
         return rows
 
+    def read_since(self, day: date) -> DataFrame:
+        """The rows whose `match_date` is not before `day`. Earlier months are not opened."""
+        note, partitions = self._log.require_latest(), F.lit(True)
+        if "match_date" in note["partition_by"]:
+            partitions = F.col(_folder("match_date")).cast("date") >= day.replace(day=1)
+        return self._current(note, partitions).where(F.col("match_date") >= day)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The partitions that `rows` fall into; before the first write, an empty `rows`."""
+        """The partitions that `rows` fall into; before the first write, an empty `rows`.
+
+        Of a hashed partition, only the rows with the very values in `rows` are sure to be there.
+        """
         note = self._log.latest()
         if note is None:
             return rows.limit(0)
-        if columns := note["partition_by"]:
-            path = F.concat_ws("/", *(_folder_name(column, F.col(column)) for column in columns))
-            touched = [row[0] for row in rows.select(path).distinct().take(MAX_FOLDERS_IN_FILTER)]
-            if len(touched) < MAX_FOLDERS_IN_FILTER:
-                return self._current(note, F.concat_ws("/", *map(_folder, columns)).isin(touched))
-        return self._current(note)
+        columns = note["partition_by"]
+        if len(columns) == 1 and columns[0] in HASHED_COLUMNS:
+            return self._current(note, _hashed_lookup(columns[0], rows))
+        if not columns:
+            return self._current(note)
+        paths = rows.select(F.concat_ws("/", *(_folder_name(by, F.col(by)) for by in columns)))
+        return self._current(note, _among(F.concat_ws("/", *map(_folder, columns)), paths))
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with `rows`. Few keys do not shuffle the table."""
-        return self.read_near(rows).join(rows, self.key, "left_semi")
+        return self.read_near(rows).join(rows.select(*self.key).distinct(), self.key, "left_semi")
 
     def write(self, rows: DataFrame, label: str | None = None) -> "Table":
         """Make `rows` the whole content of the table."""
@@ -126,8 +151,10 @@ class Table:
 
     def insert_missing(self, rows: DataFrame) -> "Table":
         """Add the rows whose key is not stored yet."""
-        missing = rows.join(self.read_matching(rows), self.key, "left_anti")
-        return self.replace(missing.select(*rows.columns))
+        if not self.version():
+            return self.write(rows)
+        present = self.read_matching(rows).select(*self.key).distinct()
+        return self.replace(rows.join(present, self.key, "left_anti").select(*rows.columns))
 
     def _add_patch(self, note: dict, name: str) -> None:
         """Commit a patch. Many small patches are folded into one, large ones into the base."""
@@ -139,6 +166,7 @@ class Table:
             self._log.commit({**patched, "patches": [folded]}, follows=note)
         else:
             self._rebase(patched, self._current(patched), follows=note)
+        self.expire()
 
     def _rebase(self, note: dict, rows: DataFrame, follows: dict | None) -> None:
         self._log.commit({**note, "base": self._save(note, rows), "patches": []}, follows)
@@ -147,7 +175,7 @@ class Table:
         rows = self._load(note, note["base"]).where(partitions)
         if note["patches"]:
             patched = self._newest_patch_rows(note, partitions)
-            kept = rows.join(patched, note["key"], "left_anti")
+            kept = rows.join(patched.select(*note["key"]).distinct(), note["key"], "left_anti")
             rows = kept.unionByName(patched.where(~F.col("_cleared")))
         return rows.select(*StructType.fromJson(note["schema"]).names)
 
@@ -168,7 +196,10 @@ class Table:
         if folders:
             # Rebalancing gives an ordinary partition one file and spreads a huge one over tasks.
             rows = rows.withColumns(folders).hint("rebalance", *folders)
-        rows.write.parquet(self._log.path(name), partitionBy=list(folders))
+        if hashed := [column for column in note["partition_by"] if column in HASHED_COLUMNS]:
+            rows = rows.sortWithinPartitions(*folders, *hashed)
+        with raising_schema_errors():
+            rows.write.parquet(self._log.path(name), partitionBy=list(folders))
         return name
 
     def _load(self, note: dict, name: str) -> DataFrame:
@@ -184,13 +215,34 @@ def write_all(contents: Mapping[Table, DataFrame]) -> None:
     concurrently(spark, *(partial(table.write, rows) for table, rows in contents.items()))
 
 
+def _data_names(note: dict) -> list[str]:
+    return [note["base"], *note["patches"]]
+
+
+def _among(column: Column, values: DataFrame) -> Column:
+    """Whether `column` has one of the values; true if there are too many of them to list."""
+    listed = [value for (value,) in values.distinct().take(MAX_FOLDERS_IN_FILTER)]
+    return column.isin(listed) if len(listed) < MAX_FOLDERS_IN_FILTER else F.lit(True)
+
+
+def _hashed_lookup(column: str, rows: DataFrame) -> Column:
+    """Like `_among`, for both a hashed column and its folder."""
+    pairs = rows.select(column, _folder_name(column, F.col(column))).distinct()
+    listed = dict(pairs.take(MAX_FOLDERS_IN_FILTER))
+    if len(listed) == MAX_FOLDERS_IN_FILTER:
+        return F.lit(True)
+    return F.col(_folder(column)).isin(*set(listed.values())) & F.col(column).isin(*listed)
+
+
 def _folder(column: str) -> str:
     return f"{column}_folder"
 
 
 def _folder_name(column: str, value: Column) -> Column:
-    """The month of a match date, or a short ASCII name for any text. Rows keep the exact value."""
+    """A date's month, a hash, or a short ASCII name for any text. Rows keep the exact value."""
     if column == "match_date":
         return F.trunc(value, "month").cast("string")
+    if column in HASHED_COLUMNS:
+        return F.pmod(F.xxhash64(value.cast("string")), HASH_FOLDERS).cast("string")
     readable = F.left(F.url_encode(value), F.lit(64))
     return F.concat(readable, F.lit("_"), F.hex(F.crc32(value.cast("binary"))))

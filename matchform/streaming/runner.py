@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from matchform.errors import raising_schema_errors
 from matchform.sources.scratch import scratch_scope
 from matchform.sources.tables import Table
 
@@ -28,9 +29,10 @@ class LiveTable:
     query: StreamingQuery
     table: Table
 
-    def wait(self) -> Table:
-        """Block until the stream has stopped, raising its error if it failed."""
-        self.query.awaitTermination()
+    def wait(self, timeout: int | None = None) -> Table:
+        """Block until the stream stops or `timeout` seconds pass. A stream's failure is raised."""
+        with raising_schema_errors():
+            self.query.awaitTermination(timeout)
         return self.table
 
 

@@ -95,6 +95,41 @@ def game(game_id: int, on: int, home: str, away: str, xg=(1.0, 0.5), **changes)
     } | changes
 
 
+def listing(game_id: int, player_id: int, on: int, team: str, **changes) -> dict:
+    return {
+        "game_id": game_id,
+        "player_id": player_id,
+        "league": LEAGUE,
+        "season": SEASON,
+        "match_date": day(on),
+        "team": team,
+        "is_home": True,
+        "is_starter": True,
+        "player_role": "MF",
+        "minutes_played": 90,
+        "xg": 0.1,
+        "progressive_passes": 2,
+        "pressures": 3,
+        "defensive_actions": 4,
+        "fetched_at": moment(on, 22),
+    } | changes
+
+
+def shot(shot_id: int, team: str | None, minute: int | None, xg: float, **changes) -> dict:
+    return {
+        "shot_id": shot_id,
+        "game_id": 1,
+        "league": LEAGUE,
+        "kickoff": moment(0),
+        "team": team,
+        "player_id": 1,
+        "match_minute": minute,
+        "xg": xg,
+        "shot_outcome": "saved",
+        "received_at": moment(0, 17),
+    } | changes
+
+
 def download(file_id: int, *lines: str, header: str = HEADER, **changes) -> dict:
     return {
         "file_id": file_id,

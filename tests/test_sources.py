@@ -52,7 +52,8 @@ def test_cached_files_get_league_and_season_from_their_names(spark, tmp_path):
     cache.mkdir()
     for name in ("footballdata_ESP-La_Liga_2021-2022", "footballdata_NEW-Top_Tier_2022", "notes"):
         (cache / f"{name}.csv").write_text("Date")
-    found = Feeds(spark, str(tmp_path)).read("result_files").select("league", "season").collect()
+    feeds = Feeds(spark, str(tmp_path), builtin_lookups=True)
+    found = feeds.read("result_files").select("league", "season").collect()
     assert sorted(map(tuple, found)) == [("ESP-La Liga", "2021-2022"), ("NEW-Top Tier", "2022")]
 
 

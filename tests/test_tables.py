@@ -120,3 +120,19 @@ def test_looking_up_keys_opens_only_their_months(spark, output, monkeypatch):
     (september,) = Path(output).glob("data/*/match_date_folder=2022-09-01/*.parquet")
     september.write_bytes(b"corrupted on purpose")
     assert content(table.read_matching(days(1, 2, 80))) == [(day(1),), (day(80),)]
+    assert content(table.read_since(day(70))) == [(day(80),)]
+
+
+def test_expiry_removes_only_own_folders_that_no_retained_commit_uses(spark, output):
+    earlier_run = Table(spark, output, key=["id"]).write(frame(spark, PAIRS, [(1, "a")])).folders()
+    table = Table(spark, output, key=["id"])
+    table.write(frame(spark, PAIRS, [(1, "b")]))
+    table.write(frame(spark, PAIRS, [(1, "c")])).replace(frame(spark, PAIRS, [(2, "d")]))
+    retained, snapshot = table.folders(), table.read()
+    table.write(frame(spark, PAIRS, [(1, "e")]))
+
+    table.expire(retained=2)
+    assert set(map(str, Path(output).glob("data/*"))) == {*earlier_run, *retained, *table.folders()}
+    assert content(snapshot) == [(1, "c"), (2, "d")]
+    table.expire(retained=1)
+    assert set(map(str, Path(output).glob("data/*"))) == {*earlier_run, *table.folders()}
