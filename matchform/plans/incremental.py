@@ -5,6 +5,7 @@ two teams from that day on. Only those matches are recomputed, from only their t
 """
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 from operator import or_
 
@@ -23,6 +24,47 @@ from matchform.sources.tables import Table
 # Numbers closer than this are not reported as changed.
 CHANGE_TOLERANCE = 1e-9
 
+# Stored matches lie in one folder per month. A match's id contains its date.
+_MATCH_KEY, _BY_MONTH = ["match_date", "match_id"], ["match_date"]
+
+
+@dataclass(frozen=True)
+class GameUpdate:
+    """What new fetches would change in a `GameState`."""
+
+    games: Revision
+    by_team: Table
+
+    def changed(self) -> DataFrame:
+        """The team rows of every changing game, as they were and as they will be."""
+        return schedule.team_xg(self.games.both_versions())
+
+    def histories(self, teams: DataFrame) -> DataFrame:
+        """Team rows as they will be, among them all those of `teams`."""
+        incoming = schedule.team_xg(self.games.incoming)
+        if not self.by_team.version():
+            return incoming
+        staying = self.by_team.read_near(teams).join(self.games.incoming, "game_id", "left_anti")
+        return schedule.of_teams(incoming.unionByName(staying), teams)
+
+    def commit(self) -> None:
+        displaced = schedule.team_xg(self.games.displaced())
+        self.by_team.replace(schedule.team_xg(self.games.incoming), clear=displaced)
+        self.games.commit()
+
+
+class GameState:
+    """The latest fetch of every game, stored by id to find revisions and by team to find form."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._games = Table(spark, path, ["game_id"], partition_by=["game_id"])
+        self._by_team = Table(spark, f"{path}_by_team", ["team", "game_id"], partition_by=["team"])
+        if self._games.version() and not self._by_team.version():
+            self._by_team.write(schedule.team_xg(self._games.read()))
+
+    def prepare(self, fetches: DataFrame) -> GameUpdate:
+        return GameUpdate(Revision.of(self._games, fetches, ["fetched_at"]), self._by_team)
+
 
 @dataclass(frozen=True)
 class MatchUpdate:
@@ -30,12 +72,12 @@ class MatchUpdate:
 
     candidates: DataFrame
     team_xg: DataFrame
-    revisions: tuple[Revision, ...]
+    deliveries: Revision
+    games: GameUpdate
 
     def commit(self) -> None:
         """Record the load as applied. Call it after the derived tables have been updated."""
-        spark = self.candidates.sparkSession
-        concurrently(spark, *(revision.commit for revision in self.revisions))
+        concurrently(self.candidates.sparkSession, self.deliveries.commit, self.games.commit)
 
 
 class MatchState:
@@ -46,28 +88,40 @@ class MatchState:
 
     def __init__(self, spark: SparkSession, folder: str, aliases: DataFrame):
         self._aliases = aliases
-        self._candidates = Table(spark, f"{folder}/candidates", key=["match_id"])
-        self._games = Table(spark, f"{folder}/games", key=["game_id"])
+        self._candidates = Table(spark, f"{folder}/candidates", _MATCH_KEY, _BY_MONTH)
+        self._games = GameState(spark, f"{folder}/games")
 
     def prepare(self, results_raw: DataFrame, fetches: DataFrame) -> MatchUpdate:
         """Work out what new rows of the two feeds touch, without changing the state."""
         named = reconcile.with_canonical_names(results.valid_deliveries(results_raw), self._aliases)
         known = named.where(reconcile.names_are_known())
         deliveries, games = concurrently(
-            self._games.spark,
+            self._candidates.spark,
             partial(Revision.of, self._candidates, known, results.DELIVERY_ORDER),
-            partial(Revision.of, self._games, fetches, ["fetched_at"]),
+            partial(self._games.prepare, fetches),
         )
-        touched, team_xg = deliveries.incoming, schedule.team_xg(games.merged())
+        touched = deliveries.incoming
         if self._candidates.version():
-            touched = materialize(touched.unionByName(_following(games, deliveries.untouched())))
-            teams = touched.select(F.explode(F.array("home_team", "away_team")).alias("team"))
-            team_xg = schedule.of_teams(team_xg, teams)
-        return MatchUpdate(touched, team_xg, (deliveries, games))
+            others = self._following(games.changed()).join(touched, "match_id", "left_anti")
+            touched = materialize(touched.unionByName(others))
+        teams = touched.select(F.explode(F.array("home_team", "away_team")).alias("team"))
+        return MatchUpdate(touched, games.histories(teams), deliveries, games)
+
+    def _following(self, changed: DataFrame) -> DataFrame:
+        """The stored candidates on or after the earliest changed game of either of their teams."""
+        since = materialize(changed.groupBy("team").agg(F.min("match_date").alias("since")))
+        candidates = self._candidates.read_since(since.agg(F.min("since")).first()[0] or date.max)
+        dated = join_sides(candidates, since, on=())
+        return dated.where(F.col("match_date") >= F.least("home_since", "away_since")).select(
+            *candidates.columns
+        )
 
 
 class FeatureStore:
-    """A stored feature table, `current_features`, that follows the feeds load by load."""
+    """A stored feature table, `current_features`, that follows the feeds load by load.
+
+    `feature_changes` tells for each named load what it did to that table.
+    """
 
     def __init__(
         self,
@@ -76,33 +130,33 @@ class FeatureStore:
         aliases: DataFrame,
         window: int = form.DEFAULT_WINDOW,
     ):
-        self.features = Table(spark, f"{output}/current_features", key=["match_id"])
+        self.features = Table(spark, f"{output}/current_features", _MATCH_KEY, _BY_MONTH)
+        self.changes = Table(spark, f"{output}/feature_changes", ["load_id"], ["load_id"])
         self._state = MatchState(spark, f"{output}/feature_state", aliases)
         self._window = require_window(window)
 
-    def apply(self, results_raw: DataFrame, fetches: DataFrame) -> DataFrame:
+    def apply(
+        self, results_raw: DataFrame, fetches: DataFrame, load_id: str | None = None
+    ) -> DataFrame:
         """Merge new rows of the two feeds and return the inserts, updates and deletes they caused.
 
         Rows that were applied before change nothing, so after a stop the load is simply repeated.
+        With a `load_id` the changes are stored before anything else, and a repeat leaves them be.
         """
         update = self._state.prepare(results_raw, fetches)
         linked = form.link_form(update.candidates, update.team_xg, self._window)
         with raising_leakage_errors():
             fresh = materialize(form.match_features(linked, self._window))
-        stale = self.features.read_near(fresh).join(update.candidates, "match_id", "left_semi")
+        is_new = not self.features.version()
+        stale = fresh.limit(0) if is_new else self.features.read_matching(update.candidates)
+        changes = _changes(stale, fresh, form.feature_name(self._window))
+        if load_id is not None:
+            stamp = {"load_id": F.lit(load_id), "applied_at": F.current_timestamp()}
+            self.changes.insert_missing(materialize(changes.withColumns(stamp)))
+            changes = self.changes.read(load_id=load_id).drop(*stamp)
         self.features.replace(fresh, clear=update.candidates.join(fresh, "match_id", "left_anti"))
         update.commit()
-        return _changes(stale, fresh, form.feature_name(self._window))
-
-
-def _following(games: Revision, candidates: DataFrame) -> DataFrame:
-    """The candidates dated on or after the earliest changed game of either of their teams."""
-    changed = schedule.team_xg(games.both_versions())
-    since = materialize(changed.groupBy("team").agg(F.min("match_date").alias("since")))
-    dated = join_sides(candidates, since, on=())
-    return dated.where(F.col("match_date") >= F.least("home_since", "away_since")).select(
-        *candidates.columns
-    )
+        return changes
 
 
 def _changes(old: DataFrame, new: DataFrame, feature: str) -> DataFrame:

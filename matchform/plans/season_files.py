@@ -52,7 +52,14 @@ class SeasonResults:
         self.rejected_files = Table(spark, f"{output}/rejected_files", key=["file_id"])
 
     def load(self, downloads: DataFrame) -> None:
-        """Land and load the first download of each league-season, as a fetch-once cache would."""
+        """Land and load the first download of each league-season, as a fetch-once cache would.
+
+        A league-season that already has a stored or a rejected file is left as it is.
+        """
+        for settled in (self.sources, self.rejected_files):
+            if settled.version():
+                seasons = materialize(settled.read().select(*SEASON).distinct())
+                downloads = downloads.join(seasons, list(SEASON), "left_anti")
         self.refresh(self._landing.land(first_downloads(downloads)))
 
     def refresh(self, downloads: DataFrame) -> None:

@@ -17,12 +17,15 @@ SETTINGS = {
     # Streams and iterative jobs run the same plans again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state is never expired, so it has to be able to outgrow the heap.
+    # Recording a call site for every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# For streams whose state is never expired, and so has to be able to outgrow the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording a call site for every expression slows down the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # On one machine the inputs are small: keep all cores busy instead of waiting for megabytes.

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.operators import form, reconcile, schedule, shots
+from matchform.operators import form, reconcile, shots
 from matchform.operators.sides import SIDES
 from matchform.operators.trailing import require_window
-from matchform.plans.incremental import MatchState
-from matchform.plans.merges import Revision
+from matchform.plans.incremental import GameState, MatchState
+from matchform.session import STATE_ON_DISK, configured
 from matchform.sources.feeds import Feeds
 from matchform.sources.tables import Table
 from matchform.streaming.runner import LiveTable, Pace, start
@@ -19,11 +19,13 @@ LIVE_STATUS = {"no_xg": "waiting", "ambiguous_xg": "ambiguous"}
 def follow_shots(feeds: Feeds, output: str, pace: Pace = Pace()) -> LiveTable:
     """Keep each side's shots, xG and goals per quarter of an hour in `period_xg`.
 
-    Spark's state store holds the shot ids and the totals. It emits whole totals, not increments.
+    Spark's state store holds the shot ids and the totals, on disk whatever the session's own
+    setting is. It emits whole totals, not increments.
     """
     totals = Table(feeds.spark, f"{output}/period_xg", key=["game_id", "team", "period_no"])
     changed = shots.period_totals(shots.valid_shots(feeds.stream("shots", pace.files_per_batch)))
-    query = start(changed, totals.replace, f"{output}/checkpoints/period_xg", pace, "update")
+    with configured(feeds.spark, STATE_ON_DISK):
+        query = start(changed, totals.replace, f"{output}/checkpoints/period_xg", pace, "update")
     return LiveTable(query, totals)
 
 
@@ -35,17 +37,14 @@ def follow_team_form(
     All games are stored, because one that is struck out lets an older one back into the window.
     """
     require_window(window)
-    games = Table(feeds.spark, f"{output}/current_form_state", key=["game_id"])
+    games = GameState(feeds.spark, f"{output}/current_form_state")
     teams = Table(feeds.spark, f"{output}/current_form", key=["team"])
 
     def merge(batch: DataFrame) -> None:
-        revision = Revision.of(games, batch, ["fetched_at"])
-        touched = schedule.team_xg(revision.both_versions()).select("team").distinct()
-        history = schedule.team_xg(revision.merged())
-        if games.version():
-            history = schedule.of_teams(history, touched)
-        teams.replace(form.current_form(history, window), clear=touched)
-        revision.commit()
+        update = games.prepare(batch)
+        touched = update.changed().select("team").distinct()
+        teams.replace(form.current_form(update.histories(touched), window), clear=touched)
+        update.commit()
 
     fetches = feeds.stream("xg_schedule", pace.files_per_batch)
     return LiveTable(start(fetches, merge, f"{output}/checkpoints/current_form", pace), teams)

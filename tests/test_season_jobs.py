@@ -121,3 +121,13 @@ def test_refreshing_replaces_changed_seasons_whole_and_nothing_else(
     ]
     _, patch = store.results.folders()
     assert not list(Path(patch).glob("league_folder=breaks*"))
+
+
+def test_a_second_load_keeps_the_first_file_even_a_rejected_one(spark, output):
+    store = SeasonResults(spark, output)
+    first = [download(1, LINES[0]), download(2, league="Broken", file_bytes=ERROR_PAGE)]
+    later = [download(3, *LINES), download(4, *LINES, league="Broken"), download(5, league="New")]
+    for load in (first, later):
+        store.load(frame(spark, "result_files", load))
+    assert picked(store.results, "file_id") == [(1,)]
+    assert picked(store.sources, "file_id") == [(1,), (5,)]

@@ -1,14 +1,17 @@
 """Streams fed in several batches, out of order and with a stop, against the batch definitions."""
 
+from pathlib import Path
+
 import pytest
 
 from matchform.plans.season_files import SeasonResults
+from matchform.session import STATE_ON_DISK
 from matchform.sources.feeds import Feeds
 from matchform.sources.tables import Table
 from matchform.streaming import results, xg
 from matchform.streaming.runner import Pace
 from tests.support.compare import assert_same_rows, defined, records
-from tests.support.feeds import aliases, delivery, game, land, moment
+from tests.support.feeds import aliases, delivery, game, land, moment, shot
 
 
 @pytest.fixture
@@ -99,3 +102,11 @@ def test_a_struck_out_game_lets_an_older_one_back_in(spark, tmp_path, output):
     assert form_after(games) == {"Ayr": 2.0, "Bree": -1.0, "Cobh": -2.0}
     struck_out = games[1] | {"is_result": False, "fetched_at": moment(200)}
     assert form_after([struck_out]) == {"Ayr": 1.0, "Bree": -1.0}
+
+
+def test_shot_ids_are_kept_on_disk_in_any_session(spark, tmp_path, output):
+    (setting,) = STATE_ON_DISK
+    feeds = Feeds(spark, land(tmp_path, shots=[shot(1, "Ayr", 10, 0.5)]))
+    xg.follow_shots(feeds, output).wait()
+    assert "RocksDBStateStore" in Path(output, "checkpoints/period_xg/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get(setting)
