@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.errors import ConvergenceError
 from matchform.functions.forecasts import (
     OUTCOMES,
     for_result,
@@ -35,12 +36,14 @@ class OutcomeModel:
     """One intercept per result and one slope per result and feature.
 
     `fitted` is None if the training matches lacked one of the three results. Such a model has no
-    finite optimum, and forecasts nothing.
+    finite optimum, and forecasts nothing. `scaling` holds what is subtracted from each feature and
+    what it is then multiplied by; it is empty if the features are taken as they are.
     """
 
     features: tuple[str, ...]
     fitted: LogisticRegressionModel | None
     class_weights: tuple[float, ...]
+    scaling: tuple[tuple[float, float], ...] = ()
 
     @classmethod
     def fit(
@@ -49,8 +52,10 @@ class OutcomeModel:
         features: Sequence[str],
         penalty: float = DEFAULT_PENALTY,
         balanced: bool = False,
+        standardize: bool = False,
     ) -> "OutcomeModel":
-        """Fit on the `usable` matches. `balanced` gives each result the same total weight."""
+        """Fit on the `usable` matches. `balanced` gives each result the same total weight, and
+        `standardize` each feature a mean of 0 and, unless it is constant, a deviation of 1."""
         train = usable(matches, features)
         counts = result_counts(train)
         weights = (1.0,) * len(OUTCOMES)
@@ -58,12 +63,14 @@ class OutcomeModel:
             return cls(tuple(features), None, weights)
         if balanced:
             weights = tuple(sum(counts) / (len(counts) * count) for count in counts)
+        scaling = _scaling(train, features) if standardize else ()
+        model = cls(tuple(features), None, weights, scaling)
         examples = train.select(
             result_label().alias("label"),
             for_result(weights).alias("weight"),
-            array_to_vector(F.array(*features)).alias("features"),
+            array_to_vector(F.array(*model._inputs())).alias("features"),
         )
-        return cls(tuple(features), estimator(penalty, sum(counts)).fit(examples), weights)
+        return replace(model, fitted=fit_softmax(examples, penalty, sum(counts)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OutcomeModel":
@@ -71,7 +78,8 @@ class OutcomeModel:
         log = CommitLog(spark, path)
         note = log.require_latest()
         fitted = note["model"] and LogisticRegressionModel.load(log.path(note["model"]))
-        return cls(tuple(note["features"]), fitted, tuple(note["class_weights"]))
+        scaling = tuple(map(tuple, note.get("scaling", ())))
+        return cls(tuple(note["features"]), fitted, tuple(note["class_weights"]), scaling)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as the next version at `path`."""
@@ -80,7 +88,7 @@ class OutcomeModel:
         if self.fitted:
             self.fitted.save(log.path(name))
         note = {"model": name, "features": self.features, "class_weights": self.class_weights}
-        log.commit(note, follows=log.latest())
+        log.commit(note | {"scaling": self.scaling}, follows=log.latest())
 
     def with_forecast(self, matches: DataFrame) -> DataFrame:
         """Add `p_home`, `p_draw` and `p_away`, which are null where there is no forecast."""
@@ -99,8 +107,11 @@ class OutcomeModel:
         return forecasts if self.fitted else forecasts.limit(0)
 
     def _score(self, intercept: float, slopes: Sequence[float]) -> Column:
-        terms = (slope * F.col(feature) for slope, feature in zip(slopes, self.features))
-        return sum(terms, F.lit(intercept))
+        return sum((slope * x for slope, x in zip(slopes, self._inputs())), F.lit(intercept))
+
+    def _inputs(self) -> list[Column]:
+        given = [F.col(feature) for feature in self.features]
+        return [(x - mean) * factor for x, (mean, factor) in zip(given, self.scaling)] or given
 
 
 def usable(matches: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -113,13 +124,30 @@ def training_partitions(n_rows: int) -> int:
     return max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
 
 
-def estimator(penalty: float, total_weight: float, standardize: bool = False) -> LogisticRegression:
-    """MLlib's estimator for a penalty on the summed loss; its own penalty applies to the mean."""
-    return LogisticRegression(
+def fit_softmax(
+    examples: DataFrame, penalty: float, total_weight: float
+) -> LogisticRegressionModel:
+    """MLlib's fit for a penalty on the summed loss; its own penalty applies to the mean.
+
+    MLlib returns without a word when it runs out of iterations, so that is checked here.
+    """
+    model = LogisticRegression(
         family="multinomial",
         regParam=penalty / total_weight,
-        standardization=standardize,
+        standardization=False,
         weightCol="weight",
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
-    )
+    ).fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ConvergenceError("A logistic model", MAX_ITERATIONS)
+    return model
+
+
+def _scaling(train: DataFrame, features: Sequence[str]) -> tuple[tuple[float, float], ...]:
+    def factor(feature: str) -> Column:
+        inverse = F.try_divide(F.lit(1), F.stddev_pop(feature))
+        return F.zeroifnull(F.when(F.min(feature) < F.max(feature), inverse))
+
+    pairs = (F.array(F.avg(feature), factor(feature)) for feature in features)
+    return tuple(map(tuple, train.agg(*pairs).first()))
