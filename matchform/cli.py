@@ -5,10 +5,11 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
-from matchform.errors import DataError
+from matchform.errors import DataError, raising_schema_errors
 from matchform.operators.form import DEFAULT_WINDOW
 from matchform.plans import feed_tables, forecasting, matches, season_files, season_runs
 from matchform.plans.incremental import FeatureStore
+from matchform.plans.leaderboard import rank_forecasters
 from matchform.queries.catalog import all_queries
 from matchform.session import build_session
 from matchform.sources.feeds import Feeds
@@ -46,8 +47,8 @@ def merge_schedule(feeds: Feeds, output: str) -> None:
 def update_features(feeds: Feeds, output: str, window: int) -> None:
     """Apply a load of both feeds to `current_features` and list its effect in `feature_changes`."""
     store = FeatureStore(feeds.spark, output, feeds.read("team_aliases"), window)
-    changes = store.apply(feeds.read("results_raw"), feeds.read("xg_schedule"))
-    Table(feeds.spark, f"{output}/feature_changes").write(changes)
+    sources = ("results_raw", "xg_schedule")
+    store.apply(*map(feeds.read, sources), load_id=feeds.fingerprint(sources))
 
 
 def show_query(feeds: Feeds, name: str, rows: int) -> None:
@@ -76,6 +77,7 @@ JOBS: dict[str, Callable] = {
     "matches": matches.build_matches,
     "features": matches.build_features,
     "update-features": update_features,
+    "known-features": matches.build_known_features,
     "lineup-features": matches.build_lineup_features,
     "evaluate": forecasting.evaluate_pooled,
     "forecast-upcoming": forecasting.forecast_upcoming,
@@ -83,6 +85,9 @@ JOBS: dict[str, Callable] = {
     "compare-boosting": forecasting.compare_boosting_and_aggregates,
     "boosted-model": forecasting.forecast_with_boosting,
     "player-effects": forecasting.forecast_from_starters,
+    "tuned-model": forecasting.forecast_with_tuning,
+    "forecast-lineups": forecasting.forecast_expected_lineups,
+    "leaderboard": rank_forecasters,
     "follow-files": results.follow_season_files,
     "follow-results": results.follow_results,
     "follow-bookmaker": results.follow_bookmaker_loss,
@@ -105,6 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
         option("--local-cores", type=int, help="run on this machine with this many cores")
         if "name" in takes:
             option("name", choices=all_queries(), metavar="query", help="one of %(choices)s")
+        else:
+            option("--builtin-lookups", action="store_true", help="for missing aliases and codes")
         if "rows" in takes:
             option("--rows", type=int, default=20, help="how many rows to print")
         if "output" in takes:
@@ -133,11 +140,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"matchform {options.job}", options.local_cores)
 
     arguments = {name: value for name, value in vars(options).items() if name in takes}
-    arguments["feeds"] = Feeds(spark, options.feeds)
+    arguments["feeds"] = Feeds(spark, options.feeds, getattr(options, "builtin_lookups", False))
     if "pace" in takes:
         arguments["pace"] = Pace(options.interval, options.files_per_batch)
     try:
-        with scratch_scope(spark):
+        with scratch_scope(spark), raising_schema_errors():
             outcome = job(**arguments)
             if isinstance(outcome, LiveTable):
                 outcome.wait()

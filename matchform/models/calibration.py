@@ -15,9 +15,11 @@ from matchform.functions.forecasts import (
     per_outcome,
     stored_forecast,
 )
+from matchform.models.boosting import BoostedModel
 from matchform.models.grouped import class_probabilities, fit_per_group
 from matchform.models.logistic import OutcomeModel, usable
 from matchform.operators import splits
+from matchform.operators.evaluation import result_counts
 from matchform.session import concurrently
 from matchform.sources.scratch import materialize
 
@@ -46,13 +48,30 @@ def raw_forecasts(matches: DataFrame, features: Sequence[str]) -> RawForecasts:
     stretches = train.groupBy("is_late").agg(is_varied.alias("is_varied"))
     is_enough = stretches.where("is_varied").count() == 2
     model = OutcomeModel.fit(train.where(~F.col("is_late") & F.lit(is_enough)), features)
+    late, test = train.where("is_late"), splits.holdout_rows(matches)
+    return RawForecasts(_by_outcome(model.predict(late)), _by_outcome(model.predict(test)))
 
-    def forecasts(rows: DataFrame) -> DataFrame:
-        stacked = model.predict(rows).select("*", per_outcome(raw_p=stored_forecast()))
-        happened = (F.col("outcome") == F.col("result")).alias("happened")
-        return stacked.select("match_id", "outcome", "raw_p", happened)
 
-    return RawForecasts(forecasts(train.where("is_late")), forecasts(splits.holdout_rows(matches)))
+def calibrated_boosting(matches: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Boosted forecasts as `raw_p`, `platt_p` and `isotonic_p`, three rows a match.
+
+    The trees are grown before the last fold's block and calibrated on it. `match_role` tells that
+    block (`validate`) from the `test`. There are no rows unless both stretches hold every result.
+    """
+    blocks = splits.with_blocks(splits.training_rows(matches))
+    is_late = F.col("block") == splits.FOLDS
+    late = blocks.where(is_late).drop("block").withColumn("split", F.lit("validate"))
+    model = BoostedModel.fit(blocks.where(~is_late & F.lit(all(result_counts(late)))), features)
+    later = late.unionByName(splits.holdout_rows(matches)).withColumnRenamed("split", "match_role")
+    raw = materialize(_by_outcome(model.predict(later), "result", "match_role"))
+
+    forecasts = RawForecasts(raw.where(F.col("match_role") == "validate"), raw)
+    key, scaled = ["match_id", "outcome"], F.col("calibrated_p")
+    fits = (partial(method, forecasts) for method in (platt_scaling, isotonic_scaling))
+    platt, isotonic = concurrently(matches.sparkSession, *fits)
+    return platt.select(*key, "result", "match_role", "raw_p", scaled.alias("platt_p")).join(
+        isotonic.select(*key, scaled.alias("isotonic_p")), key
+    )
 
 
 def platt_scaling(forecasts: RawForecasts) -> DataFrame:
@@ -119,6 +138,12 @@ def calibrated_holdout(matches: DataFrame, features: Sequence[str]) -> DataFrame
     return splits.holdout_rows(matches).join(triples, "match_id")
 
 
+def _by_outcome(predictions: DataFrame, *carried: str) -> DataFrame:
+    stacked = predictions.select("*", per_outcome(raw_p=stored_forecast()))
+    happened = (F.col("outcome") == F.col("result")).alias("happened")
+    return stacked.select("match_id", "outcome", *carried, "raw_p", happened)
+
+
 def _unscaled(forecasts: RawForecasts) -> DataFrame:
     return forecasts.test.withColumns(dict.fromkeys(("mapped_p", "calibrated_p"), F.col("raw_p")))
 

@@ -13,10 +13,12 @@ from matchform.functions.forecasts import (
     has_prices,
     has_result,
     likeliest,
+    log_loss,
     mean_scores,
     per_outcome,
     stored_forecast,
 )
+from matchform.operators.bootstrap import mean_with_interval
 from matchform.operators.splits import holdout_rows, training_rows
 
 RELIABILITY_BINS = 10
@@ -96,6 +98,30 @@ def reliability(matches: DataFrame, forecast: Forecast, group: Sequence[str] = (
     return bins.withColumn("observed_rate", F.col("n_happened") / F.col("n_forecasts"))
 
 
+def leaderboard(forecasts: DataFrame, bins: DataFrame, baseline: str) -> DataFrame:
+    """Per `forecaster`: its scores, its loss gap to the baseline, and its calibration error.
+
+    `forecasts` holds the same matches for each, and `bins` is their `reliability`. The gaps are
+    paired by match, so the luck of the results cancels out of their interval.
+    """
+    by, loss = ["forecaster"], log_loss(stored_forecast())
+    of_baseline = F.max(F.when(F.col("forecaster") == baseline, loss))
+    gaps = forecasts.withColumn("gap", loss - of_baseline.over(Window.partitionBy("match_id")))
+    figures = ["mean_gap", "std_error", "gap_low", "gap_high"]
+    intervals = mean_with_interval(gaps, "match_id", "gap", group=by).toDF(*by, "n_test", *figures)
+
+    missed = F.col("n_forecasts") * F.abs(F.col("mean_p") - F.col("observed_rate"))
+    error = (F.sum(missed) / F.sum("n_forecasts")).alias("calibration_error")
+    verdict = F.when(F.col("gap_high") < 0, "better").when(F.col("gap_low") > 0, "worse")
+    scores = forecasts.groupBy(*by).agg(*mean_scores(stored_forecast()))
+    return (
+        intervals.join(scores, by)
+        .join(bins.groupBy(*by).agg(error), by)
+        .withColumn("verdict", verdict.otherwise("unclear"))
+        .select(*by, "n_test", *scores.drop(*by).columns, *figures, "verdict", "calibration_error")
+    )
+
+
 def favourite() -> Column:
     """The outcome with the lowest price."""
     return likeliest([-F.col(price) for price in PRICES])

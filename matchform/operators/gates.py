@@ -9,7 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, WindowSpec
 from pyspark.sql import functions as F
 
-from matchform.errors import LeakageError, PairingError, UnmappedNamesError, UnmatchedResultsError
+from matchform.errors import (
+    LeakageError,
+    LineupError,
+    PairingError,
+    UnmappedNamesError,
+    UnmatchedResultsError,
+)
 from matchform.operators import reconcile
 from matchform.operators.form import DEFAULT_WINDOW, team_form, xg_margin
 from matchform.operators.keyed import earliest_per_key, first_rows
@@ -18,7 +24,7 @@ from matchform.operators.schedule import of_teams
 from matchform.operators.sides import SIDES, side_without
 from matchform.operators.trailing import GAME_ORDER, require_window
 from matchform.sources.schemas import SEASON
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import materialize, report_folder
 
 EXAMPLES = 5
 NAMES_IN_MESSAGE = 1000
@@ -58,12 +64,18 @@ def unmapped_name_report(results: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def require_names_mapped(results: DataFrame, aliases: DataFrame) -> None:
-    """Raise with the unknown names in sorted order, if there are any."""
-    count, first = _sample(unmapped_names(results, aliases), ["feed_name"], NAMES_IN_MESSAGE)
+    """Raise with the unknown names in sorted order, if there are any.
+
+    The message has room for the first thousand. The whole list is stored, and the error says where.
+    """
+    unknown = unmapped_names(results, aliases)
+    count, first = _sample(unknown, ["feed_name"], NAMES_IN_MESSAGE)
     if count:
+        listing = report_folder(results.sparkSession, "unmapped-names")
+        unknown.orderBy("feed_name").write.parquet(listing)
         names = [row.feed_name for row in first]
         rest = f" and {count - len(names)} more" if count > len(names) else ""
-        raise UnmappedNamesError(f"Team names without an alias: {names}{rest}")
+        raise UnmappedNamesError(f"Team names without an alias: {names}{rest}", listing)
 
 
 def unmatched_rows(linked: DataFrame) -> DataFrame:
@@ -162,6 +174,14 @@ def require_no_leakage(team_xg: DataFrame, window: int = DEFAULT_WINDOW) -> None
     _require_no_team_rows(same_day_leaks(team_xg, window), "follow another game on the same day")
 
 
+def require_sound_sheets(faults: DataFrame) -> None:
+    """Raise if there are any `faulty_sheets`."""
+    count, first = _sample(faults, ["match_id", "side", "fault"])
+    if count:
+        listed = "; ".join(f"{match_id} {side} ({fault})" for match_id, side, fault in first)
+        raise LineupError(f"{count} sides have a faulty line-up: {listed}")
+
+
 def _as_delivered() -> list[str | Column]:
     spellings = (F.col(f"{side}_feed_name").alias(f"{side}_team") for side in SIDES)
     return ["row_id", *SEASON, "match_date", *spellings]

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from matchform.operators import reconcile
 from matchform.operators.form import DEFAULT_WINDOW, days_with_form, xg_margin
-from matchform.operators.ordering import with_preceding
+from matchform.operators.ordering import with_position, with_preceding
 from matchform.operators.sides import per_side
 from matchform.operators.trailing import GAME_ORDER
+from matchform.sources.scratch import materialize
+
+CHUNK_GAMES = 100
 
 
 def previous_margin(team_xg: DataFrame) -> DataFrame:
@@ -74,13 +77,27 @@ def team_histories(team_xg: DataFrame) -> DataFrame:
 
     A row is as long as the team's history. This is an export for inspection; no feature needs it.
     """
+    return team_xg.groupBy("team").agg(*_history())
+
+
+def team_history_chunks(team_xg: DataFrame, chunk_games: int = CHUNK_GAMES) -> DataFrame:
+    """`team_histories` cut into lists of at most `chunk_games`, numbered from 1 in `chunk_no`.
+
+    No row or task grows with a team's history, so this is the export to use at any size.
+    """
+    games = materialize(team_xg.select("team", *GAME_ORDER, "xg_for", "xg_against"))
+    chunk_no = F.ceil(F.col("position") / chunk_games).alias("chunk_no")
+    return with_position(games, GAME_ORDER, ["team"]).groupBy("team", chunk_no).agg(*_history())
+
+
+def _history() -> list[Column]:
     game = F.struct(*GAME_ORDER, "xg_for", "xg_against")
-    return team_xg.groupBy("team").agg(
+    return [
         F.count("*").alias("n_games"),
         F.min("match_date").alias("first_date"),
         F.max("match_date").alias("last_date"),
         F.sort_array(F.collect_list(game)).alias("history"),
-    )
+    ]
 
 
 def _featured_sides(linked: DataFrame, n_games: str, *others: str) -> DataFrame:

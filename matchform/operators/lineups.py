@@ -10,7 +10,7 @@ from matchform.functions.forecasts import has_result
 from matchform.functions.values import difference
 from matchform.operators.leakage import guarded
 from matchform.operators.players import FORM_COLUMNS, STATISTICS, team_stat_lookback
-from matchform.operators.sides import home_minus_away, join_sides, per_side
+from matchform.operators.sides import SIDES, home_minus_away, join_sides, per_side
 from matchform.operators.splits import with_holdout
 from matchform.operators.trailing import before_each_day
 from matchform.sources.scratch import materialize
@@ -18,6 +18,8 @@ from matchform.sources.scratch import materialize
 _QUALITIES = (*STATISTICS.values(), "depth")
 PLAYER_FEATURES = tuple(f"{quality}_edge" for quality in _QUALITIES)
 AGGREGATE_FEATURES = tuple(f"team_{short}_edge" for short in STATISTICS.values())
+VENUE_FEATURE = "venue_edge"
+STARTERS = 11
 
 
 def squad_depth(player_form: DataFrame) -> DataFrame:
@@ -50,17 +52,34 @@ def lineup_features(features: DataFrame, strength: DataFrame, team_feature: str)
 
     A match is complete when it has a valid result, the team feature and every edge.
     """
-    edges = {
-        name: difference(F.col(f"home_lineup_{quality}"), F.col(f"away_lineup_{quality}"))
-        for name, quality in zip(PLAYER_FEATURES, _QUALITIES)
-    }
     known = (F.col(name).isNotNull() for name in (team_feature, *PLAYER_FEATURES))
-    rows = (
-        join_sides(features, strength, how="inner")
-        .withColumns(edges)
-        .select(*features.columns, *edges, reduce(and_, known, has_result()).alias("is_complete"))
+    rows = join_sides(features, strength, how="inner").select(*features.columns, *edges())
+    return with_holdout(rows.withColumn("is_complete", reduce(and_, known, has_result())))
+
+
+def edges() -> list[Column]:
+    """The `PLAYER_FEATURES` of rows that hold both sides' `lineup_strength`."""
+    return [
+        difference(F.col(f"home_lineup_{quality}"), F.col(f"away_lineup_{quality}")).alias(name)
+        for name, quality in zip(PLAYER_FEATURES, _QUALITIES)
+    ]
+
+
+def with_venue_edge(matches: DataFrame, venue_form: DataFrame) -> DataFrame:
+    """Add how many starters of each side have form at its venue, their mean, and `venue_edge`."""
+    days = venue_form.where("is_starter").groupBy("team", "match_date")
+    sides = days.agg(
+        F.count("venue_form_xg").alias("n"),
+        F.avg("venue_form_xg").alias("venue_form"),
+        F.max("last_prior_date").alias("last_prior_date"),
+    )
+    forms = [F.col(f"{side}_venue_form") for side in SIDES]
+    return join_sides(matches, materialize(guarded(sides, F.col("venue_form")))).select(
+        *matches.columns,
+        *(F.zeroifnull(f"{side}_n").alias(f"n_{side}") for side in SIDES),
+        *forms,
+        difference(*forms).alias(VENUE_FEATURE),
     )
-    return with_holdout(rows)
 
 
 def with_team_aggregates(matches: DataFrame, weighted_stats: DataFrame, window: int) -> DataFrame:

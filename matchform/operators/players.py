@@ -14,7 +14,12 @@ from matchform.operators.form import DEFAULT_WINDOW
 from matchform.operators.keyed import latest_per_key
 from matchform.operators.ordering import with_tolerant_rank
 from matchform.operators.partitioning import per_key
-from matchform.operators.trailing import Lookback, with_lookbacks, with_lookbacks_in_place
+from matchform.operators.trailing import (
+    Lookback,
+    before_each_day,
+    with_lookbacks,
+    with_lookbacks_in_place,
+)
 from matchform.sources.schemas import SEASON
 from matchform.sources.scratch import materialize
 
@@ -94,31 +99,46 @@ def player_form(feed: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
 
     Form follows a player from club to club. `last_prior_date` is the latest day that went into it.
     """
-    measures = {f"form_{short}": F.avg(name) for name, short in STATISTICS.items()}
-    measures["last_prior_date"] = F.max("match_date")
-    return _with_player_lookbacks(feed, Lookback(window, measures, counted=_played())).select(
-        "game_id", "player_id", "match_date", "team", "is_starter", "n_prior", *measures
+    lookback = _form_lookback(window)
+    return _with_player_lookbacks(feed, lookback).select(
+        "game_id", "player_id", "match_date", "team", "is_starter", "n_prior", *lookback.measures
     )
 
 
+def form_as_of(
+    asking: DataFrame, appearances: DataFrame, window: int = DEFAULT_WINDOW
+) -> DataFrame:
+    """Add the measures of `player_form` to rows that name a `player_id` and any `match_date`.
+
+    Those days join the players' histories as rows that read the window but take no place in it.
+    """
+    day, lookback = ["player_id", "match_date"], _form_lookback(window)
+    played = appearances.where(_played()).select(*day, "game_id", "minutes_played", *STATISTICS)
+    history = played.unionByName(asking.select(*day), allowMissingColumns=True)
+    days = before_each_day(history.fillna({"minutes_played": 0}), day[:1], lookback)
+    return asking.join(days.select(*day, *lookback.measures), day)
+
+
 def venue_splits(feed: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Each player's xG form at home and away before every game, and the one that applies to it."""
+    forms = ("home_form_xg", "away_form_xg", "venue_form_xg")
+    columns = ("game_id", "player_id", "is_home", "n_home", "n_away", *forms)
+    return with_venue_form(feed, window).select(*columns)
+
+
+def with_venue_form(feed: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """The valid rows with the columns of `venue_splits` and that venue's `last_prior_date`."""
     at_home = F.col("is_home")
-    lookbacks = [
-        Lookback(window, {f"{venue}_form_xg": F.avg("xg")}, f"n_{venue}", _played() & is_there)
-        for venue, is_there in (("home", at_home), ("away", ~at_home))
-    ]
-    here = F.when(at_home, F.col("home_form_xg")).otherwise(F.col("away_form_xg"))
-    return _with_player_lookbacks(feed, *lookbacks).select(
-        "game_id",
-        "player_id",
-        "is_home",
-        "n_home",
-        "n_away",
-        "home_form_xg",
-        "away_form_xg",
-        here.alias("venue_form_xg"),
-    )
+
+    def lookback(venue: str, is_there: Column) -> Lookback:
+        measures = {f"{venue}_form_xg": F.avg("xg"), f"{venue}_latest": F.max("match_date")}
+        return Lookback(window, measures, f"n_{venue}", _played() & is_there)
+
+    def here(measure: str) -> Column:
+        return F.when(at_home, F.col(f"home_{measure}")).otherwise(F.col(f"away_{measure}"))
+
+    rows = _with_player_lookbacks(feed, lookback("home", at_home), lookback("away", ~at_home))
+    return rows.withColumns({"venue_form_xg": here("form_xg"), "last_prior_date": here("latest")})
 
 
 def season_rates(feed: DataFrame) -> DataFrame:
@@ -214,6 +234,11 @@ def _with_player_lookbacks(feed: DataFrame, *lookbacks: Lookback) -> DataFrame:
     )
 
 
+def _form_lookback(window: int) -> Lookback:
+    means = dict(zip(FORM_COLUMNS, map(F.avg, STATISTICS)))
+    return Lookback(window, means | {"last_prior_date": F.max("match_date")}, counted=_played())
+
+
 def _played() -> Column:
     return F.col("minutes_played") > 0
 

@@ -15,6 +15,20 @@ def latest_games(schedule: DataFrame) -> DataFrame:
     return latest_per_key(schedule, ["game_id"], ["fetched_at"])
 
 
+def games_ever_in(schedule: DataFrame, scope: Column) -> DataFrame:
+    """The ids of the games of which any fetch meets `scope`. The filter reaches the scan."""
+    return schedule.where(scope).select("game_id").distinct()
+
+
+def latest_games_in(schedule: DataFrame, scope: Column) -> DataFrame:
+    """The `latest_games` that meet `scope`, without shuffling the fetches of any other game.
+
+    Filtering first would not do, since a later fetch may have moved a game out of the scope.
+    """
+    wanted = materialize(games_ever_in(schedule, scope))
+    return latest_games(materialize(schedule.join(wanted, "game_id", "left_semi"))).where(scope)
+
+
 def typed_fetches(schedule: DataFrame) -> DataFrame:
     """Every row with its `match_date`, and with null in place of NaN or infinite xG."""
     return schedule.select(
@@ -43,7 +57,7 @@ def upcoming_fixtures(games: DataFrame) -> DataFrame:
     )
 
 
-def team_xg(games: DataFrame) -> DataFrame:
+def team_xg(games: DataFrame, *carried: str) -> DataFrame:
     """Two rows per played game, one from each team's side. `games` holds every game once."""
     views = per_side(
         lambda side, other: {
@@ -54,7 +68,7 @@ def team_xg(games: DataFrame) -> DataFrame:
             "xg_against": F.col(f"{other}_xg"),
         }
     )
-    return played_games(games).select("game_id", *SEASON, _match_date(), views)
+    return played_games(games).select("game_id", *SEASON, _match_date(), views, *carried)
 
 
 def of_teams(team_rows: DataFrame, teams: DataFrame) -> DataFrame:

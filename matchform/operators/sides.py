@@ -29,6 +29,12 @@ def join_sides(
     return matches
 
 
+def team_days_of(matches: DataFrame) -> DataFrame:
+    """Each `team` with each `match_date` on which it is on either side of one of the matches."""
+    teams = F.explode(F.array(*(f"{side}_team" for side in SIDES))).alias("team")
+    return matches.select(teams, "match_date").distinct()
+
+
 def home_minus_away(name: str) -> Column:
     """`home_<name>` minus `away_<name>`; null if either is."""
     return F.col(f"home_{name}") - F.col(f"away_{name}")

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.operators.ordering import with_position
+from matchform.sources.scratch import materialize
 
 MATCH_ORDER = ("match_date", "match_id")
 HOLDOUT_PARTS = 5
@@ -16,11 +17,16 @@ FOLDS = 5
 def with_holdout(matches: DataFrame, name: str = "split", group: Sequence[str] = ()) -> DataFrame:
     """Mark the last fifth of each group's matches as `test` and the others as `train`.
 
-    A fifth that is not a whole number is taken upwards: of 14 matches, 3 are test.
+    A fifth that is not a whole number is taken upwards: of 14 matches, 3 are test. Counts per day
+    show on which day the holdout begins, and only the matches of that day are put in order.
     """
-    later_matches = F.col("group_size") - F.col("position")
-    split = F.when(later_matches * HOLDOUT_PARTS < F.col("group_size"), "test").otherwise("train")
-    return with_position(matches, MATCH_ORDER, group).select(*matches.columns, split.alias(name))
+    stored = materialize(matches)
+    if group:
+        stored = stored.join(materialize(_first_tests(stored, group)), list(group))
+    else:
+        stored = stored.withColumn("_first_test", F.struct(*_first_test(stored)))
+    split = F.when(F.struct(*MATCH_ORDER) >= F.col("_first_test"), "test").otherwise("train")
+    return stored.select(*matches.columns, split.alias(name))
 
 
 def training_rows(matches: DataFrame) -> DataFrame:
@@ -60,3 +66,33 @@ def expanding_folds(matches: DataFrame, folds: int = FOLDS) -> DataFrame:
             F.when(block < fold, "train").otherwise("validate").alias("fold_role"),
         )
     )
+
+
+def _first_test(matches: DataFrame) -> list[Column]:
+    """The date and id of the first test match, as literals. The calendar bounds the days."""
+    days = sorted(matches.groupBy("match_date").count().collect())
+    n_train = sum(n_matches for _, n_matches in days) * (HOLDOUT_PARTS - 1) // HOLDOUT_PARTS
+    first = dict.fromkeys(MATCH_ORDER)
+    for day, n_matches in days:
+        if n_train < n_matches:
+            that_day = matches.where(F.col("match_date") == day).select(*MATCH_ORDER)
+            ordered = with_position(that_day, ["match_id"])
+            first = ordered.where(F.col("position") == n_train + 1).first()
+            break
+        n_train -= n_matches
+    return [F.lit(first[key]).cast(matches.schema[key].dataType).alias(key) for key in MATCH_ORDER]
+
+
+def _first_tests(matches: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's `_first_test`."""
+    of_group = Window.partitionBy(*group)
+    n_train = F.floor(F.sum("count").over(of_group) * (HOLDOUT_PARTS - 1) / HOLDOUT_PARTS)
+    n_earlier = F.sum("count").over(of_group.orderBy("match_date")) - F.col("count")
+    days = matches.groupBy(*group, "match_date").count().withColumn("skip", n_train - n_earlier)
+    cut_days = materialize(days.where(F.col("skip").between(0, F.col("count") - 1)))
+    on_cut_day = matches.select(*group, *MATCH_ORDER).join(cut_days, [*group, "match_date"])
+    return (
+        with_position(on_cut_day, ["match_id"], group)
+        .where(F.col("position") == F.col("skip") + 1)
+        .select(*group, F.struct(*MATCH_ORDER).alias("_first_test"))
+    )

@@ -1,6 +1,6 @@
 """Jobs that join the running feeds into match and feature tables over all leagues and seasons."""
 
-from matchform.operators import form, gates, reconcile
+from matchform.operators import form, gates, hindsight, reconcile
 from matchform.operators.leakage import raising_leakage_errors
 from matchform.plans.stages import Stages
 from matchform.sources.feeds import Feeds
@@ -44,6 +44,14 @@ def build_features(feeds: Feeds, output: str, window: int = form.DEFAULT_WINDOW)
         return Table(feeds.spark, f"{output}/features").write(Stages(feeds, window).features)
 
 
+def build_known_features(feeds: Feeds, output: str, window: int = form.DEFAULT_WINDOW) -> Table:
+    """Write `known_features`: each match's form gap as the xG feed stood before its day."""
+    with raising_leakage_errors():
+        final = Stages(feeds, window).stored_features
+        known = hindsight.features_as_known(final, feeds.read("xg_schedule"), window)
+        return Table(feeds.spark, f"{output}/known_features").write(known)
+
+
 def build_lineup_features(feeds: Feeds, output: str, window: int = form.DEFAULT_WINDOW) -> Table:
     """Write `lineup_features`: team and line-up form per match. Leakage stops the job."""
     stages = Stages(feeds, window)

@@ -46,19 +46,21 @@ def run_seasons(
     """
     spark, stages = feeds.spark, Stages(feeds, window)
 
-    def chosen(rows: DataFrame) -> DataFrame:
-        for column, wanted in zip(SEASON, (leagues, seasons)):
-            rows = rows if wanted is None else rows.where(F.col(column).isin(list(wanted)))
-        return rows
+    scope = F.lit(True)
+    for column, wanted in zip(SEASON, (leagues, seasons)):
+        scope = scope if wanted is None else scope & F.col(column).isin(list(wanted))
 
     def parse_landed_files() -> DataFrame:
-        downloads = first_downloads(chosen(feeds.read("result_files")))
+        downloads = first_downloads(feeds.read("result_files").where(scope))
         landed = LandingZone(spark, f"{output}/landing").land(downloads)
         return materialize(season_csv.parse_files(landed))
 
-    parsed, team_xg = concurrently(
-        spark, parse_landed_files, lambda: materialize(chosen(stages.team_xg))
-    )
+    def chosen_team_rows() -> DataFrame:
+        if leagues is None and seasons is None:
+            return materialize(stages.team_xg)
+        return materialize(stages.team_xg_in(scope))
+
+    parsed, team_xg = concurrently(spark, parse_landed_files, chosen_team_rows)
     results = reconcile.with_canonical_names(season_csv.typed_lines(parsed), stages.aliases)
     linked, verdicts, team_counts = materialize_all(
         form.link_form(results, team_xg, window, scope=SEASON),

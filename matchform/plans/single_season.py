@@ -6,7 +6,7 @@ matches = join_feeds(results, team_xg, feeds.read("team_aliases"))
 features = add_form(matches, team_xg, window=5)
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.errors import RejectedFileError
@@ -22,7 +22,7 @@ DEFAULT_LEAGUE = "ENG-Premier League"
 
 def load_results(feeds: Feeds, season: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
     """Typed results and prices from the league-season's first download."""
-    download = first_downloads(_of_season(feeds.read("result_files"), league, season))
+    download = first_downloads(feeds.read("result_files").where(_is_season(league, season)))
     parsed = materialize(season_csv.parse_files(download))
     verdict = season_csv.file_verdicts(parsed).first()
     if reason := verdict.reason if verdict else "no file":
@@ -32,7 +32,7 @@ def load_results(feeds: Feeds, season: str, league: str = DEFAULT_LEAGUE) -> Dat
 
 def load_team_xg(feeds: Feeds, season: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
     """Each team's xG for and against in every played game, by date and team."""
-    team_xg = materialize(_of_season(Stages(feeds).team_xg, league, season))
+    team_xg = materialize(Stages(feeds).team_xg_in(_is_season(league, season)))
     return team_xg.orderBy("match_date", "team", "game_id")
 
 
@@ -62,5 +62,5 @@ def add_form(
     return form.with_form_gap(matches, team_xg, window)
 
 
-def _of_season(rows: DataFrame, league: str, season: str) -> DataFrame:
-    return rows.where((F.col("league") == league) & (F.col("season") == season))
+def _is_season(league: str, season: str) -> Column:
+    return (F.col("league") == league) & (F.col("season") == season)

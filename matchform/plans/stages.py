@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from matchform.functions.forecasts import PRICES
-from matchform.operators import form, lineups, players, reconcile, results, schedule, splits
+from matchform.operators import elo, form, lineups, players, reconcile, results, schedule, splits
 from matchform.operators.leakage import raising_leakage_errors
+from matchform.operators.sides import home_minus_away
 from matchform.operators.trailing import require_window
 from matchform.session import concurrently
 from matchform.sources.feeds import Feeds
@@ -41,6 +42,11 @@ class Stages:
         """The names of the team form feature and the player features."""
         return (self.feature, *lineups.PLAYER_FEATURES)
 
+    @property
+    def candidate_features(self) -> tuple[str, ...]:
+        """The names of the features among which a tuned model chooses."""
+        return (*self.all_features, lineups.VENUE_FEATURE)
+
     @cached_property
     def aliases(self) -> DataFrame:
         return self.feeds.read("team_aliases")
@@ -69,6 +75,10 @@ class Stages:
         """Two rows per played game."""
         return schedule.team_xg(self.games)
 
+    def team_xg_in(self, scope: Column) -> DataFrame:
+        """The part of `team_xg` that meets a condition on league and season."""
+        return schedule.team_xg(schedule.latest_games_in(self.feeds.read("xg_schedule"), scope))
+
     @cached_property
     def linked(self) -> DataFrame:
         """Every candidate with both teams' games of that day and the `status` of the join."""
@@ -119,3 +129,32 @@ class Stages:
             )
             matches = features.select(*MODEL_COLUMNS, "home_team", "away_team", self.feature)
             return lineups.lineup_features(matches, strength, self.feature)
+
+    @cached_property
+    def lineups_with_venue(self) -> DataFrame:
+        """`lineups` with both sides' form at home or away, and the edge between them."""
+        venue_form = players.with_venue_form(self.player_feed, self.window)
+        with raising_leakage_errors():
+            return lineups.with_venue_edge(self.lineups, venue_form)
+
+    @cached_property
+    def lineups_to_tune(self) -> DataFrame:
+        """The complete `lineups_with_venue`, in which an unknown venue edge counts as none."""
+        return self.lineups_with_venue.where("is_complete").fillna({lineups.VENUE_FEATURE: 0.0})
+
+    @cached_property
+    def lineups_with_elo(self) -> DataFrame:
+        """The `lineups` of rated matches, with the home team's lead in rating as `elo_gap`."""
+        features = self.stored_features
+        rows, ratings = concurrently(
+            self.feeds.spark, lambda: self.lineups, lambda: materialize(elo.elo_ratings(features))
+        )
+        gaps = ratings.select("match_id", home_minus_away("elo").alias("elo_gap"))
+        return rows.join(gaps, "match_id")
+
+    @cached_property
+    def lineups_with_aggregates(self) -> DataFrame:
+        """The complete `lineups` that also have every edge in minutes-weighted team statistics."""
+        totals = players.minutes_weighted_stats(self.player_feed)
+        rows = lineups.with_team_aggregates(self.lineups.where("is_complete"), totals, self.window)
+        return materialize(rows.dropna(subset=list(lineups.AGGREGATE_FEATURES)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators import form, history, reconcile, reports, schedule
 from matchform.plans.incremental import FeatureStore
-from matchform.plans.matches import build_features
+from matchform.plans.matches import build_features, build_known_features
 from matchform.plans.stages import Stages
 from matchform.queries.loads import INITIAL_LOAD_END, two_loads
 from matchform.sources.feeds import Feeds
@@ -37,6 +37,11 @@ def incremental_features(
     return store.apply(*later)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match's form feature as it was known before its day, and whether it changed later."""
+    return build_known_features(Feeds(spark, data_dir), scratch_folder(spark)).read()
+
+
 def form_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's form feature for windows of 1, 3, 5, 10 and 20 games."""
     stages = Stages.at(spark, data_dir)
@@ -72,6 +77,11 @@ def team_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.team_histories(Stages.at(spark, data_dir).team_xg)
 
 
+def team_history_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's games in date order, in numbered lists of at most a hundred."""
+    return history.team_history_chunks(Stages.at(spark, data_dir).team_xg)
+
+
 def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of each stage from the feeds to the features, as a smoke check."""
     stages = Stages.at(spark, data_dir)

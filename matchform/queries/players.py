@@ -60,6 +60,13 @@ def lineup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_lineup_features(Feeds(spark, data_dir), scratch_folder(spark)).read()
 
 
+def venue_lineup_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better the home starters had been at home than the away starters away."""
+    counts, forms = ("n_home", "n_away"), ("home_venue_form", "away_venue_form", "venue_edge")
+    matches = Stages.at(spark, data_dir).lineups_with_venue
+    return matches.select("match_id", "match_date", "result", "split", *counts, *forms)
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two team and player features over the training matches."""
     stages = Stages.at(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.operators import diagnostics, gates, reconcile, results
+from matchform.operators import diagnostics, gates, reconcile, results, team_sheets
 from matchform.plans.stages import Stages
 from matchform.sources.feeds import Feeds
 from matchform.sources.scratch import materialize
@@ -48,6 +48,15 @@ def gate_no_leakage(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return gates.same_day_leaks(team_xg)
 
 
+def gate_lineups(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The sides of matches whose line-up is missing, doubled or inconsistent."""
+    stages = Stages.at(spark, data_dir)
+    faults = team_sheets.faulty_sheets(stages.matches, stages.player_feed)
+    if strict:
+        gates.require_sound_sheets(faults)
+    return faults
+
+
 def unmapped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery that the name gate objects to, and on which side the unknown name stands."""
     stages = Stages.at(spark, data_dir)

@@ -112,3 +112,21 @@ def elo(matches: pd.DataFrame) -> pd.DataFrame:
             rows.append((game.match_id, day, home, away, expected))
     columns = ["match_id", "match_date", "home_elo", "away_elo", "home_expected"]
     return pd.DataFrame(rows, columns=columns)
+
+
+def halves(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    return rows[rows.split == "train"], rows[rows.split == "test"]
+
+
+def usable_folds(rows: pd.DataFrame) -> list[tuple[pd.DataFrame, pd.DataFrame]]:
+    rows, _ = halves(rows)
+    block = blocks(rows)
+    folds = [(rows[block < fold], rows[block == fold]) for fold in range(1, 6)]
+    return [(train, test) for train, test in folds if len(test) and train.result.nunique() == 3]
+
+
+def platt(seen: np.ndarray, happened: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    hits, misses = happened.sum(), (1 - happened).sum()
+    target = np.where(happened, (hits + 1) / (hits + 2), 1 / (misses + 2))
+    known, asked = (np.log(p / (1 - p))[:, None] for p in (seen, raw))
+    return fit_softmax(known, np.column_stack([target, 1 - target]), 0)(asked)[:, 0]

@@ -9,15 +9,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform import errors
-from matchform.operators import form, leakage, players
+from matchform import cli, errors
+from matchform.operators import form, gates, leakage, players
 from matchform.plans import feed_tables, forecasting, matches
-from matchform.plans.incremental import FeatureStore
+from matchform.plans.incremental import FeatureStore, GameState
 from matchform.queries import features, quality
 from matchform.sources.feeds import Feeds
+from matchform.sources.schemas import FEEDS
+from matchform.sources.scratch import scratch_scope
 from matchform.sources.tables import Table
 from tests.support.compare import assert_same_rows, defined, records
-from tests.support.feeds import aliases, day, delivery, frame, game, land, moment
+from tests.support.feeds import aliases, day, delivery, frame, game, land, moment, table
 
 
 def overlapping_loads(spark, feed: str, rows: list[dict]) -> list[DataFrame]:
@@ -219,8 +221,70 @@ def test_a_restarted_evaluation_reuses_stages_until_the_feeds_change(
         forecasting.evaluate_pooled(feeds, output)
     figures = records(forecasting.evaluate_pooled(feeds, output).read())
     comparison = forecasting.evaluate_pooled(feeds, output)
-    assert [table.version() for table in (*stages, comparison)] == [1, 1, 1]
+    assert [stage.version() for stage in (*stages, comparison)] == [1, 1, 1]
 
     land(tmp_path, results_raw=messy_rows["results_raw"][:50])
     assert_same_rows(forecasting.evaluate_pooled(feeds, output).read(), figures, tolerance=1e-6)
-    assert [table.version() for table in (*stages, comparison)] == [2, 2, 2]
+    assert [stage.version() for stage in (*stages, comparison)] == [2, 2, 2]
+
+
+def test_a_correction_of_the_same_size_changes_the_scores(spark, tmp_path, output):
+    games = [game(on, on, "Ayr", "Bree", (on % 4 / 2, 1.0)) for on in range(10)]
+    feeds = Feeds(spark, land(tmp_path, team_aliases=aliases("Ayr", "Bree"), xg_schedule=games))
+    (tmp_path / "results_raw.csv").mkdir()
+
+    def bookmaker_accuracy(results: str) -> float:
+        rows = [delivery(on, on, "Ayr", "Bree", result) for on, result in enumerate(results)]
+        export = table(FEEDS["results_raw"], rows).to_pandas()
+        export.to_csv(tmp_path / "results_raw.csv" / "all.csv", index=False)
+        scores = forecasting.evaluate_pooled(feeds, output).read(forecaster="bookmaker")
+        return scores.first().accuracy
+
+    assert [bookmaker_accuracy("HHDAHDAHHH"), bookmaker_accuracy("HHDAHDAHAA")] == [1, 0]
+
+
+def test_the_change_report_survives_a_stop_before_every_commit(
+    spark, tmp_path, output, stopped_before_commit
+):
+    feeds = Feeds(spark, land(tmp_path, team_aliases=aliases("Ayr", "Bree")))
+    tables = ["feature_changes", "current_features", "games_by_team", "games"]
+    for on, stops in enumerate([["candidates"], tables]):
+        fixture = (on, on, "Ayr", "Bree")
+        land(tmp_path, results_raw=[delivery(*fixture)], xg_schedule=[game(*fixture)])
+        for name in stops:
+            with stopped_before_commit(name):
+                cli.update_features(feeds, output, window=5)
+        cli.update_features(feeds, output, window=5)
+    report = Table(spark, f"{output}/feature_changes").read().orderBy("applied_at")
+    assert report.drop("load_id", "applied_at").collect() == [
+        ("2022-08-06_ayr_bree", "insert", None, None),
+        ("2022-08-07_ayr_bree", "insert", None, 1.0),
+    ]
+
+
+def test_a_load_of_one_game_opens_only_its_part_of_the_state(spark, output):
+    games = [game(n, n, f"Home {n % 20}", f"Away {n % 20}") for n in range(100)]
+    state = GameState(spark, f"{output}/games")
+    state.prepare(frame(spark, "xg_schedule", games)).commit()
+    files = list(Path(output).rglob("*.parquet"))
+    unrelated = [file for file in files if 7 not in pq.read_table(file)["game_id"].to_pylist()]
+    assert len(unrelated) >= 0.8 * len(files)
+    for file in unrelated:
+        file.write_bytes(b"corrupted on purpose")
+
+    revised = games[7] | {"home_xg": 4.0, "fetched_at": moment(200)}
+    update = state.prepare(frame(spark, "xg_schedule", [revised]))
+    rows = update.histories(update.changed().select("team")).where("is_home").collect()
+    assert {row.game_id: row.xg_for for row in rows} == {7: 4.0, 27: 1, 47: 1, 67: 1, 87: 1}
+    update.commit()
+
+
+def test_all_unknown_names_can_be_read_after_a_strict_failure(spark):
+    names = [f"Club {number:04d}" for number in range(1_200)]
+    columns = "match_date date, home_team string, away_team string"
+    results = frame(spark, columns, [(day(0), name, "Ayr") for name in reversed(names)])
+    with pytest.raises(errors.UnmappedNamesError) as failure, scratch_scope(spark):
+        gates.require_names_mapped(results, frame(spark, "team_aliases", aliases("Ayr")))
+    assert failure.value.listing in str(failure.value)
+    listed = spark.read.parquet(failure.value.listing).collect()
+    assert sorted(row.feed_name for row in listed) == names

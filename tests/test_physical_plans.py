@@ -1,12 +1,16 @@
 """The properties of the plans on which scaling rests."""
 
 import re
+from unittest.mock import Mock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchform.operators import form, schedule, shots
+from matchform.operators import form, history, schedule, shots, splits
 from matchform.operators.keyed import latest_per_key
 from matchform.plans.stages import Stages
+from matchform.sources.tables import Table
+from tests.support.feeds import day
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -39,3 +43,40 @@ def test_a_teams_days_are_still_thinned_out_after_choosing_teams(spark, messy, m
     team_xg = Stages.at(spark, messy).team_xg
     plan = executed_plan(form.team_form(schedule.of_teams(team_xg, team_xg.where("is_home"))))
     assert re.search(r"hashpartitioning\(team#\d+, match_date.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_choosing_a_season_reaches_the_scan(spark, messy, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    fetches = Stages.at(spark, messy).feeds.read("xg_schedule")
+    first = fetches.first()
+    scope = (F.col("league") == first.league) & (F.col("season") == first.season)
+    plan = executed_plan(schedule.games_ever_in(fetches, scope))
+    assert re.search(r"PushedFilters: .*EqualTo\(league,.*EqualTo\(season,", plan)
+
+
+def test_the_holdout_sorts_only_the_day_on_which_it_begins(spark, monkeypatch):
+    sorting = Mock(wraps=splits.with_position)
+    monkeypatch.setattr(splits, "with_position", sorting)
+    on = F.date_add(F.lit(day(0)), (F.col("id") / 7).cast("int")).alias("match_date")
+    matches = spark.range(100).select(F.col("id").alias("match_id"), on, F.lit("all").alias("g"))
+    for group in ([], ["g"]):
+        test = splits.holdout_rows(splits.with_holdout(matches, group=group))
+        assert {row.match_id for row in test.collect()} == set(range(80, 100))
+        assert {row.match_id for row in sorting.call_args.args[0].collect()} == set(range(77, 84))
+
+
+def test_a_key_with_a_third_of_all_rows_is_looked_up_once(spark, output, many_partitions):
+    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    stored = Table(spark, output, key=["key"]).write(rows).replace(rows.where("id < 2000"))
+    joins = stored.read_matching(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert joins.count("Aggregate [key") == len(re.findall("Join Left(Semi|Anti)", joins)) > 1
+
+
+def test_history_chunks_spread_a_hot_team_and_add_up(spark, messy, many_partitions):
+    team = F.when(F.col("is_home") & (F.col("game_id") % 3 > 0), "Hot").otherwise(F.col("team"))
+    team_xg = Stages.at(spark, messy).team_xg.withColumn("team", team)
+    chunks = history.team_history_chunks(team_xg, 20).withColumn("task", F.spark_partition_id())
+    hot = sorted(row for row in chunks.collect() if row.team == "Hot")
+    whole = history.team_histories(team_xg).where("team = 'Hot'").first()
+    assert [game for chunk in hot for game in chunk.history] == whole.history
+    assert {chunk.n_games for chunk in hot[:-1]} == {20} and len({c.task for c in hot}) > 2

@@ -46,7 +46,7 @@ class Season:
         cache.mkdir()
         name = f"footballdata_ENG-Premier_League_{SEASON}.csv"
         (cache / name).write_text("\n".join([HEADER, *self.lines]), encoding="latin-1")
-        return Feeds(self.spark, land(self.folder, xg_schedule=self.games))
+        return Feeds(self.spark, land(self.folder, xg_schedule=self.games), builtin_lookups=True)
 
     def features(self, window=5, **checks):
         feeds = self.feeds()
@@ -142,3 +142,14 @@ def test_an_unknown_margin_takes_its_place_in_the_window_but_is_not_averaged(spa
     games = [(on, "Arsenal", day(on), xg, 0.0) for on, xg in enumerate([5.0, 1.0, None, 2.0, 0.0])]
     days = form.team_form(frame(spark, columns, games), window=2).orderBy("match_date")
     assert [row.xg_diff_roll for row in days.collect()] == [None, 5.0, 3.0, 1.0, 2.0]
+
+
+def test_a_game_belongs_to_the_league_of_its_latest_fetch(season):
+    left, joined = season.games[:2]
+    season.games += [
+        left | {"league": "ENG-Championship", "fetched_at": moment(99)},
+        joined | {"league": "ENG-Championship", "fetched_at": moment(-9)},
+    ]
+    feeds = season.feeds()
+    assert {row.game_id for row in load_team_xg(feeds, SEASON).collect()} == set(range(1, 14))
+    assert {row.game_id for row in load_team_xg(feeds, SEASON, "ENG-Championship").collect()} == {0}
