@@ -1,4 +1,4 @@
-"""Two-way labelling of a small sparse graph by a minimum cut (Greig, Porteous and Seheult, 1989)."""
+"""Two-way labelling of a sparse graph by a minimum cut (Greig, Porteous and Seheult, 1989)."""
 
 from collections import defaultdict, deque
 from collections.abc import Iterable, Sequence
