@@ -21,7 +21,7 @@ PASSAGE_BYTES = 400
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or belong clearly to none of the corpus's languages.
+    """Drop texts that are null, have no letter, or fit none of the corpus's languages clearly.
 
     `lang` only serves to learn those. If it is null throughout, every text with a letter stays.
     Repeated rows stay or go together.
