@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchform.llm import jaccard_join, language_id, packing, suffix_dedup, toxicity
 from matchform.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
 from matchform.llm.token_ids import tokenizer_file
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import keep_only_result, materialize
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -90,7 +90,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each reads what the one before wrote to shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, pack = (stage for _, stage in STAGES)
+
+    def apply_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for stage in cleaning:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return pack(spark, docs, sf_dir)
+
+    return keep_only_result(spark, apply_stages)
