@@ -62,7 +62,7 @@ def build_lineup_features(feeds: Feeds, output: str, window: int = form.DEFAULT_
 
 
 def check_feeds(feeds: Feeds, window: int = form.DEFAULT_WINDOW) -> None:
-    """Run every gate in strict mode: names, join, pairing, history and leakage."""
+    """Run the gates on results and xG in strict mode: names, join, pairing, history and leakage."""
     stages = Stages(feeds, window)
     gates.require_names_mapped(stages.typed_results, stages.aliases)
     team_xg = materialize(stages.team_xg)
