@@ -77,7 +77,7 @@ def _shingle_lists(width: int, texts: pa.Array) -> pa.Array:
 def _count_private(texts: DataFrame, width: int, percent: int, n_shingles: int) -> DataFrame:
     """For each `set_key`, a lower bound `n_private` on the shingles that no other set has.
 
-    A set is hopeless once more than `100 - percent` percent of its shingles are known to be private.
+    A set is hopeless once over `100 - percent` percent of its shingles are known to be private.
     For ordinary text a range of hashes half as large again proves that, so only that range is
     shuffled. Whatever it leaves in doubt is settled on the whole sets later.
     """
@@ -92,19 +92,23 @@ def _count_private(texts: DataFrame, width: int, percent: int, n_shingles: int)
                 postings = np.stack([sets.shingles, np.repeat(sets.keys(), sets.sizes)])
                 waiting.append(postings[:, sets.shingles % _ZONES < n_zones])
                 if sum(own.shape[1] for own in waiting) >= _SHINGLES_PER_DELIVERY:
-                    yield _by_shard(*np.hstack(waiting), n_shards)
+                    yield _delivery(*np.hstack(waiting), n_shards)
                     waiting = []
         if waiting:
-            yield _by_shard(*np.hstack(waiting), n_shards)
+            yield _delivery(*np.hstack(waiting), n_shards)
+
+    def count_in_shard(deliveries: pa.Table) -> pa.Table:
+        keys, counts = np.unique(_sole_owners(deliveries), return_counts=True)
+        return pa.table(_by_shard(n_shards, {"keys": keys, "counts": counts}))
 
     delivery = "shard long, single array<long>, owners array<long>, shared array<long>"
     return (
         texts.select("text")
         .mapInArrow(deliver, delivery)
         .groupBy("shard")
-        .applyInArrow(_count_in_shard, "set_key long, n_private long")
-        .groupBy("set_key")
-        .agg(F.sum("n_private").alias("n_private"))
+        .applyInArrow(count_in_shard, "shard long, keys array<long>, counts array<long>")
+        .groupBy("shard")
+        .applyInArrow(_add_up, "set_key long, n_private long")
     )
 
 
@@ -117,30 +121,42 @@ def _split_by_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarr
     return np.sort(order[starts[is_single]]), shingles[order[starts[~is_single]]]
 
 
-def _by_shard(shingles: np.ndarray, owners: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """A row per shard that names each shingle once, so a common one burdens no task."""
-    single, shared = _split_by_owners(shingles, owners)
-    of_single, of_shared = (own // _ZONES % n_shards for own in (shingles[single], shared))
-    shards = np.union1d(of_single, of_shared)
+def _by_shard(n_shards: int, *tables: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Tables packed into lists, a row per shard, which shuffle far faster than a row per number.
+
+    The first column of each table is a hash that decides the shard.
+    """
+    homes = [next(iter(table.values())) // _ZONES % n_shards for table in tables]
+    packed = {"shard": np.flatnonzero(np.bincount(np.concatenate(homes)))}
+    for table, home in zip(tables, homes):
+        order = np.argsort(home.astype(np.min_scalar_type(n_shards)), kind="stable")
+        offsets = np.append(np.searchsorted(home[order], packed["shard"]), len(order))
+        packed |= {name: arrays.as_lists(column[order], offsets) for name, column in table.items()}
+    return pa.record_batch(packed)
 
-    def lists(shard_of: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-        order = np.argsort(shard_of.astype(np.min_scalar_type(n_shards)), kind="stable")
-        offsets = np.append(np.searchsorted(shard_of[order], shards), len(order))
-        return [arrays.as_lists(column[order], offsets) for column in columns]
 
-    columns = lists(of_single, shingles[single], owners[single]) + lists(of_shared, shared)
-    return pa.record_batch([shards, *columns], ["shard", "single", "owners", "shared"])
+def _delivery(shingles: np.ndarray, owners: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """It names each shingle once, so a common one burdens no task."""
+    single, shared = _split_by_owners(shingles, owners)
+    owned = {"single": shingles[single], "owners": owners[single]}
+    return _by_shard(n_shards, owned, {"shared": shared})
 
 
-def _count_in_shard(deliveries: pa.Table) -> pa.Table:
+def _sole_owners(deliveries: pa.Table) -> np.ndarray:
+    """The owner of each shingle that has only one."""
     shingles, owners, shared = (
         arrays.flat_lists(deliveries[name])[0] for name in ("single", "owners", "shared")
     )
     # A shingle that is already known to be shared joins in twice, under two different owners.
     shingles = np.concatenate([shingles, shared, shared])
     owners = np.concatenate([owners, np.zeros_like(shared), np.ones_like(shared)])
-    keys, counts = np.unique(owners[_split_by_owners(shingles, owners)[0]], return_counts=True)
-    return pa.table({"set_key": keys, "n_private": counts})
+    return owners[_split_by_owners(shingles, owners)[0]]
+
+
+def _add_up(tallies: pa.Table) -> pa.Table:
+    keys, counts = (arrays.flat_lists(tallies[name])[0] for name in ("keys", "counts"))
+    keys, group = np.unique(keys, return_inverse=True)
+    return pa.table({"set_key": keys, "n_private": np.bincount(group, counts).astype(np.int64)})
 
 
 def _distinct_sets(profiles: DataFrame, private: DataFrame, percent: int) -> DataFrame:
