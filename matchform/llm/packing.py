@@ -25,7 +25,7 @@ ID_TYPE = np.dtype("<u4")
 MAX_OPEN_WINDOWS = 4_096
 
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 6 << 20
 
 _PIECES = {
     "doc_id": "long",

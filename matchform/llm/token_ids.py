@@ -2,17 +2,23 @@
 
 import json
 import os
-from itertools import chain
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from matchform.llm import arrays
 from matchform.llm.words import SpacedWords
 
-_WORDS_PER_CALL = 2_000
+# How byte-level BPE cuts text into the parts within which it merges.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# `tiktoken` merges ordinary words several times faster, but is slow on very long ones.
+_LONGEST_ORDINARY_WORD = 256
 
 # No white space character lies beyond the ideographic space.
 _WHITE_SPACE = [character for character in map(chr, range(0x3001)) if character.isspace()]
@@ -34,46 +40,53 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
+        self._merges = _same_merges(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null."""
-        if self._token_bytes is None:
-            whole = texts.fill_null("").to_pylist()
-            ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in whole]
+        if self._merges is None:
+            ids = list(map(self._encode_whole, texts.fill_null("").to_pylist()))
             return pa.array(ids, pa.list_(pa.uint32()))
         words = SpacedWords.of(texts, _ENDS_NO_WHITE_SPACE)
         return words.spell_out(*self._encode_words(words.distinct.cast(pa.large_string())))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encodes many words in a call, and tells them apart again by the bytes of their tokens."""
-        calls = (
-            self._tokenizer.encode_batch_fast(
-                [words[start : start + _WORDS_PER_CALL].to_pylist()],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            for start in range(0, len(words), _WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(call[0].ids for call in calls), np.uint32)
-        token_offsets = arrays.offsets_of(self._token_bytes[ids])
-        return ids, np.searchsorted(token_offsets, arrays.flat_bytes(words)[1])
-
-
-def _token_bytes(definition: dict) -> np.ndarray | None:
-    """The bytes that each id stands for, if the tokenizer can be applied word by word.
-
-    That holds for byte-level BPE with the standard split pattern and no normalisation.
+        is_ordinary = np.asarray(pc.binary_length(words)) <= _LONGEST_ORDINARY_WORD
+        for added in self._tokenizer.get_added_tokens_decoder().values():
+            is_ordinary &= ~np.asarray(pc.match_substring(words, added.content))
+        merge, ids, offsets = self._merges.encode_ordinary, array("I"), array("q", [0])
+        for word, ordinary in zip(np.asarray(words), is_ordinary.tolist()):
+            ids.fromlist(merge(word) if ordinary else self._encode_whole(word))
+            offsets.append(len(ids))
+        return np.asarray(ids), np.asarray(offsets)
+
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _same_merges(definition: dict) -> Encoding | None:
+    """The tokenizer's merges for `tiktoken`, if it is plain byte-level BPE with ids in merge order.
+
+    Only such a tokenizer is sure to give the same ids word by word as for a whole text.
     """
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    model, added = definition["model"], definition["added_tokens"]
     standard = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     if (
         definition["normalizer"]
-        or definition["model"]["type"] != "BPE"
-        or any(splitter.get(name) != value for name, value in standard.items())
+        or model["type"] != "BPE"
+        or not standard.items() <= (definition["pre_tokenizer"] or {}).items()
         or any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     ):
         return None
-    lengths = {number: len(token) for token, number in definition["model"]["vocab"].items()}
-    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)], np.int32)
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if (np.diff([model["vocab"][token] for token in merged]) <= 0).any():
+        return None
+
+    # A printable byte stands for itself, and the others for the characters from 256 on.
+    alphabet = ByteLevel.alphabet()
+    unprintable = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
+    ranks = {
+        token.translate(unprintable).encode("latin-1"): model["vocab"][token]
+        for token in (*alphabet, *merged)
+    }
+    return Encoding("merges", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
