@@ -9,14 +9,14 @@ For classes, a set skips the blocks that could only confirm what the first step
 work for a large group of near copies therefore grows with its size and not with the square.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.functions.generators import rows_of
 from matchform.llm import arrays
 from matchform.llm.prefix_tree import PrefixTree, WeightedSets
 from matchform.llm.shingle_sets import DIGEST, Prepared, prepare_sets
@@ -47,7 +47,7 @@ def near_duplicate_classes(
     def classes() -> DataFrame:
         sets = prepare_sets(documents, width, percent)
         stored = materialize(_blocks(sets.ordered, block_tokens))
-        spanning = partial(_spanning_links, percent), "set_id long, other_id long"
+        spanning = _spanning_links, percent, "set_id long, other_id long"
         early = connected_components(_join_cells(_home_cells(stored), *spanning))
         labelled = stored.join(early.toDF("set_id", "label"), "set_id", "left")
         labelled = labelled.withColumn("label", F.coalesce("label", "set_id"))
@@ -78,20 +78,10 @@ def similar_pairs(
 
     def pairs() -> DataFrame:
         sets = prepare_sets(documents, width, percent)
-        stored = materialize(_blocks(sets.ordered, block_tokens).where("is_listed"))
-        visited = _visited_cells(stored.withColumn("label", F.col("set_id")), percent, block_tokens)
-        links = _join_cells(
-            _home_cells(stored).unionByName(visited),
-            partial(_all_links, percent),
-            "one long, other long, overlap long",
-        )
-        names = sets.distinct.where("may_link").select("set_id", "doc_id", "size")
-        for end in ("one", "other"):
-            links = links.join(names.toDF(end, f"{end}_doc", f"{end}_size"), end)
-        union = F.col("one_size") + F.col("other_size") - F.col("overlap")
-        return links.select(
-            F.least("one_doc", "other_doc").alias("doc_id"),
-            F.greatest("one_doc", "other_doc").alias("other_id"),
+        union = F.col("one.size") + F.col("other.size") - F.col("overlap")
+        return _described_links(sets, percent, block_tokens).select(
+            F.least("one.doc_id", "other.doc_id").alias("doc_id"),
+            F.greatest("one.doc_id", "other.doc_id").alias("other_id"),
             "overlap",
             (F.col("overlap") / union).alias("similarity"),
         )
@@ -99,6 +89,48 @@ def similar_pairs(
     return keep_only_result(documents.sparkSession, pairs)
 
 
+def link_counts(
+    documents: DataFrame, width: int = 5, percent: int = 75, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
+    """For each row with a `doc_id`: the `representative` that stands for it in `similar_pairs`, and
+    `n_links`, the number of other rows it is linked to. Copies are counted and never paired."""
+
+    def counts() -> DataFrame:
+        sets = prepare_sets(documents, width, percent)
+        both_ways = rows_of(
+            {"set": F.col(own), "n_links": F.col(partner)["n_rows"]}
+            for own, partner in (("one", "other"), ("other", "one"))
+        )
+        to_copies = sets.distinct.select(F.struct("*"), F.col("n_rows") - 1)
+        totals = (
+            _described_links(sets, percent, block_tokens)
+            .select(both_ways)
+            .union(to_copies)
+            .select("set.*", "n_links")
+            .groupBy(*DIGEST, F.col("doc_id").alias("first"))
+            .agg(F.sum("n_links").alias("n_links"))
+        )
+        return sets.documents.join(materialize(totals), DIGEST, "left").select(
+            "doc_id",
+            F.coalesce("first", "doc_id").alias("representative"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
+
+    return keep_only_result(documents.sparkSession, counts)
+
+
+def _described_links(sets: Prepared, percent: int, block_tokens: int) -> DataFrame:
+    """Every link once, with its `overlap` and the rows of `distinct` as `one` and `other`."""
+    stored = materialize(_blocks(sets.ordered, block_tokens).where("is_listed"))
+    visited = _visited_cells(stored.withColumn("label", F.col("set_id")), percent, block_tokens)
+    cells = _home_cells(stored).unionByName(visited)
+    links = _join_cells(cells, _all_links, percent, "one_id long, other_id long, overlap long")
+    described = sets.distinct.where("may_link").select("set_id", F.struct("*"))
+    for end in ("one", "other"):
+        links = links.join(described.toDF(f"{end}_id", end), f"{end}_id")
+    return links
+
+
 def _load() -> Column:
     return F.size("tokens") + _TOKENS_PER_SET
 
@@ -125,8 +157,8 @@ def _blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
 
 
 def _home_cells(stored: DataFrame) -> DataFrame:
-    """Every block is probed by its own sets."""
-    roles = {"share": F.lit(0).cast("long"), "is_stored": F.lit(True), "is_probe": F.lit(True)}
+    """Every block is probed by its own sets, in a cell apart from those of its visitors."""
+    roles = {"share": F.lit(-1).cast("long"), "is_stored": F.lit(True), "is_probe": F.lit(True)}
     return stored.where(F.col("n_sets") > 1).select(*_BLOCK, *_SET).withColumns(roles)
 
 
@@ -185,8 +217,9 @@ def _visits(listed: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _join_cells(cells: DataFrame, join: partial, schema: str) -> DataFrame:
-    return spread(cells, *_CELL).groupBy(*_CELL).applyInArrow(lambda cell: join(cell), schema)
+def _join_cells(cells: DataFrame, links: Callable, percent: int, schema: str) -> DataFrame:
+    grouped = spread(cells, *_CELL).groupBy(*_CELL)
+    return grouped.applyInArrow(lambda cell: links(percent, cell), schema)
 
 
 def _matches(percent: int, cell: pa.Table) -> Iterator[tuple]:
@@ -223,7 +256,7 @@ def _all_links(percent: int, cell: pa.Table) -> pa.Table:
     for stored, probes, overlaps in _matches(percent, cell):
         reports = (sizes[probes] > sizes[stored]) | (ids[probes] > ids[stored])
         links.append(np.stack(np.broadcast_arrays(ids[stored], ids[probes], overlaps))[:, reports])
-    return pa.table(list(np.hstack(links)), ["one", "other", "overlap"])
+    return pa.table(list(np.hstack(links)), ["one_id", "other_id", "overlap"])
 
 
 def _by_document(sets: Prepared, components: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ _ZONES = 256
 class Prepared(NamedTuple):
     """`documents`: every `doc_id` with the `size` and `DIGEST` of its set.
 
-    `distinct`: a row per digest, with a `set_id` and the smallest `doc_id`.
+    `distinct`: a row per digest, with a `set_id`, its `n_rows` and their smallest `doc_id`.
 
     `ordered`: the sets that may have a partner, with `set_id`, `size` and `tokens`. `homes` are two
     min-hashes, which similar sets tend to share, and `typicality` is high amid many similar sets.
@@ -160,8 +160,8 @@ def _add_up(tallies: pa.Table) -> pa.Table:
 
 
 def _distinct_sets(profiles: DataFrame, private: DataFrame, percent: int) -> DataFrame:
-    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
-    sets = profiles.where(F.col("size") > 0).groupBy(*DIGEST, "size").agg(first)
+    members = F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("n_rows")
+    sets = profiles.where(F.col("size") > 0).groupBy(*DIGEST, "size").agg(*members)
     shareable = F.col("size") - F.coalesce("n_private", F.lit(0))
     # Two sets with one key have been counted together, so their count proves nothing.
     key_clashes = F.count("*").over(Window.partitionBy("set_key")) > 1
@@ -169,6 +169,7 @@ def _distinct_sets(profiles: DataFrame, private: DataFrame, percent: int) -> Dat
         F.monotonically_increasing_id().alias("set_id"),
         *DIGEST,
         "size",
+        "n_rows",
         "first.*",
         (key_clashes | (100 * shareable >= percent * F.col("size"))).alias("may_link"),
     )

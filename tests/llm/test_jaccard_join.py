@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -88,13 +89,21 @@ def test_every_link_is_found_once_however_small_the_blocks(spark):
     sets = list(map(shingle_set, texts))
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
-        for a, b in links_by_brute_force(sets, 75)
+        for a, b in links_by_brute_force(sets, 50)
         if sets.index(sets[a]) == a and sets.index(sets[b]) == b
     ]
-    found = jaccard_join.similar_pairs(documents(spark, texts), block_tokens=400)
+    found = jaccard_join.similar_pairs(documents(spark, texts), percent=50, block_tokens=400)
     assert len(expected) > 100 and sorted(found.collect()) == expected
 
 
+def test_links_are_counted_through_copies(spark):
+    texts = [*drifting_copies(75, 150), None, None]
+    sets = list(map(shingle_set, texts))
+    counts = Counter(end for link in links_by_brute_force(sets, 75) for end in link)
+    expected = [(n, sets.index(own) if own else n, counts[n]) for n, own in enumerate(sets)]
+    assert sorted(jaccard_join.link_counts(documents(spark, texts)).collect()) == expected
+
+
 def test_the_threshold_odd_rows_and_very_long_texts(spark):
     long = prose(1, 200_000)
     listed = {
