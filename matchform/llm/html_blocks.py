@@ -36,6 +36,7 @@ _BOILERPLATE_WORDS = set(
     "widget".split()
 )
 _ARTICLE_WORDS = set("article articlebody entry post story".split())
+_MAIN_WORDS = {"content", "main"}
 _STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 _MARKUP = re.compile(
@@ -129,7 +130,7 @@ def _declared_region(name: str, attributes: str) -> str | None:
         return BOILERPLATE
     if words & _ARTICLE_WORDS:
         return by_tag or ARTICLE
-    return MAIN if values.get("role") == "main" else by_tag
+    return by_tag or (MAIN if words & _MAIN_WORDS else None)
 
 
 class _Page:
@@ -168,7 +169,7 @@ class _Page:
             self._pop()
         if name not in _VOID and not (attributes.endswith("/") and region == BOILERPLATE):
             self._current = Element(name, self._current, self._current.depth + 1, region)
-            self._current.holds_headline = name == "h1" or region == MAIN
+            self._current.holds_headline = name in ("h1", "main")
             self._elements.append(self._current)
             self._open[name] += 1
 

@@ -39,7 +39,7 @@ PRIOR_STRENGTH = 0.1
 # Log-odds of being content. The shape of a text never outweighs explicit markup.
 MAX_SHAPE_ODDS = 3.0
 REGION_ODDS = {ARTICLE: 5.0, MAIN: 2.0, None: 0.0, BOILERPLATE: -15.0}
-BESIDE_ARTICLE_ODDS = -4.0
+BESIDE_ARTICLE_ODDS = -5.5
 ALL_LINKS_ODDS = -4.0
 TAG_ODDS = {"h1": 1.5, "p": 1.0, "pre": 1.0, "blockquote": 1.0}
 
@@ -127,12 +127,13 @@ def _shapes(blocks: list[Block]) -> list[tuple]:
 
 
 def _markup_odds(blocks: list[Block]) -> list[float]:
-    """Where a page marks a fair part of its text as the article, the rest is probably not."""
+    """Where a page marks its headline or a fair part of its text as content, the rest is not."""
     sizes = Counter()
     for block in blocks:
         sizes[block.element.region] += len(block.text) * (1 - block.link_share)
     odds = dict(REGION_ODDS)
-    if 4 * (sizes[ARTICLE] + sizes[MAIN]) > sizes[None]:
+    headlines = {block.element.region for block in blocks if block.element.name == "h1"}
+    if ARTICLE in headlines or 4 * (sizes[ARTICLE] + sizes[MAIN]) > sizes[None]:
         odds[None] = BESIDE_ARTICLE_ODDS
     if 4 * sizes[ARTICLE] > sizes[MAIN]:
         odds[MAIN] += BESIDE_ARTICLE_ODDS

@@ -31,6 +31,10 @@ LAYOUTS = {
         <div id="sidebar2"><p>{COMMENT}</p></div></div>""",
     "no hints": f"""<div><ul>{LINKS}</ul></div><div><h1>Harbour reopens</h1>{STORY}</div>
         <div><ul>{LINKS}</ul></div><div>All rights reserved. Printed in the old town.</div>""",
+    "ids only": f"""<div id="top">{COMMENT}</div><div id="content"><h1>Harbour reopens</h1>{STORY}
+        </div><div id="comments"><div class="content">{COMMENT * 9}</div></div>""",
+    "a short article": f"""<div>{COMMENT * 9}</div>
+        <article><h1>Harbour reopens</h1>{STORY}</article>""",
     "a table in a form": f"""<form><table><tr><td><ul>{LINKS}</ul><td><h1>Harbour reopens</h1>
         {STORY}<tr><td><label>Your address</label><button>Send</button></table></form>""",
 }
