@@ -30,8 +30,8 @@ class UnmappedNamesError(DataError):
     All of them, however many, can be read in sorted order from the Parquet folder `listing`.
     """
 
-    def __init__(self, message: str, listing: str):
-        super().__init__(f"{message}. All are listed in {listing}")
+    def __init__(self, names: str, listing: str):
+        super().__init__(f"Team names without an alias (all are listed in {listing}): {names}")
         self.listing = listing
 
 

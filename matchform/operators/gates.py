@@ -75,7 +75,7 @@ def require_names_mapped(results: DataFrame, aliases: DataFrame) -> None:
         unknown.orderBy("feed_name").write.parquet(listing)
         names = [row.feed_name for row in first]
         rest = f" and {count - len(names)} more" if count > len(names) else ""
-        raise UnmappedNamesError(f"Team names without an alias: {names}{rest}", listing)
+        raise UnmappedNamesError(f"{names}{rest}", listing)
 
 
 def unmatched_rows(linked: DataFrame) -> DataFrame:
