@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from matchform.llm import arrays
 
-# SentencePiece's mark for a space, and how much worse than any piece it scores an unknown character.
+# SentencePiece's mark for a space, and how far below any piece it scores an unknown character.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
@@ -36,7 +36,7 @@ class PieceModel:
     Node `n + 1` of the trie is reached by `steps[n]`, which is 256 times its parent plus a byte.
     """
 
-    surfaces: list[bytes]
+    surfaces: pa.Array
     scores: np.ndarray
     unknown_score: int
     byte_ids: np.ndarray
@@ -75,7 +75,8 @@ class PieceModel:
         scores = np.rint(scores / SCORE_UNIT).astype(np.int64)
         unknown = int(scores[matchable].min() - UNKNOWN_PENALTY / SCORE_UNIT)
         trie = _trie({surfaces[number]: number for number in matchable})
-        return cls(surfaces, scores, unknown, byte_ids, normalised.removesuffix(probe), *trie)
+        prefix = normalised.removesuffix(probe)
+        return cls(pa.array(surfaces, pa.large_binary()), scores, unknown, byte_ids, prefix, *trie)
 
     @cached_property
     def _step_numbers(self) -> pd.Index:

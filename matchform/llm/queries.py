@@ -43,13 +43,8 @@ def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
     documents = read_table(spark, data_dir, "documents")
     encoding = sentence_pieces.encode(F.col("text"), model).alias("encoding")
-    decoded = sentence_pieces.decode(F.col("encoding.ids"), model)
-    return documents.select("doc_id", "text", encoding).select(
-        "doc_id",
-        F.size("encoding.ids").cast("long").alias("n_pieces"),
-        "encoding.*",
-        (decoded == _text_or_empty()).alias("round_trip"),
-    )
+    n_pieces = F.size("encoding.ids").cast("long").alias("n_pieces")
+    return documents.select("doc_id", encoding).select("doc_id", n_pieces, "encoding.*")
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

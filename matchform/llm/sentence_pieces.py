@@ -18,7 +18,7 @@ from matchform.llm.piece_lattice import SCORE_UNIT, Lattice, PieceModel
 from matchform.llm.words import SPACE, SpacedWords
 
 _ENCODING = (
-    "ids array<int>, score double, runners_up "
+    "ids array<int>, score double, round_trip boolean, runners_up "
     "array<struct<score double, edits array<struct<start int, length int, ids array<int>>>>>"
 )
 _EDIT = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
@@ -30,13 +30,14 @@ def encode(text: Column, model: PieceModel, n_best: int = 4) -> Column:
 
     A runner-up has a `score` and its `edits`, each of which replaces `length` of the best ids from
     `start` on by its own `ids`. Equal scores come in an order that depends on the text alone. A
-    null or empty text has no ids, a score of 0 and no runners-up.
+    null or empty text has no ids, a score of 0 and no runners-up. `round_trip` confirms that the
+    best ids decode to the text again.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
     before_space = {
         piece[place - 1]
-        for piece in model.surfaces
+        for piece in model.surfaces.to_pylist()
         for place in range(1, len(piece))
         if piece[place] == SPACE
     }
@@ -69,20 +70,14 @@ def decode(ids: Column, model: PieceModel) -> Column:
     Control ids, nulls and ids outside the vocabulary give no text, and bytes that are no UTF-8 give
     the replacement character.
     """
-    surfaces = pa.array([*model.surfaces, b""], pa.large_binary())
-    no_text, prefix = len(model.surfaces), model.prefix
 
     @F.arrow_udf("string")
     def spell(id_lists: pa.Array) -> pa.Array:
-        counts, texts = np.asarray(pc.list_value_length(id_lists).fill_null(0)), []
-        for part in arrays.slices(counts, arrays.SLICE_BYTES):
-            flat = np.asarray(id_lists[part].flatten().fill_null(no_text))
-            known = np.where((flat >= 0) & (flat < no_text), flat, no_text)
-            data, offsets = arrays.flat_bytes(surfaces.take(known))
-            joined = arrays.as_binaries(data, offsets[arrays.offsets_of(counts[part])])
-            decoded = (raw.decode(errors="replace") for raw in joined.to_pylist())
-            texts.append(pa.array([text.removeprefix(prefix) for text in decoded], pa.string()))
-        return pa.concat_arrays(texts)
+        counts = np.asarray(pc.list_value_length(id_lists).fill_null(0))
+        slices = arrays.slices(counts, arrays.SLICE_BYTES)
+        parts = (_decode(model, id_lists[part]) for part in slices)
+        texts = (raw.decode(errors="replace") for part in parts for raw in part.to_pylist())
+        return pa.array((text.removeprefix(model.prefix) for text in texts), pa.string())
 
     return spell(ids)
 
@@ -96,8 +91,16 @@ def _encode(model: PieceModel, may_end_word: np.ndarray, n_best: int, texts: pa.
         _runners_up(lattice, sequence, score, n_best - 1)
         for sequence, score in zip(np.split(words.sequence, words.offsets[1:-1]), scores.tolist())
     ]
-    columns = [ids, scores * SCORE_UNIT, pa.array(runners_up, _RUNNERS_UP)]
-    return pa.StructArray.from_arrays(columns, ["ids", "score", "runners_up"])
+    round_trip = pc.equal(_decode(model, ids), texts.fill_null("").cast(pa.large_binary()))
+    columns = [ids, scores * SCORE_UNIT, round_trip, pa.array(runners_up, _RUNNERS_UP)]
+    return pa.StructArray.from_arrays(columns, ["ids", "score", "round_trip", "runners_up"])
+
+
+def _decode(model: PieceModel, id_lists: pa.Array) -> pa.Array:
+    ids = id_lists.flatten()
+    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(model.surfaces)))
+    data, offsets = arrays.flat_bytes(model.surfaces.take(pc.if_else(is_known, ids, None)))
+    return arrays.as_binaries(data, offsets[arrays.flat_lists(id_lists)[1]])
 
 
 def _runners_up(lattice: Lattice, sequence: np.ndarray, best_score: int, count: int) -> list[tuple]:
