@@ -53,7 +53,7 @@ class Feeds:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path for a folder. A pattern matches a single file as well.
         rows = reader.load(f"{self.folder}/{feed}[.]{file_format}")
-        if tasks_can_open(Folder(self.spark, self.folder).uri(feed)):
+        if tasks_can_open(Folder(self.spark, self.folder).uri(f"{feed}.{file_format}")):
             rows = validation.with_files_checked(rows, feed, file_format)
         return validation.with_keys_checked(rows, feed)
 

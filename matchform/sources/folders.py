@@ -7,15 +7,20 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 from pyspark.sql import SparkSession
 
-_ARROW_SCHEMES = ("file:", "gs:", "hdfs:", "s3:", "s3a:")
-
 
 def tasks_can_open(uri: str) -> bool:
-    """Whether Python code in a task can reach this file system, as Spark's own readers can."""
-    return uri.startswith(_ARROW_SCHEMES)
+    """Whether Python code can reach this path, as Spark's own readers can.
+
+    It is tried here, on the assumption that executors have the same libraries and credentials.
+    """
+    try:
+        file_system, path = open_in_task(uri)
+        return file_system.get_file_info(path).type != fs.FileType.NotFound
+    except (OSError, ArrowException):
+        return False
 
 
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:

@@ -3,6 +3,8 @@
 They are written to shared storage and not cached, so losing an executor loses none of them.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -27,7 +29,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    root = root or tempfile.mkdtemp(prefix="matchform-")
+    if not root:
+        root = tempfile.mkdtemp(prefix="matchform-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")

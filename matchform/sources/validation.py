@@ -17,23 +17,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.errors import SchemaError, fails_schema
-from matchform.session import MAX_CONCURRENT_JOBS, concurrently, spread
+from matchform.session import concurrently, spread
 from matchform.sources.folders import open_in_task, tasks_can_open
 from matchform.sources.schemas import NEVER_NULL, column_names
 
+# Looking into this many files takes less time than starting a job for it.
+MAX_FILES_WITHOUT_JOB = 8
+
 
 def require_columns(spark: SparkSession, feed: str, files: list[str], file_format: str) -> None:
     """Raise a `SchemaError` that names the first of the files that lacks a declared column."""
-    if len(files) > MAX_CONCURRENT_JOBS and tasks_can_open(files[0]):
+
+    def ask_spark(file: str) -> str | None:
+        return _fault(feed, file, _columns_by_spark(spark, file, file_format))
+
+    files = sorted(files)
+    if files and not tasks_can_open(files[0]):
+        faults = concurrently(spark, *(partial(ask_spark, file) for file in files))
+    elif len(files) <= MAX_FILES_WITHOUT_JOB:
+        faults = (_fault(feed, file, _columns_by_arrow(file, file_format)) for file in files)
+    else:
         listed = spread(spark.createDataFrame(pa.table({"file": files})), "file")
         checked = listed.select(_file_fault(feed, file_format, F.col("file")).alias("fault"))
         faults = checked.agg(F.min("fault")).first()
-    else:
-
-        def check(file: str) -> str | None:
-            return _fault(feed, file, _columns_in_spark(spark, file, file_format))
-
-        faults = concurrently(spark, *(partial(check, file) for file in sorted(files)))
     if fault := next(filter(None, faults), None):
         raise SchemaError(fault)
 
@@ -62,7 +68,7 @@ def _file_fault(feed: str, file_format: str, file: Column) -> Column:
         for files in map(pa.Array.dictionary_encode, batches):
             names = files.dictionary.to_pylist()
             for name in set(names) - known.keys():
-                known[name] = _fault(feed, name, _columns_in_task(name, file_format))
+                known[name] = _fault(feed, name, _columns_by_arrow(name, file_format))
             yield pa.array(map(known.get, names), pa.string()).take(files.indices)
 
     # Otherwise later filters would run first, and might leave no row of the file to be checked.
@@ -80,13 +86,13 @@ def _fault(feed: str, file: str, columns: Iterable[str]) -> str | None:
     return None if is_empty else f"{file} lacks the columns {missing} of {feed}"
 
 
-def _columns_in_spark(spark: SparkSession, file: str, file_format: str) -> list[str]:
+def _columns_by_spark(spark: SparkSession, file: str, file_format: str) -> list[str]:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)).toString()
     return spark.read.format(file_format).option("header", True).load(path).columns
 
 
-def _columns_in_task(file: str, file_format: str) -> Iterator[str]:
+def _columns_by_arrow(file: str, file_format: str) -> Iterator[str]:
     """JSON may leave out null fields, so there it is enough that any record names a column."""
     file_system, path = open_in_task(file)
     if file_format == "parquet":

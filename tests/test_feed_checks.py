@@ -8,7 +8,7 @@ import pytest
 from matchform import cli
 from matchform.errors import SchemaError
 from matchform.plans.feed_tables import store_team_xg
-from matchform.session import MAX_CONCURRENT_JOBS
+from matchform.sources import validation
 from matchform.sources.feeds import Feeds
 from matchform.sources.schemas import FEEDS
 from matchform.streaming.results import follow_results
@@ -25,7 +25,7 @@ def write(path, rows) -> None:
         path.write_text("\n".join(json.dumps(row, default=str) for row in rows.to_pylist()))
 
 
-@pytest.mark.parametrize("n_sound_files", [1, MAX_CONCURRENT_JOBS + 1])
+@pytest.mark.parametrize("n_sound_files", [1, validation.MAX_FILES_WITHOUT_JOB + 1])
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_any_file_without_a_column_is_named(spark, tmp_path, file_format, n_sound_files):
     folder = tmp_path / "the feeds" / f"xg_schedule.{file_format}"
@@ -40,6 +40,17 @@ def test_any_file_without_a_column_is_named(spark, tmp_path, file_format, n_soun
         feeds.read("xg_schedule")
 
 
+def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path, monkeypatch):
+    assert not validation.tasks_can_open("elsewhere://feeds")
+    monkeypatch.setattr(validation, "tasks_can_open", lambda uri: False)
+    folder = tmp_path / "the feeds"
+    feeds = Feeds(spark, land(folder, xg_schedule=[game(1, 0, "A", "B")]))
+    assert feeds.read("xg_schedule").count() == 1
+    write(folder / "xg_schedule.parquet" / "later.parquet", table("game_id bigint", [(2,)]))
+    with pytest.raises(SchemaError, match="later.parquet lacks"):
+        feeds.read("xg_schedule")
+
+
 def test_a_file_without_a_column_stops_a_running_stream(spark, tmp_path, output):
     feeds = Feeds(spark, land(tmp_path, results_raw=[delivery(1, 0, "A", "B")]))
     live = follow_results(feeds, output, Pace("100 milliseconds"))
