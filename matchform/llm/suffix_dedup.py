@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.suffix_runs import CORES, MATCHES, OWNER, RUNS, Windows
-from matchform.session import parallelism
+from matchform.session import configured, parallelism
 from matchform.sources.scratch import keep_only_result, materialize
 
 SUPPORTED_LENGTHS = range(20, 100_001)
@@ -23,6 +23,9 @@ SUPPORTED_LENGTHS = range(20, 100_001)
 # The text whose suffixes make up one bucket. A task needs about twenty times as much memory.
 BUCKET_BYTES = 4 << 20
 
+# Suffixes are long keys. Spark draws three times this many per bucket, enough for even buckets.
+_SPLITTER_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "20"}
+
 _REPLACEMENT_CHARACTER = "�"
 
 
@@ -49,7 +52,8 @@ def find_repeats(
     def search() -> DataFrame:
         long_texts = texts.where(F.length("bytes") >= min_length)
         stretches = materialize(_stretches_that_may_repeat(long_texts, windows))
-        return _merged_spans(materialize(_bucket_matches(stretches, windows, bucket_bytes)))
+        with configured(documents.sparkSession, _SPLITTER_SAMPLE):
+            return _merged_spans(materialize(_bucket_matches(stretches, windows, bucket_bytes)))
 
     spans = keep_only_result(documents.sparkSession, search)
     rows = documents.select(*owner, F.struct("*").alias("row")).join(spans, list(OWNER), "left")
