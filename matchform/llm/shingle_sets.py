@@ -12,11 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from matchform.llm import arrays
 from matchform.llm.shingles import ShingleSets
+from matchform.session import parallelism
 from matchform.sources.scratch import materialize
 
 DIGEST = ["set_key", "set_check"]
@@ -101,15 +102,17 @@ def _count_private(texts: DataFrame, width: int, percent: int, n_shingles: int)
         keys, counts = np.unique(_sole_owners(deliveries), return_counts=True)
         return pa.table(_by_shard(n_shards, {"keys": keys, "counts": counts}))
 
-    delivery = "shard long, single array<long>, owners array<long>, shared array<long>"
-    return (
-        texts.select("text")
-        .mapInArrow(deliver, delivery)
-        .groupBy("shard")
-        .applyInArrow(count_in_shard, "shard long, keys array<long>, counts array<long>")
-        .groupBy("shard")
-        .applyInArrow(_add_up, "set_key long, n_private long")
+    def per_shard(rows: DataFrame) -> GroupedData:
+        # Shards are equally large, so dealing them out in turn is more even than hashing them.
+        return rows.repartitionById(parallelism(rows.sparkSession), "shard").groupBy("shard")
+
+    deliveries = texts.select("text").mapInArrow(
+        deliver, "shard int, single array<long>, owners array<long>, shared array<long>"
+    )
+    tallies = per_shard(deliveries).applyInArrow(
+        count_in_shard, "shard int, keys array<long>, counts array<long>"
     )
+    return per_shard(tallies).applyInArrow(_add_up, "set_key long, n_private long")
 
 
 def _split_by_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +130,7 @@ def _by_shard(n_shards: int, *tables: dict[str, np.ndarray]) -> pa.RecordBatch:
     The first column of each table is a hash that decides the shard.
     """
     homes = [next(iter(table.values())) // _ZONES % n_shards for table in tables]
-    packed = {"shard": np.flatnonzero(np.bincount(np.concatenate(homes)))}
+    packed = {"shard": np.flatnonzero(np.bincount(np.concatenate(homes))).astype(np.int32)}
     for table, home in zip(tables, homes):
         order = np.argsort(home.astype(np.min_scalar_type(n_shards)), kind="stable")
         offsets = np.append(np.searchsorted(home[order], packed["shard"]), len(order))
