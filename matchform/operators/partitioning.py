@@ -26,8 +26,9 @@ def per_key(
     """
     for_hot_keys = for_hot_keys or transform
     hot = rows.groupBy(*key).count().where(F.col("count") > HOT_KEY_ROWS).select(*key)
-    listed = hot.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if not len(listed):
+    # Unlike a plain limit, an ordered one looks at all partitions in a single job.
+    listed = hot.orderBy(*key).take(MAX_BROADCAST_KEYS + 1)
+    if not listed:
         return transform(rows.repartition(*key))
     if len(listed) > MAX_BROADCAST_KEYS:
         return for_hot_keys(rows)
