@@ -16,11 +16,15 @@ from matchform.queries import definitions
 @cache
 def defined(name: str, folder: str) -> pa.Table:
     """What the SQL definition of `name` returns for a folder of feeds that does not change."""
+    return run_sql(definitions.statement(name), folder)
+
+
+def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for feed in Path(folder).glob("*.parquet"):
             files = feed / "*.parquet" if feed.is_dir() else feed
             database.read_parquet(str(files)).create_view(feed.stem)
-        return pa.table(database.sql(definitions.statement(name)))
+        return pa.table(database.sql(statement))
 
 
 def defined_frame(name: str, folder: str) -> pd.DataFrame:
