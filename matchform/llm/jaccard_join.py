@@ -31,6 +31,7 @@ _TOKENS_PER_SET = 100
 _BLOCK = ["home", "part"]
 _CELL = [*_BLOCK, "share"]
 _SET = ["set_id", "size", "tokens"]
+_TEXT = ["doc_id", "text_hash"]
 
 
 def near_duplicate_classes(
@@ -45,26 +46,39 @@ def near_duplicate_classes(
     """
 
     def classes() -> DataFrame:
-        sets = prepare_sets(documents, width, percent)
-        stored = materialize(_blocks(sets.ordered, block_tokens))
-        spanning = _spanning_links, percent, "set_id long, other_id long"
-        early = connected_components(_join_cells(_home_cells(stored), *spanning))
-        labelled = stored.join(early.toDF("set_id", "label"), "set_id", "left")
-        labelled = labelled.withColumn("label", F.coalesce("label", "set_id"))
-        later = _join_cells(_visited_cells(labelled, percent, block_tokens), *spanning)
-        return _by_document(sets, connected_components(early.union(later)))
+        return (
+            _members(documents, width, percent, block_tokens)
+            .groupBy("doc_id")
+            .agg(
+                F.max("size").alias("n_shingles"),
+                F.min(F.coalesce("first.doc_id", "doc_id")).alias("component_id"),
+            )
+        )
 
     return keep_only_result(documents.sparkSession, classes)
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """Keep the document with the smallest id of each class, and every row without `doc_id`.
+    """Keep exactly one row of each class, one with its smallest `doc_id`, with all columns.
 
-    All columns stay. Rows with one id count as one document, and stay or go together.
+    A repeated row stays once, and different texts under one id are judged each on its own. Rows
+    without `doc_id` or without a word belong to no class, and all of them stay.
     """
-    classes = near_duplicate_classes(documents, width, percent)
-    later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(later, documents["doc_id"] == later["doc_id"], "left_anti")
+
+    def surplus() -> DataFrame:
+        is_first = (F.col("first") == F.struct(*_TEXT)).alias("is_first")
+        members = _members(documents, width, percent, BLOCK_TOKENS).where(F.col("size") > 0)
+        texts = members.groupBy(*_TEXT, is_first).count()
+        return texts.where(~F.col("is_first") | (F.col("count") > 1))
+
+    copies = keep_only_result(documents.sparkSession, surplus)
+    rows = documents.select(
+        F.col("doc_id").cast("long"), F.xxhash64("text"), F.struct("*")
+    ).toDF(*_TEXT, "row")
+    kept, repeated = rows.join(copies, _TEXT, "left_anti"), copies.where("is_first")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, _TEXT, "left_semi").dropDuplicates(_TEXT))
+    return kept.select("row.*")
 
 
 def similar_pairs(
@@ -119,6 +133,19 @@ def link_counts(
     return keep_only_result(documents.sparkSession, counts)
 
 
+def _members(documents: DataFrame, width: int, percent: int, block_tokens: int) -> DataFrame:
+    """Each row that has an id, with the `size` of its set and the `first` text of its class."""
+    sets = prepare_sets(documents, width, percent)
+    stored = materialize(_blocks(sets.ordered, block_tokens))
+    spanning = _spanning_links, percent, "set_id long, other_id long"
+    early = connected_components(_join_cells(_home_cells(stored), *spanning))
+    labelled = stored.join(early.toDF("set_id", "label"), "set_id", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "set_id"))
+    later = _join_cells(_visited_cells(labelled, percent, block_tokens), *spanning)
+    firsts = _first_texts(sets.distinct, connected_components(early.union(later)))
+    return sets.documents.join(materialize(firsts), DIGEST, "left")
+
+
 def _described_links(sets: Prepared, percent: int, block_tokens: int) -> DataFrame:
     """Every link once, with its `overlap` and the rows of `distinct` as `one` and `other`."""
     stored = materialize(_blocks(sets.ordered, block_tokens).where("is_listed"))
@@ -259,18 +286,10 @@ def _all_links(percent: int, cell: pa.Table) -> pa.Table:
     return pa.table(list(np.hstack(links)), ["one_id", "other_id", "overlap"])
 
 
-def _by_document(sets: Prepared, components: DataFrame) -> DataFrame:
-    linked = sets.distinct.where("may_link").join(components.toDF("set_id", "label"), "set_id")
-    firsts = linked.groupBy("label").agg(F.min("doc_id").alias("first_linked"))
-    named = components.toDF("set_id", "label").join(materialize(firsts), "label")
-    classes = sets.distinct.join(named, "set_id", "left").select(
-        *DIGEST, F.coalesce("first_linked", "doc_id").alias("first")
-    )
-    return (
-        sets.documents.join(materialize(classes), DIGEST, "left")
-        .groupBy("doc_id")
-        .agg(
-            F.max("size").alias("n_shingles"),
-            F.min(F.coalesce("first", "doc_id")).alias("component_id"),
-        )
-    )
+def _first_texts(distinct: DataFrame, components: DataFrame) -> DataFrame:
+    """For each set's digest, the id and text hash of the `first` document of its class."""
+    labels, text = components.toDF("set_id", "label"), F.struct(*_TEXT)
+    linked = distinct.where("may_link").join(labels, "set_id")
+    firsts = materialize(linked.groupBy("label").agg(F.min(text).alias("first")))
+    named = distinct.join(labels.join(firsts, "label"), "set_id", "left")
+    return named.select(*DIGEST, F.coalesce("first", text).alias("first"))

@@ -127,6 +127,17 @@ def test_the_threshold_odd_rows_and_very_long_texts(spark):
     assert sorted(found) == [(doc_id, *result) for (doc_id, _), result in listed.items()]
 
 
+def test_exactly_one_row_of_each_class_stays_although_rows_and_ids_repeat(spark):
+    first, second, third = (prose(seed, 60) for seed in range(3))
+    kept = [(1, first), (2, second), (4, third), (5, None), (6, " "), (6, " "), (None, first)]
+    surplus = [(1, first), (1, first), (2, f"{first} end"), (3, f"{second} end"), (7, third)]
+    plain = table(spark, [(*row, None) for row in surplus + kept])
+    rows = with_clashing_columns(plain, "is_first", "component_id")
+    found = jaccard_join.drop_near_duplicates(rows)
+    assert found.dtypes == rows.dtypes
+    assert Counter(map(tuple, found.select("doc_id", "text").collect())) == Counter(kept)
+
+
 def test_no_documents(spark):
     assert jaccard_join.near_duplicate_classes(documents(spark, [])).collect() == []
 

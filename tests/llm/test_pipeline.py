@@ -27,21 +27,21 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     spark.createDataFrame(labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
 
     listed = [(n, text, "en" if n % 7 else None) for n, text in texts.items()]
-    docs = with_clashing_columns(table(spark, listed), "repeats", "component_id")
-    columns = docs.dtypes
+    docs = with_clashing_columns(table(spark, [*listed, listed[5]]), "repeats", "component_id")
+    columns, repeated_row = docs.dtypes, (5, clean[5])
     expected = [
-        clean | toxic | copies | sharing,
-        clean | copies | sharing,
-        clean | sharing,
-        clean | rests,
+        [*(clean | toxic | copies | sharing).items(), repeated_row],
+        [*(clean | copies | sharing).items(), repeated_row],
+        (clean | sharing).items(),
+        (clean | rests).items(),
     ]
     for (_, stage), kept in zip(corpus_pipeline.STAGES, expected):
         docs = materialize(stage(spark, docs, str(tmp_path)))
         found = docs.select("doc_id", "text", "n_chars").collect()
-        assert sorted(found) == [(n, text, len(text)) for n, text in kept.items()]
+        assert sorted(found) == [(n, text, len(text)) for n, text in sorted(kept)]
         assert docs.dtypes == columns
     pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
-    assert {row.doc_id for row in pieces.select("doc_id").collect()} == set(expected[-1])
+    assert {row.doc_id for row in pieces.select("doc_id").collect()} == set(clean | rests)
 
 
 @pytest.mark.parametrize(
@@ -49,7 +49,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     [
         ("language_id", [None, 3, 3]),
         ("toxicity", [None, 1, 2, 3, 3]),
-        ("near_duplicates", [None, 1, 2, 3, 3]),
+        ("near_duplicates", [None, 1, 2, 3]),
         ("repeated_passages", [None, 1, 2]),
     ],
 )
