@@ -45,7 +45,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest `doc_id` of each group of exact and near copies.
 
-    Texts without words and rows without an id belong to no group and stay.
+    A repeated row stays once, or the next stage would take all of it for a repeated passage. Texts
+    without words and rows without an id belong to no group and stay.
     """
     return jaccard_join.drop_near_duplicates(docs)
 
