@@ -33,6 +33,9 @@ _CELL = [*_BLOCK, "share"]
 _SET = ["set_id", "size", "tokens"]
 _TEXT = ["doc_id", "text_hash"]
 
+# Stands for more than one label. Labels are set ids, which are never negative.
+_SEVERAL = -1
+
 
 def near_duplicate_classes(
     documents: DataFrame, width: int = 5, percent: int = 75, block_tokens: int = BLOCK_TOKENS
@@ -214,7 +217,9 @@ def _visited_cells(labelled: DataFrame, percent: int, block_tokens: int) -> Data
 def _visits(listed: DataFrame, percent: int) -> DataFrame:
     """The foreign blocks that may hold a similar set which is no larger and has another `label`.
 
-    Two sets cannot overlap by more than either has `remaining` at their first common token.
+    Two sets cannot overlap by more than either has `remaining` at their first common token. A set
+    first finds the other labels that have its token and only then their blocks, so it never meets
+    the many blocks of its own group.
     """
     tokens = listed.select(
         *_BLOCK, "set_id", "size", "label", _load().alias("load"), F.inline("tokens")
@@ -224,20 +229,20 @@ def _visits(listed: DataFrame, percent: int) -> DataFrame:
         enough = (100 + percent) * F.col("remaining") >= percent * (F.col("size") + smaller)
         return enough & (smaller <= F.col("size"))
 
-    only_label = F.when(F.min("label") == F.max("label"), F.min("label"))
-    directory = (
+    host_label = F.when(F.min("label") == F.max("label"), F.min("label")).otherwise(_SEVERAL)
+    directory = materialize(
         tokens.where(could_match(F.col("size")))
         .groupBy("token", *_BLOCK)
-        .agg(only_label.alias("only_label"), F.min("size").alias("min_size"))
-        .groupBy("token", "only_label")
-        .agg(F.collect_list(F.struct(*_BLOCK, "min_size")).alias("hosts"))
+        .agg(host_label.alias("host_label"), F.min("size").alias("min_size"))
+        .select("token", "host_label", F.struct(*_BLOCK, "min_size").alias("host"))
     )
+    labels = materialize(directory.drop("host").distinct())
     is_foreign = (F.col("host.home") != F.col("home")) | (F.col("host.part") != F.col("part"))
     return (
         tokens.where(100 * F.col("remaining") >= percent * F.col("size"))
-        .join(materialize(directory), "token")
-        .where(~F.col("label").eqNullSafe(F.col("only_label")))
-        .withColumn("host", F.explode("hosts"))
+        .join(labels, "token")
+        .where(F.col("label") != F.col("host_label"))
+        .join(directory, labels.columns)
         .where(is_foreign & could_match(F.col("host.min_size")))
         .select("host.home", "host.part", "set_id", "load")
         .distinct()

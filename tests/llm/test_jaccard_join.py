@@ -84,6 +84,14 @@ def test_classes_equal_brute_force(spark, many_partitions, width, percent, block
     assert sorted(found.collect()) == classes_by_brute_force(texts, width, percent)
 
 
+def test_a_third_of_all_texts_as_near_copies_over_many_blocks(spark, many_partitions):
+    words = prose(1, 80).split()
+    copies = [" ".join([*words[: n % 70], f"edit{n}", *words[n % 70 + n % 7 :]]) for n in range(99)]
+    texts = [*copies, *drifting_copies(3, 198)]
+    found = jaccard_join.near_duplicate_classes(documents(spark, texts), block_tokens=500)
+    assert sorted(found.collect()) == classes_by_brute_force(texts)
+
+
 def test_every_link_is_found_once_however_small_the_blocks(spark):
     texts = drifting_copies(75, 400)
     sets = list(map(shingle_set, texts))
