@@ -122,16 +122,11 @@ def _bucket_matches(stretches: DataFrame, windows: Windows, bucket_bytes: int) -
 
 
 def _merged_spans(matches: DataFrame) -> DataFrame:
-    """Each text's maximal `spans`. A bucket leaves a window open once, which bounds its list."""
-    columns = [*OWNER, "start", "end"]
-    across = (
-        matches.where(F.col("open_window").isNotNull())
-        .groupBy("open_window")
-        .agg(F.collect_list(F.struct(*columns)).alias("places"))
-        .where(F.size("places") > 1)
-        .select(F.inline("places"))
-    )
-    spans = matches.where(F.col("open_window").isNull()).select(*columns).union(across)
+    """Each text's maximal `spans`. An open window repeats if several buckets have left it open."""
+    is_open = F.col("open_window").isNotNull()
+    in_several = matches.where(is_open).groupBy("open_window").count().where(F.col("count") > 1)
+    across = matches.join(materialize(in_several), "open_window", "left_semi")
+    spans = matches.where(~is_open).unionByName(across)
 
     in_order = Window.partitionBy(*OWNER).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
