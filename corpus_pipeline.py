@@ -14,10 +14,11 @@ from matchform.sources.scratch import keep_only_result, materialize
 
 MIN_LANGUAGE_SCORE = 0.4
 
-# A repeated passage is cut if it has more than 50 words or at least 400 bytes. The search looks
-# for half as many bytes, since that many words can be as short as that.
+# A repeated passage is cut if it has more than 50 words or at least 400 bytes. To miss none, the
+# search looks for the shortest there can be: words of one byte with one byte between them.
 PASSAGE_WORDS = 50
 PASSAGE_BYTES = 400
+SHORTEST_PASSAGE_BYTES = 2 * PASSAGE_WORDS + 1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     passages = suffix_dedup.spans_where(F.col("text"), F.col("repeats"), is_long)
-    marked = suffix_dedup.find_repeats(rows, PASSAGE_BYTES // 2).withColumn("repeats", passages)
+    marked = suffix_dedup.find_repeats(rows, SHORTEST_PASSAGE_BYTES).withColumn("repeats", passages)
     was_cut = F.size("repeats") > 0
     rest = marked.withColumn("text", suffix_dedup.kept_text(F.col("text"), F.col("repeats")))
     changed = {
