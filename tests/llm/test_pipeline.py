@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from matchform.sources.scratch import materialize
-from tests.llm.support import prose, table, with_clashing_columns
+from tests.llm.support import documents, prose, table, with_clashing_columns
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -44,6 +44,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == set(clean | rests)
 
 
+def test_a_passage_is_cut_from_its_51st_word_however_short_the_words_are(spark):
+    enough, too_few = (" ".join(prose(n, n).replace(" ", "")[:n]) for n in (51, 50))
+    texts = [f"<{enough}>", f"({enough})", f"<{too_few}>", f"({too_few})"]
+    found = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "")
+    assert [row.text for row in sorted(found.collect())] == ["<>", "()", *texts[2:]]
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
