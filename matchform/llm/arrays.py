@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchform.llm.memory import release_memory
+
 # A task works on about this much text at a time, which bounds its temporary arrays.
 SLICE_BYTES = 1 << 20
 
@@ -129,6 +131,8 @@ def map_texts(
     @F.arrow_udf(returns)
     def in_slices(texts: pa.Array) -> pa.Array:
         parts = text_slices(texts, max_rows=max_rows)
-        return pa.concat_arrays([compute(texts[part]) for part in parts])
+        values = pa.concat_arrays([compute(texts[part]) for part in parts])
+        release_memory()
+        return values
 
     return in_slices(text)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm import arrays
+from matchform.llm.memory import release_memory, releasing_memory
 from matchform.llm.token_ids import TextEncoder
 
 ID_TYPE = np.dtype("<u4")
@@ -150,6 +151,7 @@ def pack_documents(
             for batch in batches:
                 numbers = numbers or count(batch["partition"][0].as_py() << 32)
                 for part in arrays.text_slices(batch["text"], _SLICE_BYTES):
+                    release_memory()
                     ids, offsets = arrays.flat_lists(encoder.encode(batch["text"][part]))
                     doc_ids = batch["doc_id"][part].to_pylist()
                     for doc_id, own in zip(doc_ids, np.split(ids, offsets[1:-1])):
@@ -169,7 +171,8 @@ def pack_documents(
         F.make_valid_utf8("text").alias("text"),
         F.spark_partition_id().alias("partition"),
     )
-    return texts.mapInArrow(pack_partition, ", ".join(map(" ".join, _PIECES.items())))
+    schema = ", ".join(map(" ".join, _PIECES.items()))
+    return texts.mapInArrow(releasing_memory(pack_partition), schema)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from matchform.llm import arrays
+from matchform.llm.memory import releasing_memory
 from matchform.llm.shingles import ShingleSets
 from matchform.session import parallelism
 from matchform.sources.scratch import materialize
@@ -107,7 +108,8 @@ def _count_private(texts: DataFrame, width: int, percent: int, n_shingles: int)
         return rows.repartitionById(parallelism(rows.sparkSession), "shard").groupBy("shard")
 
     deliveries = texts.select("text").mapInArrow(
-        deliver, "shard int, single array<long>, owners array<long>, shared array<long>"
+        releasing_memory(deliver),
+        "shard int, single array<long>, owners array<long>, shared array<long>",
     )
     tallies = per_shard(deliveries).applyInArrow(
         count_in_shard, "shard int, keys array<long>, counts array<long>"

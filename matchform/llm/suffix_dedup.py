@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchform.llm.memory import releasing_memory
 from matchform.llm.suffix_runs import CORES, MATCHES, OWNER, RUNS, Windows
 from matchform.session import configured, parallelism
 from matchform.sources.scratch import keep_only_result, materialize
@@ -94,7 +95,7 @@ def _stretches_that_may_repeat(texts: DataFrame, windows: Windows) -> DataFrame:
     place = [F.min(name).alias(name) for name in (*OWNER, "first", "last")]
     run = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
     lone_runs = (
-        texts.mapInArrow(windows.cores, CORES)
+        texts.mapInArrow(releasing_memory(windows.cores), CORES)
         .groupBy("core")
         .agg(F.count("*").alias("n_runs"), *place)
         .where(F.col("n_runs") == 1)
@@ -117,7 +118,7 @@ def _bucket_matches(stretches: DataFrame, windows: Windows, bucket_bytes: int) -
     return (
         stretches.mapInArrow(windows.runs, RUNS)
         .repartitionByRange(n_buckets, suffix, F.xxhash64(F.col("places")[0]))
-        .mapInArrow(windows.matches, MATCHES)
+        .mapInArrow(releasing_memory(windows.matches), MATCHES)
     )
 
 
