@@ -2,12 +2,14 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but
 the last return the columns they were given, whatever else those are, and no rows give no rows.
+Any stage may be the first of its session, so each asks for small batches itself.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm import jaccard_join, language_id, packing, suffix_dedup, toxicity
+from matchform.llm.memory import use_small_batches
 from matchform.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
 from matchform.llm.token_ids import tokenizer_file
 from matchform.sources.scratch import keep_only_result, materialize
@@ -27,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     `lang` only serves to learn those. If it is null throughout, every text with a letter stays.
     Repeated rows stay or go together.
     """
+    use_small_batches(spark)
     model = language_id.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(language_id.LETTER))
@@ -38,6 +41,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay, and so does everything if no document has a label.
     """
+    use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels")
     model = toxicity.fit_severity(docs, labels, "toxic", toxicity.grade_by_markers)
     return docs.where(model.predict(F.col("text"))["grade"] == 0)
@@ -49,6 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A repeated row stays once, or the next stage would take all of it for a repeated passage. Texts
     without words and rows without an id belong to no group and stay.
     """
+    use_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -62,6 +67,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         n_words = F.regexp_count(passage, F.lit(r"\S+"))
         return (F.octet_length(passage) >= PASSAGE_BYTES) | (n_words > PASSAGE_WORDS)
 
+    use_small_batches(spark)
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     passages = suffix_dedup.spans_where(F.col("text"), F.col("repeats"), is_long)
     marked = suffix_dedup.find_repeats(rows, SHORTEST_PASSAGE_BYTES).withColumn("repeats", passages)
@@ -78,6 +84,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, with their token ids, in sequences of 2048 tokens."""
+    use_small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 

@@ -1,7 +1,7 @@
-"""Handing freed memory back to the system.
+"""Keeping down the memory that an executor needs outside its heap.
 
 Python workers outlive their tasks, and Arrow and the C library each keep what they have freed. So
-without this a worker would carry the peaks of earlier operators into every later one.
+unless it is handed back, a worker carries the peaks of earlier operators into every later one.
 """
 
 import ctypes
@@ -9,9 +9,24 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BatchTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send rows to Python `BATCH_BYTES` at a time, unless the session names a size.
+
+    Each task holds a batch several times over outside the heap, and with whole documents Spark's
+    own limit makes that hundreds of megabytes. A row that is larger than a batch still goes whole.
+    The setting stays, because Spark reads it only when a frame is computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def release_memory() -> None:
     pa.default_memory_pool().release_unused()
