@@ -8,10 +8,13 @@ The Nyström method lets the model use only the kernels against a few landmark t
 
 Y has one column of ones and zeros per language, so each is fitted against all the rest. Tasks sum
 the two products over the examples. Because the kernel is an inner product of presence bits, the
-landmarks and their coefficients fold into one matrix, and scoring a batch is one matrix product.
+landmarks and their coefficients fold into one weight per language and n-gram of the landmarks.
+
+A text is held as the set of its n-grams' 64-bit hashes, and only those that a landmark has too carry
+weight. A table of fixed size would fill up on a long or varied text and vote for every language.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,18 +31,19 @@ UNDETERMINED = "und"
 
 MAX_GRAM = 4
 
-# N-grams are hashed to this many presence bits, so a model takes 256 KB per language.
-GRAM_BITS = 16
-N_GRAMS = 1 << GRAM_BITS
-
 LETTER = r"\p{L}"
+_HASH_FACTOR = np.uint64(0xD1342543DE82EF95)
+_CHARACTERS_PER_STEP = 1 << 18
 _TEXTS_PER_PRODUCT = 32
 _EXAMPLES_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """`weights` has a row per language and a column per hash in the sorted `vocabulary`."""
+
     languages: tuple[str, ...]
+    vocabulary: np.ndarray
     weights: np.ndarray
 
     def predict(self, text: Column) -> Column:
@@ -54,9 +58,14 @@ class LanguageModel:
         returns = "lang string, score double"
         return arrays.map_texts(F.make_valid_utf8(text), self._score, returns, _TEXTS_PER_PRODUCT)
 
+    def outputs(self, grams: np.ndarray) -> np.ndarray:
+        """Each language's regression output for a `gram_set`, times the root of the set's size."""
+        known = _positions(self.vocabulary, grams)
+        return self.weights.take(known, axis=1).sum(axis=1, dtype=np.float64)
+
     def _score(self, texts: pa.Array) -> pa.Array:
         # The text's own scale factor is the same for all languages and cancels in the share.
-        outputs = (presence_bits(texts).astype(np.float32) @ self.weights.T).astype(np.float64)
+        outputs = np.stack([self.outputs(grams) for grams in _gram_sets(texts)])
         positive = np.maximum(outputs, 0) + np.finfo(np.float32).tiny
         has_letter = np.asarray(pc.match_substring_regex(texts, LETTER).fill_null(False))
         winner = np.where(has_letter, outputs.argmax(axis=1), len(self.languages))
@@ -65,6 +74,37 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names.take(winner), score], ["lang", "score"])
 
 
+class Landmarks:
+    """The n-gram sets of some texts, held as the list of the texts that have each n-gram."""
+
+    def __init__(self, gram_sets: Sequence[np.ndarray]):
+        grams = np.concatenate(gram_sets)
+        self.sizes = np.array([len(own) for own in gram_sets])
+        self.vocabulary, counts = np.unique(grams, return_counts=True)
+        self._offsets = arrays.offsets_of(counts)
+        owners = arrays.owners_of(self.sizes).astype(np.min_scalar_type(len(gram_sets)))
+        self._holders = owners[np.argsort(grams, kind="stable")]
+
+    def __len__(self) -> int:
+        return len(self.sizes)
+
+    def kernel(self, gram_sets: Iterable[np.ndarray]) -> np.ndarray:
+        """The scaled presence kernel, with a row per given set and a column per landmark."""
+        return np.stack([self._shared(own) / np.sqrt(len(own) * self.sizes) for own in gram_sets])
+
+    def fold(self, coefficients: np.ndarray) -> np.ndarray:
+        """For each language and n-gram, the scaled coefficients of the landmarks that have it."""
+        weights = np.empty((coefficients.shape[1], len(self.vocabulary)), np.float32)
+        for row, scaled in zip(weights, coefficients.T / np.sqrt(self.sizes)):
+            row[:] = np.add.reduceat(scaled[self._holders], self._offsets[:-1])
+        return weights
+
+    def _shared(self, grams: np.ndarray) -> np.ndarray:
+        known = _positions(self.vocabulary, grams)
+        starts, ends = self._offsets[known], self._offsets[known + 1]
+        return np.bincount(self._holders[arrays.ranges(starts, ends - starts)], minlength=len(self))
+
+
 def fit_languages(
     documents: DataFrame, max_examples: int = 8_000, n_landmarks: int = 512, ridge: float = 0.1
 ) -> LanguageModel:
@@ -72,7 +112,7 @@ def fit_languages(
 
     Every language gets an equal share of the examples and of the landmarks, chosen by a hash of
     `doc_id`. Rows without a language or without a letter teach nothing, and a repeated row counts
-    again. Only the landmarks' bits and a square matrix per task reach the coordinating process.
+    again. Only the landmarks' n-grams and a square matrix per task reach the coordinating process.
     """
     labelled = documents.select("doc_id", "lang", F.make_valid_utf8("text").alias("text")).where(
         F.col("lang").isNotNull()
@@ -83,18 +123,20 @@ def fit_languages(
     with scratch_scope(documents.sparkSession):
         examples = materialize(_balanced_sample(labelled, sizes, max_examples))
         chosen = examples.where(F.col("place") * len(sizes) <= n_landmarks)
-        bits = arrays.map_texts(F.col("text"), _packed_bits, "binary", _TEXTS_PER_PRODUCT)
-        found = sorted(chosen.select("lang", bits).collect())
+        grams = arrays.map_texts(F.col("text"), _packed_sets, "binary", _TEXTS_PER_PRODUCT)
+        found = sorted(chosen.select("lang", grams).collect())
         languages = tuple(dict.fromkeys(language for language, _ in found))
         if not languages:
-            return LanguageModel((), np.zeros((0, N_GRAMS), np.float32))
-        landmarks = np.stack([np.frombuffer(packed, np.uint64) for _, packed in found])
+            return LanguageModel((), np.zeros(0, np.uint64), np.zeros((0, 0), np.float32))
+        gram_sets = [np.frombuffer(packed, np.uint64) for _, packed in found]
+        landmarks = Landmarks(gram_sets)
         n_tasks = -(-max_examples // _EXAMPLES_PER_TASK)
         gram, targets = _normal_equations(examples.repartition(n_tasks), landmarks, languages)
 
     # Equal landmarks make the system singular; the jitter shares a coefficient out among them.
-    system = gram + ridge * kernel(landmarks, landmarks) + 1e-8 * np.eye(len(landmarks))
-    return LanguageModel(languages, _fold(landmarks, np.linalg.solve(system, targets)))
+    system = gram + ridge * landmarks.kernel(gram_sets) + 1e-8 * np.eye(len(landmarks))
+    weights = landmarks.fold(np.linalg.solve(system, targets))
+    return LanguageModel(languages, landmarks.vocabulary, weights)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -103,27 +145,38 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({"lang_pred": prediction["lang"], "score": prediction["score"]})
 
 
-def presence_bits(texts: pa.Array) -> np.ndarray:
-    """A row per text that tells which n-grams its lower-case form has, with a space at each end."""
-    bits = np.zeros((len(texts), N_GRAMS), bool)
-    for row, text in zip(bits, texts.fill_null("").to_pylist()):
-        characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-        grams = np.zeros(len(characters) + 1, np.uint32)
+def gram_set(text: str) -> np.ndarray:
+    """The sorted, distinct hashes of the lower-case text's n-grams, with a space at each end."""
+    padded, parts = f" {text.lower()} ", []
+    # Steps keep the temporary arrays small. They overlap, so that no n-gram is lost between two.
+    for start in range(0, len(padded), _CHARACTERS_PER_STEP):
+        stretch = padded[start : start + _CHARACTERS_PER_STEP + MAX_GRAM - 1]
+        characters = np.frombuffer(stretch.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        by_length = [np.ones(len(characters) + 1, np.uint64)]
         for extra in range(MAX_GRAM):
-            grams = (grams[:-1] + characters[extra:]) * np.uint32(0x9E3779B1)
-            row[(grams >> (32 - GRAM_BITS)).astype(np.intp)] = True
-    return bits
+            by_length.append((by_length[-1][:-1] + characters[extra:]) * _HASH_FACTOR)
+        parts.append(_union(by_length[1:]))
+    return parts[0] if len(parts) == 1 else _union(parts)
+
+
+def _union(parts: Sequence[np.ndarray]) -> np.ndarray:
+    grams = np.concatenate(parts)
+    grams.sort()
+    return grams[arrays.starts_run(grams)]
 
 
-def kernel(texts: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """The scaled presence kernel between two lists of texts, each given by its packed bits."""
-    shared = np.stack([np.bitwise_count(bits & landmarks).sum(axis=1) for bits in texts])
-    sizes = (np.bitwise_count(bits).sum(axis=1) for bits in (texts, landmarks))
-    return shared / np.sqrt(np.outer(*sizes))
+def _gram_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    return map(gram_set, texts.fill_null("").to_pylist())
 
 
-def _packed_bits(texts: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for row in np.packbits(presence_bits(texts), axis=1)])
+def _packed_sets(texts: pa.Array) -> pa.Array:
+    return pa.array([grams.tobytes() for grams in _gram_sets(texts)])
+
+
+def _positions(vocabulary: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The places in the sorted `vocabulary` of those `grams` that it has."""
+    places = np.searchsorted(vocabulary, grams)
+    return places[vocabulary.take(places, mode="clip") == grams]
 
 
 def _balanced_sample(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
@@ -140,7 +193,7 @@ def _balanced_sample(labelled: DataFrame, sizes: dict[str, int], max_examples: i
 
 
 def _normal_equations(
-    examples: DataFrame, landmarks: np.ndarray, languages: tuple[str, ...]
+    examples: DataFrame, landmarks: Landmarks, languages: tuple[str, ...]
 ) -> list[np.ndarray]:
     """`Knm' Knm` and `Knm' Y`."""
     shape = (len(landmarks), len(landmarks) + len(languages))
@@ -149,8 +202,7 @@ def _normal_equations(
         total = np.zeros(shape)
         for batch in batches:
             for part in arrays.text_slices(batch["text"], max_rows=_TEXTS_PER_PRODUCT):
-                bits = np.packbits(presence_bits(batch["text"][part]), axis=1).view(np.uint64)
-                kernels = kernel(bits, landmarks)
+                kernels = landmarks.kernel(_gram_sets(batch["text"][part]))
                 is_language = np.equal.outer(np.asarray(batch["lang"][part]), languages)
                 total += kernels.T @ np.hstack([kernels, is_language])
         yield pa.record_batch({"sums": [total.tobytes()]})
@@ -158,12 +210,3 @@ def _normal_equations(
     parts = examples.mapInArrow(sum_products, "sums binary").collect()
     total = sum(np.frombuffer(part.sums).reshape(shape) for part in parts)
     return np.hsplit(total, [len(landmarks)])
-
-
-def _fold(landmarks: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    """For each language and n-gram, the scaled coefficients of the landmarks that have it."""
-    weights = np.zeros((coefficients.shape[1], N_GRAMS))
-    for packed, own in zip(landmarks, coefficients):
-        grams = np.flatnonzero(np.unpackbits(packed.view(np.uint8)))
-        weights[:, grams] += own[:, None] / np.sqrt(len(grams))
-    return weights.astype(np.float32)

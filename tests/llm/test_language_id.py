@@ -1,9 +1,11 @@
+import base64
+import random
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from matchform.llm import language_id, queries
 from tests.llm.support import documents, prose, stored, table, with_clashing_columns
 
@@ -16,8 +18,18 @@ EXAMPLES = [
 ]
 
 
-def packed(texts: list[str]) -> np.ndarray:
-    return np.packbits(language_id.presence_bits(pa.array(texts)), axis=1).view(np.uint64)
+def kernel(texts: list[str], landmarks: list[str]) -> np.ndarray:
+    gram_sets = [language_id.gram_set(text) for text in landmarks]
+    return language_id.Landmarks(gram_sets).kernel(map(language_id.gram_set, texts))
+
+
+def kernel_by_brute_force(texts: list[str]) -> np.ndarray:
+    def grams(text: str) -> set[str]:
+        padded = f" {text.lower()} "
+        return {padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1)}
+
+    sets = list(map(grams, texts))
+    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in sets])
 
 
 def predictions(rows, model) -> list[tuple]:
@@ -25,25 +37,42 @@ def predictions(rows, model) -> list[tuple]:
 
 
 def test_the_kernel_counts_each_shared_n_gram_once():
-    def grams(text: str) -> set[str]:
-        padded = f" {text.lower()} "
-        return {padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1)}
-
     texts = ["Banana", "bandana bandana", "é", ""]
-    sets = list(map(grams, texts))
-    expected = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in sets]
-    assert language_id.kernel(packed(texts), packed(texts)) == pytest.approx(np.array(expected))
+    assert kernel(texts, texts) == pytest.approx(kernel_by_brute_force(texts))
+
+
+def test_the_kernel_is_exact_for_texts_with_very_many_n_grams():
+    ideographs = "".join(map(chr, range(0x4E00, 0x5E00)))
+    rich = prose(1, 45_000, ideographs)
+    texts = [rich, rich[200_000:], prose(2, 5_000, ideographs), "\0a\0\0🙂", "a"]
+    np.testing.assert_allclose(kernel(texts, texts), kernel_by_brute_force(texts), rtol=1e-12)
+
+
+@pytest.mark.parametrize("kind", ["varied", "encoded block"])
+def test_long_texts_keep_their_language_and_pass_the_stage(spark, kind):
+    # The foreign names and the attachment are made up for this test.
+    names = prose(7, 60_000, "αβγδεζηθικλμνξοπρστυφχψω0123456789")
+    attachment = base64.b64encode(random.Random(7).randbytes(150_000)).decode()
+    n_words, extra = (600_000, names) if kind == "varied" else (80_000, attachment)
+    long = [
+        (100 + number, f"{prose(number, n_words, letters)} {extra}", None)
+        for number, letters in enumerate(ALPHABETS.values())
+    ]
+    rows = table(spark, EXAMPLES + long)
+    found = predictions(rows.where("lang IS NULL"), language_id.fit_languages(rows))
+    assert [lang for lang, _ in found] == list(ALPHABETS)
+    assert corpus_pipeline.keep_known_languages(spark, rows, "").count() == len(EXAMPLES + long)
 
 
 def test_with_every_example_a_landmark_it_is_full_kernel_ridge_regression(spark):
     model = language_id.fit_languages(table(spark, EXAMPLES), ridge=0.3)
     unseen = [prose(99, 5, letters) for letters in ALPHABETS.values()]
-    train = packed([text for _, text, _ in EXAMPLES])
+    train = [text for _, text, _ in EXAMPLES]
     targets = np.equal.outer([lang for _, _, lang in EXAMPLES], model.languages)
-    dual = np.linalg.solve(language_id.kernel(train, train) + 0.3 * np.eye(len(train)), targets)
-    bits = language_id.presence_bits(pa.array(unseen))
-    outputs = bits @ model.weights.T / np.sqrt(bits.sum(axis=1, keepdims=True))
-    assert outputs == pytest.approx(language_id.kernel(packed(unseen), train) @ dual, abs=1e-5)
+    dual = np.linalg.solve(kernel(train, train) + 0.3 * np.eye(len(train)), targets)
+    gram_sets = map(language_id.gram_set, unseen)
+    outputs = np.stack([model.outputs(grams) / np.sqrt(len(grams)) for grams in gram_sets])
+    assert outputs == pytest.approx(kernel(unseen, train) @ dual, abs=1e-5)
 
 
 def test_a_few_landmarks_serve_a_rare_language_too(spark):
