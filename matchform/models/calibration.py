@@ -16,7 +16,7 @@ from matchform.functions.forecasts import (
     stored_forecast,
 )
 from matchform.models.boosting import BoostedModel
-from matchform.models.grouped import class_probabilities, fit_per_group
+from matchform.models.grouped import class_probabilities, fit_pooled
 from matchform.models.logistic import OutcomeModel, usable
 from matchform.operators import splits
 from matchform.operators.evaluation import result_counts
@@ -93,7 +93,7 @@ def platt_scaling(forecasts: RawForecasts) -> DataFrame:
         "outcome", log_odds, F.posexplode(F.array(1 - target, target)).alias("label", "weight")
     )
 
-    curves = fit_per_group(examples, ["outcome"], penalty=0.0, n_classes=2)
+    curves = fit_pooled(examples, ["outcome"], penalty=0.0, n_classes=2)
     paired = forecasts.test.select("*", log_odds).join(curves, "outcome")
     mapped_p = class_probabilities(n_classes=2)[1].alias("mapped_p")
     return _rescaled(paired.select(*forecasts.test.columns, mapped_p))
