@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators import form, history, schedule, shots, splits
 from matchform.operators.keyed import latest_per_key
+from matchform.plans import leaderboard
 from matchform.plans.stages import Stages
 from matchform.sources.tables import Table
 from tests.support.feeds import day
@@ -80,3 +81,9 @@ def test_history_chunks_spread_a_hot_team_and_add_up(spark, messy, many_partitio
     whole = history.team_histories(team_xg).where("team = 'Hot'").first()
     assert [game for chunk in hot for game in chunk.history] == whole.history
     assert {chunk.n_games for chunk in hot[:-1]} == {20} and len({c.task for c in hot}) > 2
+
+
+def test_forecasters_start_from_stored_rows_and_repeat_no_join(spark, messy):
+    stages = Stages.at(spark, messy)
+    for rows in (leaderboard._forecasters(stages)["bookmaker"](), stages.lineups_to_tune):
+        assert "Join" not in executed_plan(rows)
