@@ -1,12 +1,13 @@
 """The properties of the plans on which scaling rests."""
 
 import re
+from collections import Counter
 from unittest.mock import Mock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.operators import form, history, schedule, shots, splits
+from matchform.operators import form, history, partitioning, schedule, shots, splits
 from matchform.operators.keyed import latest_per_key
 from matchform.plans import leaderboard
 from matchform.plans.stages import Stages
@@ -87,3 +88,13 @@ def test_forecasters_start_from_stored_rows_and_repeat_no_join(spark, messy):
     stages = Stages.at(spark, messy)
     for rows in (leaderboard._forecasters(stages)["bookmaker"](), stages.lineups_to_tune):
         assert "Join" not in executed_plan(rows)
+
+
+def test_more_shots_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 200)
+    values = ("'Ayr' team", "int(id % 4) match_minute", "0.1D xg", "'goal' shot_outcome")
+    for n_shots in (800, 4_000):
+        feed = spark.range(n_shots).selectExpr("id shot_id", "id div 4 game_id", *values)
+        timeline = shots.xg_timeline(feed).withColumn("task", F.spark_partition_id())
+        sizes = Counter(row.task for row in timeline.collect())
+        assert sizes.total() == n_shots and max(sizes.values()) < 400
