@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators import lineups, players
 from matchform.operators.form import DEFAULT_WINDOW
+from matchform.operators.partitioning import per_key
 from matchform.operators.sides import SIDES, join_sides, per_side, team_days_of
 from matchform.sources.schemas import SEASON
 from matchform.sources.scratch import materialize, materialize_all
@@ -41,16 +42,19 @@ def expected_edges(fixtures: DataFrame, feed: DataFrame, window: int = DEFAULT_W
 
     `<side>_sheet_id` is the game of that sheet. Its players' form is as of the fixture's day.
     """
-    fixtures, listed = materialize_all(fixtures, players.current_appearances(feed).drop(*SEASON))
+    current = per_key(feed, ["game_id"], players.current_appearances)
+    fixtures, listed = materialize_all(fixtures, current.drop(*SEASON, "player_role", "is_home"))
     sheets = materialize(_latest_sheets(team_days_of(fixtures), listed))
-    squads = listed.select(
+    last_games = materialize(sheets.select(F.col("sheet_id").alias("game_id")).distinct())
+    squads = listed.join(last_games, "game_id", "left_semi").select(
         "team",
         F.col("match_date").alias("sheet_date"),
         F.col("game_id").alias("sheet_id"),
         "player_id",
         "is_starter",
     )
-    expected = materialize(sheets.join(squads, ["team", "sheet_date", "sheet_id"]))
+    fielded = sheets.join(squads, ["team", "sheet_date", "sheet_id"])
+    expected = materialize(fielded.select(*_SHEET, "player_id", "is_starter"))
     strength = lineups.lineup_strength(players.form_as_of(expected, listed, window))
     sides = materialize(sheets.join(strength, _SHEET))
     return join_sides(fixtures, sides).select(

@@ -7,10 +7,11 @@ from unittest.mock import Mock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.operators import form, history, partitioning, schedule, shots, splits
+from matchform.operators import form, history, partitioning, players, schedule, shots, splits
 from matchform.operators.keyed import latest_per_key
 from matchform.plans import leaderboard
 from matchform.plans.stages import Stages
+from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table
 from tests.support.feeds import day
 
@@ -98,3 +99,10 @@ def test_more_shots_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
         timeline = shots.xg_timeline(feed).withColumn("task", F.spark_partition_id())
         sizes = Counter(row.task for row in timeline.collect())
         assert sizes.total() == n_shots and max(sizes.values()) < 400
+
+
+def test_form_as_of_any_day_shuffles_the_histories_once(spark, messy, many_partitions):
+    listed = materialize(players.current_appearances(Stages.at(spark, messy).player_feed))
+    asking = listed.select("player_id", F.date_add("match_date", 1).alias("match_date"))
+    plan = executed_plan(players.form_as_of(asking, listed))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
