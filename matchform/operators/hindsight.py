@@ -1,9 +1,12 @@
 """Team form as the xG feed stood on the eve of each match, before late and revised fetches.
 
-Each fetch of a game is what was known for a range of days. Pairing every match day with every such
-range of its team would be quadratic. Instead the calendar is cut into aligned stretches of 1, 2, 4
-and more days. A range is a few of these, a day lies in one of each length, and of a team's games in
-a stretch only the latest few can matter. No step so holds more than a window's worth per key.
+Each fetch of a game is what was known for a range of days. An ordinary team's ranges and match days
+are shuffled once, into one row, where each day picks its games.
+
+For a team with very many rows that would be quadratic. Its calendar is cut into aligned stretches
+of 1, 2, 4 and more days. A range is a few of these, a day lies in one of each length, and of the
+games in a stretch only the latest few can matter. No step so holds more than a window's worth per
+key, at the price of a dozen copies of every row.
 """
 
 from datetime import date
@@ -16,12 +19,15 @@ from matchform.operators import schedule
 from matchform.operators.form import DEFAULT_WINDOW, feature_name, xg_margin
 from matchform.operators.keyed import first_rows, latest_per_key
 from matchform.operators.leakage import guarded
+from matchform.operators.partitioning import per_key
 from matchform.operators.sides import SIDES, join_sides, team_days_of
 from matchform.operators.trailing import GAME_ORDER, require_window
+from matchform.sources.scratch import materialize
 
 # Features further apart than this differ by more than rounding.
 HINDSIGHT_TOLERANCE = 1e-9
 
+_DAY = ["team", "match_date"]
 _STRETCH = ["team", "level", "stretch"]
 
 
@@ -64,6 +70,48 @@ def _known_form(
     days: DataFrame, rows: DataFrame, first: date, last: date, window: int
 ) -> DataFrame:
     """The number `n` of games in each team's window on each of its `days`, and their `form`."""
+    require_window(window)
+    margin = xg_margin().alias("margin")
+    games = rows.select("team", *GAME_ORDER, margin, "known_after", "known_until")
+    form = per_key(
+        materialize(games.unionByName(days, allowMissingColumns=True)),
+        ["team"],
+        lambda timeline: _means(_windows_in_place(timeline, window)),
+        for_hot_keys=lambda timeline: _means(_windows_by_stretch(timeline, first, last, window)),
+    )
+    return materialize(guarded(form, F.col("form")))
+
+
+def _means(windows: DataFrame) -> DataFrame:
+    return windows.groupBy(*_DAY).agg(
+        F.count("*").alias("n"),
+        F.avg("game.margin").alias("form"),
+        F.max("game.known_after").alias("last_prior_date"),
+    )
+
+
+def _windows_in_place(timeline: DataFrame, window: int) -> DataFrame:
+    """One row per team, match day and `game` in its window."""
+    game = F.struct(*GAME_ORDER, "margin", "known_after", "known_until")
+    teams = timeline.groupBy("team").agg(
+        F.sort_array(F.collect_list(F.when(_is_game(), game)), asc=False).alias("newest_first"),
+        F.collect_list(F.when(~_is_game(), F.col("match_date"))).alias("days"),
+    )
+
+    def window_on(day: Column) -> Column:
+        def is_known(game: Column) -> Column:
+            return (game["known_after"] < day) & (day <= F.coalesce(game["known_until"], day))
+
+        latest = F.slice(F.filter("newest_first", is_known), 1, window)
+        return F.struct(day.alias("match_date"), latest.alias("games"))
+
+    windows = teams.select("team", F.inline_outer(F.transform("days", window_on)))
+    return windows.select(*_DAY, F.explode("games").alias("game"))
+
+
+def _windows_by_stretch(timeline: DataFrame, first: date, last: date, window: int) -> DataFrame:
+    """The rows of `_windows_in_place`, for teams of any size."""
+    rows, days = timeline.where(_is_game()), timeline.where(~_is_game()).select(*_DAY)
     top_level = (last - first).days.bit_length()
     levels = F.explode(F.sequence(F.lit(0), F.lit(top_level))).alias("level")
     length = F.pow(2, "level")
@@ -76,7 +124,7 @@ def _known_form(
     low = F.ceil(next_day_number("known_after") / length)
     high = F.floor(next_day_number("known_until") / length)
     unpaired = F.array_compact(F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1)))
-    game = F.struct(*GAME_ORDER, xg_margin().alias("margin"), "known_after").alias("game")
+    game = F.struct(*GAME_ORDER, "margin", "known_after").alias("game")
     covering = (
         rows.select("*", levels)
         .where(low < high)
@@ -86,7 +134,9 @@ def _known_form(
 
     own_stretch = F.floor(F.datediff("match_date", F.lit(first)) / length)
     offered = days.select("*", levels).withColumn("stretch", own_stretch).join(latest, _STRETCH)
-    form = first_rows(offered, days.columns, [F.desc("game")], window).groupBy(*days.columns)
-    totals = F.count("*").alias("n"), F.avg("game.margin").alias("form")
-    evidence = F.max("game.known_after").alias("last_prior_date")
-    return guarded(form.agg(*totals, evidence), F.col("form"))
+    return first_rows(offered, _DAY, [F.desc("game")], window)
+
+
+def _is_game() -> Column:
+    """Whether a row of a team's timeline is a version of a game, and not a day to give form for."""
+    return F.col("known_after").isNotNull()

@@ -7,12 +7,22 @@ from unittest.mock import Mock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.operators import form, history, partitioning, players, schedule, shots, splits
+from matchform.operators import (
+    form,
+    hindsight,
+    history,
+    partitioning,
+    players,
+    schedule,
+    shots,
+    splits,
+)
 from matchform.operators.keyed import latest_per_key
 from matchform.plans import leaderboard
 from matchform.plans.stages import Stages
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table
+from tests.support.compare import assert_same_rows, defined
 from tests.support.feeds import day
 
 
@@ -106,3 +116,12 @@ def test_form_as_of_any_day_shuffles_the_histories_once(spark, messy, many_parti
     asking = listed.select("player_id", F.date_add("match_date", 1).alias("match_date"))
     plan = executed_plan(players.form_as_of(asking, listed))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_ordinary_teams_are_replayed_without_a_copy_per_stretch(spark, messy, monkeypatch):
+    thinning = Mock(wraps=hindsight.first_rows)
+    monkeypatch.setattr(hindsight, "first_rows", thinning)
+    stages = Stages.at(spark, messy)
+    known = hindsight.features_as_known(stages.stored_features, stages.feeds.read("xg_schedule"))
+    assert_same_rows(known, defined("point_in_time_features", messy))
+    assert not thinning.called
