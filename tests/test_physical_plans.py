@@ -125,3 +125,11 @@ def test_ordinary_teams_are_replayed_without_a_copy_per_stretch(spark, messy, mo
     known = hindsight.features_as_known(stages.stored_features, stages.feeds.read("xg_schedule"))
     assert_same_rows(known, defined("point_in_time_features", messy))
     assert not thinning.called
+
+
+def test_overall_and_venue_form_share_one_pass_over_the_player_feed(spark, messy, monkeypatch):
+    passes = Mock(wraps=players.per_key)
+    monkeypatch.setattr(players, "per_key", passes)
+    expected = defined("venue_lineup_edge", messy)
+    assert_same_rows(Stages.at(spark, messy).lineups_with_venue[expected.column_names], expected)
+    assert passes.call_count == 1
