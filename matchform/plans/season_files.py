@@ -12,6 +12,10 @@ from matchform.sources.schemas import SEASON
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table
 
+# A league-season's results are a few kilobytes. With more folders of that size than this, creating
+# and listing them takes longer than all work on the rows.
+MAX_SEASON_FOLDERS = 1000
+
 
 def scan_files(downloads: DataFrame, output: str) -> DataFrame:
     """Land the downloads and return the lines of all of them as text.
@@ -42,6 +46,9 @@ class SeasonResults:
 
     `results` holds the lines, `sources` the file that each league-season came from, and
     `rejected_files` the files that could not be used, with the reason.
+
+    If the first load has more than `MAX_SEASON_FOLDERS` league-seasons, `results` is partitioned by
+    a hash of the league and by season, and sorted by league within.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -75,7 +82,10 @@ class SeasonResults:
             usable = verdicts.where(is_usable).select(*season_csv.FILE_COLUMNS)
             revision = Revision.of(self.sources, usable, FETCH_ORDER)
             lines = season_csv.typed_lines(parsed).join(revision.incoming, "file_id", "left_semi")
-            self.results.replace(lines, clear=revision.incoming)
+            if not self.results.version() and revision.incoming.count() > MAX_SEASON_FOLDERS:
+                self.results.write(lines, hashed=["league"])
+            else:
+                self.results.replace(lines, clear=revision.incoming)
             revision.commit()
 
         concurrently(

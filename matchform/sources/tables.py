@@ -77,7 +77,8 @@ class Table:
         note = self._log.require_latest()
         partitions = F.lit(True)
         for column in values.keys() & note["partition_by"]:
-            partitions &= F.col(_folder(column)) == _folder_name(column, F.lit(values[column]))
+            name = _folder_name(column, F.lit(values[column]), _hashed(note))
+            partitions &= F.col(_folder(column)) == name
         rows = self._current(note, partitions)
         for column, value in values.items():
             rows = rows.where(F.col(column) == value)
@@ -103,18 +104,24 @@ class Table:
             return self._current(note, _hashed_lookup(columns[0], rows))
         if not columns:
             return self._current(note)
-        paths = rows.select(F.concat_ws("/", *(_folder_name(by, F.col(by)) for by in columns)))
+        paths = rows.select(F.concat_ws("/", *_folder_names(note).values()))
         return self._current(note, _among(F.concat_ws("/", *map(_folder, columns)), paths))
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with `rows`. Few keys do not shuffle the table."""
         return self.read_near(rows).join(rows.select(*self.key).distinct(), self.key, "left_semi")
 
-    def write(self, rows: DataFrame, label: str | None = None) -> "Table":
-        """Make `rows` the whole content of the table."""
+    def write(
+        self, rows: DataFrame, label: str | None = None, *, hashed: Sequence[str] = ()
+    ) -> "Table":
+        """Make `rows` the whole content of the table.
+
+        The partition columns in `hashed` are stored like the `HASHED_COLUMNS`, later patches too.
+        """
         note = {
             "key": self.key,
             "partition_by": self._partition_by,
+            "hashed": list(hashed),
             "schema": rows.schema.jsonValue(),
             "label": label,
         }
@@ -192,11 +199,11 @@ class Table:
 
     def _save(self, note: dict, rows: DataFrame) -> str:
         name = self._log.fresh_name()
-        folders = {_folder(by): _folder_name(by, F.col(by)) for by in note["partition_by"]}
+        folders = _folder_names(note)
         if folders:
             # Rebalancing gives an ordinary partition one file and spreads a huge one over tasks.
             rows = rows.withColumns(folders).hint("rebalance", *folders)
-        if hashed := [column for column in note["partition_by"] if column in HASHED_COLUMNS]:
+        if hashed := [column for column in note["partition_by"] if column in _hashed(note)]:
             rows = rows.sortWithinPartitions(*folders, *hashed)
         with raising_schema_errors():
             rows.write.parquet(self._log.path(name), partitionBy=list(folders))
@@ -238,11 +245,19 @@ def _folder(column: str) -> str:
     return f"{column}_folder"
 
 
-def _folder_name(column: str, value: Column) -> Column:
+def _hashed(note: dict) -> list[str]:
+    return [*HASHED_COLUMNS, *note.get("hashed", ())]
+
+
+def _folder_names(note: dict) -> dict[str, Column]:
+    return {_folder(by): _folder_name(by, F.col(by), _hashed(note)) for by in note["partition_by"]}
+
+
+def _folder_name(column: str, value: Column, hashed: Sequence[str] = HASHED_COLUMNS) -> Column:
     """A date's month, a hash, or a short ASCII name for any text. Rows keep the exact value."""
     if column == "match_date":
         return F.trunc(value, "month").cast("string")
-    if column in HASHED_COLUMNS:
+    if column in hashed:
         return F.pmod(F.xxhash64(value.cast("string")), HASH_FOLDERS).cast("string")
     readable = F.left(F.url_encode(value), F.lit(64))
     return F.concat(readable, F.lit("_"), F.hex(F.crc32(value.cast("binary"))))

@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from matchform.plans import season_files
 from matchform.plans.season_files import SeasonResults, scan_files, store_first_downloads
 from matchform.plans.season_runs import run_seasons
 from matchform.sources.feeds import Feeds
-from matchform.sources.tables import Table
+from matchform.sources.tables import HASH_FOLDERS, Table
 from tests.support.feeds import aliases, download, frame, game, land, moment
 
 LINES = [f"{6 + on}/8/2022,Ayr,Bree,H,2,3,4" for on in range(3)]
@@ -131,3 +132,19 @@ def test_a_second_load_keeps_the_first_file_even_a_rejected_one(spark, output):
         store.load(frame(spark, "result_files", load))
     assert picked(store.results, "file_id") == [(1,)]
     assert picked(store.sources, "file_id") == [(1,), (5,)]
+
+
+def test_many_leagues_share_folders_and_are_still_replaced_one_by_one(spark, output, monkeypatch):
+    monkeypatch.setattr(season_files, "MAX_SEASON_FOLDERS", 10)
+    first = [download(number, LINES[0], league=f"L{number}") for number in range(40)]
+    later = [download(40, *LINES, league="L0"), download(41, league="L1")]
+    for files in (first, first + later):
+        store = SeasonResults(spark, output)
+        store.refresh(frame(spark, "result_files", files))
+
+    base, patch = store.results.folders()
+    assert len(list(Path(base).rglob("*.parquet"))) <= HASH_FOLDERS
+    assert {row.league for row in spark.read.parquet(patch).collect()} == {"L0", "L1"}
+    assert sorted(picked(store.results, "file_id")) == [(n,) for n in (*range(2, 41), 40, 40)]
+    for league, file_ids in {"L0": [40, 40, 40], "L1": [], "L2": [2]}.items():
+        assert [row.file_id for row in store.results.read(league=league).collect()] == file_ids
