@@ -55,7 +55,7 @@ def expected_edges(fixtures: DataFrame, feed: DataFrame, window: int = DEFAULT_W
     )
     fielded = sheets.join(squads, ["team", "sheet_date", "sheet_id"])
     expected = materialize(fielded.select(*_SHEET, "player_id", "is_starter"))
-    strength = lineups.lineup_strength(players.form_as_of(expected, listed, window))
+    strength = lineups.lineup_strength(players.form_as_of(expected, listed, window), expected)
     sides = materialize(sheets.join(strength, _SHEET))
     return join_sides(fixtures, sides).select(
         "game_id", "match_date", *(f"{side}_sheet_id" for side in SIDES), *lineups.edges()

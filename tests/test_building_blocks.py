@@ -127,6 +127,7 @@ def test_the_latest_row_wins_whole_even_where_it_is_null(spark):
         ("xg_source_agreement", 12),
         ("point_in_time_features", 0),
         ("point_in_time_features", 60),
+        ("venue_lineup_edge", 45),
     ],
 )
 def test_hot_keys_get_the_same_answer_by_their_own_path(

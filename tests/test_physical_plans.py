@@ -11,6 +11,7 @@ from matchform.operators import (
     form,
     hindsight,
     history,
+    lineups,
     partitioning,
     players,
     schedule,
@@ -133,3 +134,10 @@ def test_overall_and_venue_form_share_one_pass_over_the_player_feed(spark, messy
     expected = defined("venue_lineup_edge", messy)
     assert_same_rows(Stages.at(spark, messy).lineups_with_venue[expected.column_names], expected)
     assert passes.call_count == 1
+
+
+def test_player_form_reaches_its_team_without_partial_sums(spark, messy):
+    stages = Stages.at(spark, messy)
+    plan = executed_plan(lineups.lineup_strength(stages.player_form, stages.player_feed))
+    assert plan.count("Exchange") == 2
+    assert "partial_avg" not in plan[plan.index("Exchange") :]
