@@ -112,11 +112,17 @@ class Table:
         return self.read_near(rows).join(rows.select(*self.key).distinct(), self.key, "left_semi")
 
     def write(
-        self, rows: DataFrame, label: str | None = None, *, hashed: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        *,
+        hashed: Sequence[str] = (),
+        clustered: bool = False,
     ) -> "Table":
         """Make `rows` the whole content of the table.
 
         The partition columns in `hashed` are stored like the `HASHED_COLUMNS`, later patches too.
+        Rows that are already `clustered` by the partition columns are written without a shuffle.
         """
         note = {
             "key": self.key,
@@ -125,7 +131,7 @@ class Table:
             "schema": rows.schema.jsonValue(),
             "label": label,
         }
-        self._rebase(note, rows, follows=self._log.latest())
+        self._rebase(note, rows, follows=self._log.latest(), clustered=clustered)
         return self
 
     def write_once(self, label: str, build: Callable[[], DataFrame]) -> "Table":
@@ -175,8 +181,11 @@ class Table:
             self._rebase(patched, self._current(patched), follows=note)
         self.expire()
 
-    def _rebase(self, note: dict, rows: DataFrame, follows: dict | None) -> None:
-        self._log.commit({**note, "base": self._save(note, rows), "patches": []}, follows)
+    def _rebase(
+        self, note: dict, rows: DataFrame, follows: dict | None, clustered: bool = False
+    ) -> None:
+        base = self._save(note, rows, clustered)
+        self._log.commit({**note, "base": base, "patches": []}, follows)
 
     def _current(self, note: dict, partitions: Column | str = "true") -> DataFrame:
         rows = self._load(note, note["base"]).where(partitions)
@@ -197,12 +206,13 @@ class Table:
         newest = rows.groupBy(*note["key"]).agg(F.max("_patch").alias("_patch"))
         return rows.join(newest, newest.columns, "left_semi").drop("_patch")
 
-    def _save(self, note: dict, rows: DataFrame) -> str:
+    def _save(self, note: dict, rows: DataFrame, clustered: bool = False) -> str:
         name = self._log.fresh_name()
         folders = _folder_names(note)
-        if folders:
+        rows = rows.withColumns(folders)
+        if folders and not clustered:
             # Rebalancing gives an ordinary partition one file and spreads a huge one over tasks.
-            rows = rows.withColumns(folders).hint("rebalance", *folders)
+            rows = rows.hint("rebalance", *folders)
         if hashed := [column for column in note["partition_by"] if column in _hashed(note)]:
             rows = rows.sortWithinPartitions(*folders, *hashed)
         with raising_schema_errors():

@@ -19,12 +19,13 @@ from matchform.operators import (
     splits,
 )
 from matchform.operators.keyed import latest_per_key
-from matchform.plans import leaderboard
+from matchform.plans import feed_tables, leaderboard
 from matchform.plans.stages import Stages
+from matchform.sources.feeds import Feeds
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import Table
 from tests.support.compare import assert_same_rows, defined
-from tests.support.feeds import day
+from tests.support.feeds import day, land, listing, moment
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -141,3 +142,17 @@ def test_player_form_reaches_its_team_without_partial_sums(spark, messy):
     plan = executed_plan(lineups.lineup_strength(stages.player_form, stages.player_feed))
     assert plan.count("Exchange") == 2
     assert "partial_avg" not in plan[plan.index("Exchange") :]
+
+
+def test_the_player_table_is_written_from_the_shuffle_that_finds_latest_fetches(
+    spark, tmp_path, output, monkeypatch
+):
+    rows = [listing(game, player, game, "Ayr") for game in range(9) for player in range(3)]
+    moved = rows[0] | {"league": "Moved", "fetched_at": moment(50)}
+    revised = rows[-1] | {"minutes_played": 900, "fetched_at": moment(50)}
+    folder = land(tmp_path, appearances=[*rows, moved, revised, rows[5]])
+    monkeypatch.setattr(type(spark.range(0)), "hint", Mock(side_effect=AssertionError("shuffled")))
+    stored = feed_tables.store_appearances(Feeds(spark, folder), output)
+    assert_same_rows(stored.read(), defined("load_appearances", folder))
+    assert stored.read(league="Moved").count() == 1
+    assert Table(spark, f"{output}/rejected_appearances").read().count() == 1
