@@ -104,8 +104,9 @@ def test_a_struck_out_game_lets_an_older_one_back_in(spark, tmp_path, output):
     assert form_after([struck_out]) == {"Ayr": 1.0, "Bree": -1.0}
 
 
-def test_shot_ids_are_kept_on_disk_in_any_session(spark, tmp_path, output):
+def test_shot_ids_are_kept_on_disk_in_any_session(spark, tmp_path, output, configure):
     (setting,) = STATE_ON_DISK
+    configure({setting: STATE_ON_DISK[setting].replace("RocksDB", "HDFSBacked")})
     feeds = Feeds(spark, land(tmp_path, shots=[shot(1, "Ayr", 10, 0.5)]))
     xg.follow_shots(feeds, output).wait()
     assert "RocksDBStateStore" in Path(output, "checkpoints/period_xg/offsets/0").read_text()
