@@ -94,7 +94,11 @@ def toxic_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that occur twice."""
+    """What is left of every document without the 400-byte strings that occur twice.
+
+    `n_bytes` is the size before the cut. The counts and the digest are exact to the byte, while
+    `text` also loses any character that a cut runs through. A null text counts as empty.
+    """
     marked = suffix_dedup.find_repeats(read_table(spark, data_dir, "documents"), min_length=400)
     removed = F.aggregate(
         "repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
@@ -105,6 +109,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(suffix_dedup.kept_bytes(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
+        suffix_dedup.kept_text(_text_or_empty(), F.col("repeats")).alias("text"),
     )
 
 

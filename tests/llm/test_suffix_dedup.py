@@ -107,5 +107,21 @@ def test_the_query_equals_brute_force(spark, sample):
         for start, end in reversed(own):
             del data[start:end]
         digest = hashlib.sha256(data).hexdigest()
-        expected.append((row["doc_id"], len(whole), len(whole) - len(data), len(own), digest))
+        edges = [0, *(edge for span in own for edge in span), len(whole)]
+        text = "".join(whole[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2]))
+        expected.append((row["doc_id"], len(whole), len(whole) - len(data), len(own), digest, text))
     assert sorted(queries.repeated_bytes(spark, folder).collect()) == sorted(expected)
+
+
+def test_the_query_returns_the_text_that_is_left(spark, tmp_path):
+    passage, short = prose(1, 99)[:400], prose(2, 99)[:399]
+    texts = [f"A{passage}B", passage, f"E{short}F", f"G{short}H", None]
+    texts += [f"a¤{passage}éb", f"cä{passage}èd"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_bytes(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    rows = sorted(found.collect())
+    assert [row.text for row in rows] == ["AB", "", texts[2], texts[3], "", "ab", "cd"]
+    assert [row.n_bytes for row in rows] == [402, 400, 401, 401, 0, 406, 406]
+    assert [row.n_removed for row in rows] == [400, 400, 0, 0, 0, 402, 402]
+    assert rows[5].kept_sha256 == hashlib.sha256(b"a\xc2\xa9b").hexdigest()
