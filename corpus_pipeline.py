@@ -16,12 +16,6 @@ from matchform.sources.scratch import keep_only_result, materialize
 
 MIN_LANGUAGE_SCORE = 0.4
 
-# A repeated passage is cut if it has more than 50 words or at least 400 bytes. To miss none, the
-# search looks for the shortest there can be: words of one byte with one byte between them.
-PASSAGE_WORDS = 50
-PASSAGE_BYTES = 400
-SHORTEST_PASSAGE_BYTES = 2 * PASSAGE_WORDS + 1
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the corpus's languages clearly.
@@ -62,15 +56,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if cutting leaves only white space. All others without a passage are unchanged.
     """
-
-    def is_long(passage: Column) -> Column:
-        n_words = F.regexp_count(passage, F.lit(r"\S+"))
-        return (F.octet_length(passage) >= PASSAGE_BYTES) | (n_words > PASSAGE_WORDS)
-
     use_small_batches(spark)
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
-    passages = suffix_dedup.spans_where(F.col("text"), F.col("repeats"), is_long)
-    marked = suffix_dedup.find_repeats(rows, SHORTEST_PASSAGE_BYTES).withColumn("repeats", passages)
+    found = suffix_dedup.find_repeats(rows, suffix_dedup.SHORTEST_PASSAGE_BYTES)
+    marked = found.withColumn("repeats", suffix_dedup.passages(F.col("text"), F.col("repeats")))
     was_cut = F.size("repeats") > 0
     rest = marked.withColumn("text", suffix_dedup.kept_text(F.col("text"), F.col("repeats")))
     changed = {

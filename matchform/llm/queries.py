@@ -98,18 +98,22 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `n_bytes` is the size before the cut. The counts and the digest are exact to the byte, while
     `text` also loses any character that a cut runs through. A null text counts as empty.
+
+    A repeated passage of over 50 words often has fewer than 400 bytes. The last two columns give
+    the wider cut that takes those as well: the bytes it removes and the text it leaves.
     """
-    marked = suffix_dedup.find_repeats(read_table(spark, data_dir, "documents"), min_length=400)
-    removed = F.aggregate(
-        "repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
-    )
+    lengths = {"repeats": 400, "short": suffix_dedup.SHORTEST_PASSAGE_BYTES}
+    found = suffix_dedup.find_repeats_by_length(read_table(spark, data_dir, "documents"), lengths)
+    marked = found.withColumn("passages", suffix_dedup.passages(F.col("text"), F.col("short")))
     return marked.select(
         "doc_id",
         F.octet_length(_text_or_empty()).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        _bytes_in("repeats").alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(suffix_dedup.kept_bytes(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
         suffix_dedup.kept_text(_text_or_empty(), F.col("repeats")).alias("text"),
+        _bytes_in("passages").alias("n_passage_bytes"),
+        suffix_dedup.kept_text(_text_or_empty(), F.col("passages")).alias("text_without_passages"),
     )
 
 
@@ -130,3 +134,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
+
+
+def _bytes_in(spans: str) -> Column:
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )

@@ -26,6 +26,11 @@ def spans(rows, *settings) -> list[list[tuple]]:
     return [row.repeats for row in sorted(found)]
 
 
+def text_outside(data: bytes, cuts: list[tuple]) -> str:
+    edges = [0, *(edge for span in cuts for edge in span), len(data)]
+    return "".join(data[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2]))
+
+
 def patchwork(seed: int, length: int) -> list[str]:
     """Texts cut from one source at random, so that repeats of about `length` overlap and abut."""
     chance = random.Random(seed)
@@ -57,6 +62,16 @@ def test_spans_equal_brute_force_within_and_across_buckets(spark, length, bucket
     assert spans(documents(spark, texts), length, bucket_bytes) == expected
 
 
+def test_several_lengths_at_once_each_equal_brute_force(spark, many_partitions):
+    listed = [*enumerate(patchwork(1, 57)), *[(40, prose(1, 30))] * 2, (41, None)]
+    lengths = {"long": 100, "short": 20, "middle": 57}
+    rows = table(spark, [(*row, None) for row in listed])
+    found = sorted(suffix_dedup.find_repeats_by_length(rows, lengths, 500).collect())
+    for name, length in lengths.items():
+        expected = repeats_by_brute_force([text for _, text in listed], length)
+        assert [row[name] for row in found] == expected
+
+
 def test_the_length_is_exact_and_no_match_crosses_documents(spark):
     enough, short, halves = prose(1, 99)[:400], prose(2, 99)[:399], prose(3, 200)[:600]
     texts = [f"A{enough}B", f"CC{enough}D", f"E{short}F", f"G{short}H"]
@@ -102,14 +117,16 @@ def test_a_cut_through_a_character_keeps_its_bytes_but_not_the_character(spark):
 def test_the_query_equals_brute_force(spark, sample):
     folder = os.path.join(os.path.dirname(sample), "sf0.001")
     rows, expected = stored(folder, "documents"), []
-    for row, own in zip(rows, repeats_by_brute_force([row["text"] for row in rows], 400)):
+    texts = [row["text"] for row in rows]
+    for row, own, short in zip(rows, *(repeats_by_brute_force(texts, n) for n in (400, 101))):
         data = bytearray(whole := row["text"].encode())
         for start, end in reversed(own):
             del data[start:end]
         digest = hashlib.sha256(data).hexdigest()
-        edges = [0, *(edge for span in own for edge in span), len(whole)]
-        text = "".join(whole[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2]))
-        expected.append((row["doc_id"], len(whole), len(whole) - len(data), len(own), digest, text))
+        by_bytes = len(whole) - len(data), len(own), digest, text_outside(whole, own)
+        passages = [(a, b) for a, b in short if b - a >= 400 or len(whole[a:b].split()) > 50]
+        by_passages = sum(b - a for a, b in passages), text_outside(whole, passages)
+        expected.append((row["doc_id"], len(whole), *by_bytes, *by_passages))
     assert sorted(queries.repeated_bytes(spark, folder).collect()) == sorted(expected)
 
 
@@ -119,9 +136,23 @@ def test_the_query_returns_the_text_that_is_left(spark, tmp_path):
     texts += [f"a¤{passage}éb", f"cä{passage}èd"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.repeated_bytes(spark, str(tmp_path))
-    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert found.columns[:6] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert found.columns[6:] == ["n_passage_bytes", "text_without_passages"]
     rows = sorted(found.collect())
     assert [row.text for row in rows] == ["AB", "", texts[2], texts[3], "", "ab", "cd"]
     assert [row.n_bytes for row in rows] == [402, 400, 401, 401, 0, 406, 406]
     assert [row.n_removed for row in rows] == [400, 400, 0, 0, 0, 402, 402]
     assert rows[5].kept_sha256 == hashlib.sha256(b"a\xc2\xa9b").hexdigest()
+
+
+def test_the_query_finds_passages_of_over_fifty_words_however_few_their_bytes(spark, tmp_path):
+    usual, fifty, one_word = prose(1, 51), prose(2, 50), prose(3, 99).replace(" ", "")[:400]
+    shortest = " ".join(random.Random(4).choices("vwxyz", k=51))
+    passages = [usual, shortest, fifty, one_word]
+    texts = [f"{n}{passage}{n}" for n, passage in enumerate(passages * 2)]
+    documents(spark, [*texts, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.repeated_bytes(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in rows] == [0, 0, 0, 400] * 2 + [0]
+    assert [row.n_passage_bytes for row in rows] == [len(usual), 101, 0, 400] * 2 + [0]
+    left = ["00", "11", texts[2], "33", "44", "55", texts[6], "77", ""]
+    assert [row.text_without_passages for row in rows] == left
